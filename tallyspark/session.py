@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_CONF = "tallyspark.warehouse.dir"
+WAREHOUSE_CONF = "spark.tallyspark.warehouse.dir"
 
 
 def _join(root: str, *parts: str) -> str:
@@ -31,7 +31,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder of the tables the jobs write.
 
-    ``tallyspark.warehouse.dir`` wins; otherwise the tables go in a
+    ``spark.tallyspark.warehouse.dir`` wins; otherwise the tables go in a
     ``retail`` folder under Spark's own ``spark.sql.warehouse.dir``.
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
