@@ -379,3 +379,51 @@ def backtest(filled: DataFrame, holdout: int = HORIZON, min_months: int = 18,
         "series_id", (F.col("n") - holdout).cast("int").alias("n_train"),
         F.lit(holdout).cast("int").alias("n_test"), "mape", "coverage",
     )
+
+
+# DuckDB statements of the closed-form forecasts over a ``monthly_series``
+# view; 1.2815516 is the two-sided normal quantile of an 80% interval.
+def _closed_form_sql() -> tuple[str, str]:
+    from tallyspark.operators.series import FILL_SERIES_GAPS_SQL
+
+    steps = "CROSS JOIN (SELECT CAST(unnest(range(1, 7)) AS INT) AS step)"
+    rw = f"""
+WITH f AS ({FILL_SERIES_GAPS_SQL}),
+d AS (SELECT series_id, month, total_sales,
+             total_sales - lag(total_sales) OVER (PARTITION BY series_id ORDER BY month) AS ch FROM f),
+m AS (SELECT series_id, count(*) AS n, max(month) AS last_month,
+             arg_max(total_sales, month) AS xn, avg(ch * ch) AS sigma2 FROM d GROUP BY 1)
+SELECT series_id, CAST(last_month + step * INTERVAL 1 MONTH AS DATE) AS month, step,
+       xn AS forecast_value, sqrt(sigma2 * step) AS standard_error, 0.8 AS confidence_level,
+       xn - 1.2815516 * sqrt(sigma2 * step) AS lower_bound,
+       xn + 1.2815516 * sqrt(sigma2 * step) AS upper_bound
+FROM m {steps} WHERE n >= 2
+"""
+    ar1 = f"""
+WITH f AS ({FILL_SERIES_GAPS_SQL}),
+p AS (SELECT series_id, total_sales AS y,
+             lag(total_sales) OVER (PARTITION BY series_id ORDER BY month) AS z FROM f),
+k AS (SELECT series_id,
+             CASE WHEN max(z) = min(z) THEN 0.0 ELSE covar_pop(y, z) / var_pop(z) END AS phi,
+             avg(y) AS my, avg(z) AS mz
+      FROM p WHERE z IS NOT NULL GROUP BY 1),
+c AS (SELECT series_id, phi, my - phi * mz AS c FROM k),
+e AS (SELECT p.series_id, avg(power(y - c.c - c.phi * z, 2)) AS sigma2
+      FROM p JOIN c USING (series_id) WHERE z IS NOT NULL GROUP BY 1),
+s AS (SELECT series_id, count(*) AS n, max(month) AS last_month, arg_max(total_sales, month) AS xn
+      FROM f GROUP BY 1),
+h AS (SELECT s.series_id, last_month, xn, c.c, c.phi, e.sigma2, step,
+             CASE WHEN c.phi = 1 THEN xn + step * c.c
+                  ELSE c.c * (1 - power(c.phi, step)) / (1 - c.phi) + power(c.phi, step) * xn END AS fv,
+             CASE WHEN c.phi * c.phi = 1 THEN sqrt(e.sigma2 * step)
+                  ELSE sqrt(e.sigma2 * (1 - power(c.phi, 2 * step)) / (1 - c.phi * c.phi)) END AS se
+      FROM s JOIN c USING (series_id) JOIN e USING (series_id) {steps} WHERE n >= 3)
+SELECT series_id, CAST(last_month + step * INTERVAL 1 MONTH AS DATE) AS month, step,
+       fv AS forecast_value, se AS standard_error, 0.8 AS confidence_level,
+       fv - 1.2815516 * se AS lower_bound, fv + 1.2815516 * se AS upper_bound, phi
+FROM h
+"""
+    return rw, ar1
+
+
+FORECAST_RANDOM_WALK_SQL, FORECAST_AR1_SQL = _closed_form_sql()

@@ -144,3 +144,73 @@ def seasonal_indices(filled: DataFrame, min_months: int = 24) -> DataFrame:
         (F.col("raw") - F.avg("raw").over(per_series)).alias("seasonal_index"),
         "n_values",
     )
+
+
+# DuckDB statements of the same results over a ``monthly_series`` view.
+FILL_SERIES_GAPS_SQL = """
+WITH v AS (SELECT DISTINCT series_id, month, total_sales FROM monthly_series
+           WHERE month IS NOT NULL AND total_sales IS NOT NULL),
+r AS (SELECT series_id, CAST(date_trunc('month', month) AS DATE) AS month,
+             sum(total_sales) AS total_sales FROM v GROUP BY 1, 2),
+s AS (SELECT series_id, min(month) AS m0, max(month) AS m1 FROM r GROUP BY 1),
+c AS (SELECT series_id, CAST(unnest(generate_series(m0, m1, INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM s),
+j AS (SELECT c.series_id, c.month, r.total_sales,
+             year(c.month) * 12 + month(c.month) AS t
+      FROM c LEFT JOIN r ON r.series_id = c.series_id AND r.month = c.month),
+w AS (SELECT *,
+        last_value(CASE WHEN total_sales IS NOT NULL THEN t END IGNORE NULLS) OVER b AS tp,
+        last_value(total_sales IGNORE NULLS) OVER b AS vp,
+        first_value(CASE WHEN total_sales IS NOT NULL THEN t END IGNORE NULLS) OVER a AS tn,
+        first_value(total_sales IGNORE NULLS) OVER a AS vn
+      FROM j
+      WINDOW b AS (PARTITION BY series_id ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             a AS (PARTITION BY series_id ORDER BY t ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT series_id, month,
+       CASE WHEN total_sales IS NULL THEN vp + (vn - vp) * (t - tp) / (tn - tp)
+            ELSE total_sales END AS total_sales,
+       total_sales IS NULL AS is_filled
+FROM w
+"""
+
+SERIES_PROFILE_SQL = """
+WITH f AS (SELECT *, CASE WHEN month IS NOT NULL AND total_sales IS NOT NULL
+                          THEN CAST(date_trunc('month', month) AS DATE) END AS vm
+           FROM monthly_series),
+rep AS (SELECT series_id, sum(n - 1) AS n_repeated FROM
+          (SELECT series_id, month, total_sales, count(*) AS n FROM monthly_series GROUP BY ALL)
+        GROUP BY 1),
+agg AS (SELECT series_id, count(*) AS n_rows, count(*) FILTER (WHERE month IS NULL) AS n_null_month,
+               count(*) FILTER (WHERE total_sales IS NULL) AS n_null_total,
+               min(vm) AS first_month, max(vm) AS last_month, count(DISTINCT vm) AS n_months
+        FROM f GROUP BY 1)
+SELECT agg.series_id, n_rows, n_null_month, n_null_total, CAST(n_repeated AS BIGINT) AS n_repeated,
+       first_month, last_month, n_months,
+       CAST(coalesce((year(last_month) * 12 + month(last_month))
+                     - (year(first_month) * 12 + month(first_month)) + 1 - n_months, 0) AS BIGINT)
+         AS n_missing
+FROM agg JOIN rep USING (series_id)
+"""
+
+SERIES_PORTFOLIO_TOTALS_SQL = f"""
+SELECT month, count(*) AS n_series, count(*) FILTER (WHERE is_filled) AS n_filled,
+       sum(total_sales) AS total_sales
+FROM ({FILL_SERIES_GAPS_SQL}) GROUP BY 1
+"""
+
+SEASONAL_INDICES_SQL = f"""
+WITH f AS ({FILL_SERIES_GAPS_SQL}),
+n AS (SELECT series_id FROM f GROUP BY 1 HAVING count(*) >= 24),
+d AS (SELECT f.series_id, f.month,
+             CASE WHEN lag(total_sales, 6) OVER w IS NOT NULL AND lead(total_sales, 6) OVER w IS NOT NULL
+                  THEN total_sales - (sum(total_sales) OVER (w ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING)
+                       - (lag(total_sales, 6) OVER w + lead(total_sales, 6) OVER w) / 2) / 12 END AS d
+      FROM f JOIN n USING (series_id)
+      WINDOW w AS (PARTITION BY f.series_id ORDER BY f.month)),
+raw AS (SELECT series_id, CAST(month(month) AS INT) AS calendar_month, avg(d) AS raw,
+               CAST(count(*) AS INT) AS n_values
+        FROM d WHERE d IS NOT NULL GROUP BY 1, 2)
+SELECT series_id, calendar_month, raw - avg(raw) OVER (PARTITION BY series_id) AS seasonal_index,
+       n_values
+FROM raw
+"""

@@ -365,3 +365,163 @@ def monthly_sales_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame
         F.col("_q")[1].alias("p90_sales"),
         F.col("_q")[2].alias("p99_sales"),
     )
+
+
+# DuckDB statements of the same results over a ``fact_lines`` view, used to
+# check the Spark jobs.  Rounded values add 0.0 so -0.0 compares as 0.0.
+MONTHLY_SALES_SQL = """
+SELECT CAST(year(Order_Date) AS BIGINT) AS year, CAST(month(Order_Date) AS BIGINT) AS month,
+       round(sum(Sales), 2) + 0.0 AS total_sales, round(sum(Profit), 2) + 0.0 AS total_profit,
+       CAST(sum(Quantity) AS BIGINT) AS total_quantity,
+       round(avg(Profit_Margin), 4) + 0.0 AS avg_profit_margin
+FROM fact_lines GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
+YEARLY_SALES_SQL = """
+SELECT CAST(year(Order_Date) AS BIGINT) AS year,
+       round(sum(Sales), 2) + 0.0 AS total_sales, round(sum(Profit), 2) + 0.0 AS total_profit,
+       CAST(sum(Quantity) AS BIGINT) AS total_quantity,
+       round(avg(Profit_Margin), 4) + 0.0 AS avg_profit_margin
+FROM fact_lines GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+MONTHLY_FORECAST_INPUT_SQL = """
+SELECT CAST(date_trunc('month', Order_Date) AS DATE) AS month, sum(Sales) AS total_sales
+FROM fact_lines GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+PROFIT_ANALYSIS_SQL = """
+SELECT Order_ID, Order_Date, Sales, Profit, Profit_Margin,
+       CASE WHEN Profit > 0 THEN 'Profitable' ELSE 'Loss' END AS profit_status
+FROM fact_lines
+"""
+
+HIGH_VALUE_ORDERS_SQL = """
+SELECT Order_ID, Order_Date, Sales, Profit, Quantity FROM fact_lines
+WHERE Sales > 200 ORDER BY Sales DESC
+"""
+
+KPI_SUMMARY_SQL = """
+SELECT round(sum(Sales), 2) + 0.0 AS total_sales, round(sum(Profit), 2) + 0.0 AS total_profit,
+       count(DISTINCT Order_ID) AS total_orders, count(*) AS total_rows,
+       round(avg(Profit_Margin), 4) + 0.0 AS avg_profit_margin
+FROM fact_lines
+"""
+
+MONTHLY_TRENDS_SQL = f"""
+SELECT make_date(CAST(year AS INT), CAST(month AS INT), 1) AS month_start,
+       total_sales, total_profit, total_quantity
+FROM ({MONTHLY_SALES_SQL}) WHERE year IS NOT NULL ORDER BY 1
+"""
+
+PROFIT_VS_LOSS_SQL = """
+SELECT CASE WHEN Profit > 0 THEN 'Profitable' ELSE 'Loss' END AS profit_status, count(*) AS n_rows,
+       round(sum(Sales), 2) + 0.0 AS total_sales, round(sum(Profit), 2) + 0.0 AS total_profit
+FROM fact_lines GROUP BY 1
+"""
+
+PROFIT_STATUS_MONTHLY_SQL = """
+SELECT CAST(year(Order_Date) AS BIGINT) AS year, CAST(month(Order_Date) AS BIGINT) AS month,
+       CASE WHEN Profit > 0 THEN 'Profitable' ELSE 'Loss' END AS profit_status, count(*) AS n_rows,
+       round(sum(Sales), 2) + 0.0 AS total_sales, round(sum(Profit), 2) + 0.0 AS total_profit
+FROM fact_lines GROUP BY 1, 2, 3
+"""
+
+ORDER_TOTALS_SQL = """
+SELECT Order_ID, count(*) AS n_lines, round(sum(Sales), 2) + 0.0 AS total_sales,
+       round(sum(Profit), 2) + 0.0 AS total_profit, CAST(sum(Quantity) AS BIGINT) AS total_quantity,
+       min(Order_Date) AS order_date
+FROM fact_lines GROUP BY 1
+"""
+
+MONTHLY_ORDER_COUNTS_SQL = """
+SELECT CAST(year(Order_Date) AS BIGINT) AS year, CAST(month(Order_Date) AS BIGINT) AS month,
+       count(DISTINCT Order_ID) AS n_orders, count(*) AS n_rows
+FROM fact_lines GROUP BY 1, 2
+"""
+
+MARGIN_HISTOGRAM_SQL = """
+SELECT CAST(floor(Profit_Margin * 10) AS BIGINT) AS bin, floor(Profit_Margin * 10) / 10.0 AS bin_low,
+       count(*) AS n_rows, count(*) / (SELECT count(*) FROM fact_lines) AS share
+FROM fact_lines GROUP BY 1, 2
+"""
+
+_DATED_MONTHS = """
+SELECT CAST(year(Order_Date) AS BIGINT) AS year, CAST(month(Order_Date) AS BIGINT) AS month,
+       sum(Sales) AS total_sales, sum(Profit) AS total_profit,
+       avg(Profit_Margin) AS avg_profit_margin, count(*) AS n_rows
+FROM fact_lines WHERE Order_Date IS NOT NULL GROUP BY 1, 2
+"""
+
+LOWEST_MARGIN_MONTHS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY avg_profit_margin, year, month) AS INT) AS rank,
+         year, month, avg_profit_margin, n_rows
+  FROM ({_DATED_MONTHS})) WHERE rank <= 5
+"""
+
+MONTHLY_YOY_GROWTH_SQL = f"""
+WITH m AS ({_DATED_MONTHS})
+SELECT m.year, m.month, m.total_sales, p.total_sales AS prev_year_sales,
+       CASE WHEN p.total_sales <> 0 THEN m.total_sales / p.total_sales - 1 END AS yoy_growth
+FROM m LEFT JOIN m p ON p.year = m.year - 1 AND p.month = m.month
+"""
+
+YEARLY_GROWTH_SQL = """
+WITH y AS (SELECT CAST(year(Order_Date) AS BIGINT) AS year, sum(Sales) AS total_sales,
+                  sum(Profit) AS total_profit
+           FROM fact_lines WHERE Order_Date IS NOT NULL GROUP BY 1)
+SELECT y.year, y.total_sales, y.total_profit, p.total_sales AS prev_year_sales,
+       CASE WHEN p.total_sales <> 0 THEN y.total_sales / p.total_sales - 1 END AS sales_growth
+FROM y LEFT JOIN y p ON p.year = y.year - 1
+"""
+
+YTD_SALES_SQL = f"""
+SELECT year, month, total_sales AS month_sales, total_profit AS month_profit,
+       sum(total_sales) OVER (PARTITION BY year ORDER BY month) AS ytd_sales,
+       sum(total_profit) OVER (PARTITION BY year ORDER BY month) AS ytd_profit
+FROM ({_DATED_MONTHS})
+"""
+
+MONTHLY_MOVING_AVERAGE_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', Order_Date) AS DATE) AS month_start, sum(Sales) AS s
+           FROM fact_lines WHERE Order_Date IS NOT NULL GROUP BY 1)
+SELECT m.month_start, m.s AS total_sales,
+       (m.s + coalesce(m1.s, 0) + coalesce(m2.s, 0)) / 3 AS ma3_sales
+FROM m
+LEFT JOIN m m1 ON m1.month_start = CAST(m.month_start - INTERVAL 1 MONTH AS DATE)
+LEFT JOIN m m2 ON m2.month_start = CAST(m.month_start - INTERVAL 2 MONTH AS DATE)
+"""
+
+SHIP_LAG_SUMMARY_SQL = """
+SELECT CAST(year(Order_Date) AS BIGINT) AS year, CAST(month(Order_Date) AS BIGINT) AS month,
+       count(*) AS n_rows, count(Ship_Date - Order_Date) AS n_shipped,
+       avg(Ship_Date - Order_Date) AS avg_lag_days,
+       CAST(min(Ship_Date - Order_Date) AS INT) AS min_lag_days,
+       CAST(max(Ship_Date - Order_Date) AS INT) AS max_lag_days,
+       count(*) FILTER (WHERE Ship_Date < Order_Date) AS n_ship_before_order
+FROM fact_lines WHERE Order_Date IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_SALES_LINES_SQL = """
+SELECT * FROM (
+  SELECT CAST(rank() OVER (ORDER BY Sales DESC) AS INT) AS rank,
+         Order_ID, Order_Date, Sales, Profit, Quantity
+  FROM fact_lines WHERE Sales > 200) WHERE rank <= 100
+"""
+
+HIGH_VALUE_REVENUE_SHARE_SQL = """
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE Sales > 200) AS n_high_value,
+       sum(Sales) AS total_sales, sum(Profit) AS total_profit,
+       coalesce(sum(Sales) FILTER (WHERE Sales > 200), 0.0) AS high_value_sales,
+       coalesce(sum(Profit) FILTER (WHERE Sales > 200), 0.0) AS high_value_profit,
+       CASE WHEN sum(Sales) <> 0
+            THEN coalesce(sum(Sales) FILTER (WHERE Sales > 200), 0.0) / sum(Sales) END AS sales_share
+FROM fact_lines
+"""
+
+MONTHLY_MEDIAN_SALES_SQL = """
+SELECT CAST(year(Order_Date) AS BIGINT) AS year, CAST(month(Order_Date) AS BIGINT) AS month,
+       count(*) AS n_rows, median(Sales) AS median_sales
+FROM fact_lines GROUP BY 1, 2
+"""

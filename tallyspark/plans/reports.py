@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,9 +170,13 @@ def partitioned_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     partition of their own.  Writing again replaces the earlier copy.
     """
     fact = load_facts(spark, data_dir).select(*facts.FACT_TABLE_COLUMNS)
-    clustered = fact.repartition("Order_Date")
+    # Rebalance clusters rows by day and lets adaptive execution split a hot
+    # day over several tasks and merge small days, instead of one task per
+    # hash bucket whatever its size.
+    clustered = fact.hint("rebalance", "Order_Date")
     store = TableStore(spark)
     store.replace(PARTITIONED_FACT_TABLE, clustered, partition_by="Order_Date")
+    store.write_marker(PARTITIONED_FACT_TABLE, store.source_signature(fact))
     return store.read(PARTITIONED_FACT_TABLE, fact.schema)
 
 
@@ -183,14 +187,18 @@ def lines_in_date_range(spark: SparkSession, data_dir: str,
                         start: date = DEFAULT_RANGE[0], end: date = DEFAULT_RANGE[1]) -> DataFrame:
     """Fact rows ordered between ``start`` and ``end``, read from the day-partitioned copy.
 
-    The copy is written by :func:`partitioned_copy` when missing; the date
-    filter then prunes partitions so only the days in range are scanned.
+    The copy of ``data_dir``'s facts is (re)written by :func:`partitioned_copy`
+    unless it was already written from the same source files; only the day
+    folders between ``start`` and ``end`` are then listed and read, and the
+    date filter is applied to those rows.
     """
     store = TableStore(spark)
     fact = load_facts(spark, data_dir)
-    if not store.exists(PARTITIONED_FACT_TABLE):
+    if store.read_marker(PARTITIONED_FACT_TABLE) != store.source_signature(fact):
         partitioned_copy(spark, data_dir)
-    copy = store.read(PARTITIONED_FACT_TABLE, fact.select(*facts.FACT_TABLE_COLUMNS).schema)
+    schema = fact.select(*facts.FACT_TABLE_COLUMNS).schema
+    days = [start + timedelta(days=i) for i in range((end - start).days + 1)]
+    copy = store.read_partitions(PARTITIONED_FACT_TABLE, "Order_Date", days, schema)
     return facts.lines_in_date_range(copy, start, end)
 
 

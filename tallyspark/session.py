@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.tallyspark.warehouse.dir"
@@ -43,3 +45,28 @@ def warehouse_dir(spark: SparkSession) -> str:
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """Checkpoint location of the streaming query ``name``."""
     return _join(checkpoint_dir(spark), "streams", name)
+
+
+@contextmanager
+def conf_override(spark: SparkSession, key: str, value: str):
+    """Set a SQL setting for the duration of a block, then restore it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def listing_parallelism(spark: SparkSession):
+    """Cap the file-listing job of a many-folder read at the cluster's cores.
+
+    Spark lists a table with more than a few dozen partition folders in a
+    separate job with one task per folder; for day-partitioned tables that
+    is thousands of tiny tasks.  One task per core lists the same folders.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return conf_override(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))

@@ -39,7 +39,8 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(self.path(name))
+        with session.listing_parallelism(self.spark):
+            df = reader.parquet(self.path(name))
         if schema is not None:
             # Partitioned tables put the partition column last; select by name.
             df = df.select(*schema.fieldNames())
@@ -61,6 +62,59 @@ class TableStore:
         writer.parquet(self.path(name))
         return self.read(name, df.schema if not partition_by else df.schema)
 
+    def read_partitions(self, name: str, column: str, values, schema: T.StructType) -> DataFrame:
+        """Read only the partitions ``column=value`` of ``name`` that exist.
+
+        Only those folders are listed, so a bounded read of a table with
+        thousands of partitions touches just its own folders.
+        """
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        paths = []
+        for value in values:
+            path = f"{self.path(name)}/{column}={value}"
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            if hpath.getFileSystem(conf).exists(hpath):
+                paths.append(path)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths)
+        return df.select(*schema.fieldNames())
+
+    def _fs_path(self, path: str):
+        jvm = self.spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def source_signature(self, df: DataFrame) -> str:
+        """Paths, sizes and modification times of the files ``df`` reads."""
+        parts = []
+        for f in sorted(df.inputFiles()):
+            hpath, fs = self._fs_path(f)
+            status = fs.getFileStatus(hpath)
+            parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
+        return "\n".join(parts)
+
+    def write_marker(self, name: str, text: str) -> None:
+        """Record ``text`` (a source signature) inside the table's folder."""
+        hpath, fs = self._fs_path(f"{self.path(name)}/_source_signature")
+        out = fs.create(hpath, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_marker(self, name: str) -> str | None:
+        hpath, fs = self._fs_path(f"{self.path(name)}/_source_signature")
+        if not fs.exists(hpath):
+            return None
+        stream = fs.open(hpath)
+        try:
+            data = self.spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+        finally:
+            stream.close()
+        return bytes(data).decode("utf-8")
+
     def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> None:
         """Append ``df`` to ``name``, creating it with ``schema`` if missing."""
         if schema is not None:
