@@ -52,7 +52,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     df = stage(spread(lines), fields=split_fields(F.col("line")))
     df = stage(
         df,
-        _empty=(strip_line_end(F.col("line")) == ""),
+        _empty=(strip_line_end(F.coalesce(F.col("line"), F.lit(""))) == ""),
         _first=py_strip(F.coalesce(field(0), F.lit(""))),
         _sales_text=amounts.clean_amount_text(field(17)),
         _quantity_text=amounts.clean_amount_text(field(18)),
