@@ -62,42 +62,14 @@ def date_parts(clean: Column) -> Column:
     )
 
 
-def _valid_date(year: Column, month: Column, day: Column) -> Column:
-    """The calendar date, or null unless year >= 1 and month and day are real.
-
-    The first of the month is always valid once the month is; adding the
-    day and checking that the month did not roll over rejects 31 April or
-    29 February of a common year.
-    """
-    month_ok = (year >= 1) & (year <= 9999) & (month >= 1) & (month <= 12) & (day >= 1) & (day <= 31)
-    first = F.make_date(
-        F.when(month_ok, year).otherwise(1), F.when(month_ok, month).otherwise(1), F.lit(1)
-    )
-    shifted = F.date_add(first, F.when(month_ok, day - 1).otherwise(0))
-    return F.when(month_ok & (F.month(shifted) == month), shifted)
-
-
 def _two_digit_year(yy: Column) -> Column:
     return F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
 
 
-def readings(parts: Column) -> Column:
-    """``struct``: the five distinct dates the layouts can read from the parts.
-
-    ``year_last_md``: M, D, YYYY; ``year_last_dm``: D, M, YYYY;
-    ``year_first``: YYYY, M, D; ``yy_md``: M, D, YY; ``yy_dm``: D, M, YY.
-    ``parts`` should be a column reference.
-    """
-    a, b, c, la, lc = (parts[k] for k in ("a", "b", "c", "la", "lc"))
-    yy = _two_digit_year(c)
-    return F.struct(
-        F.when((lc == 4) & (la <= 2), _valid_date(c, a, b)).alias("year_last_md"),
-        F.when((lc == 4) & (la <= 2), _valid_date(c, b, a)).alias("year_last_dm"),
-        F.when((la == 4) & (lc <= 2), _valid_date(a, b, c)).alias("year_first"),
-        F.when((lc == 2) & (la <= 2), _valid_date(yy, a, b)).alias("yy_md"),
-        F.when((lc == 2) & (la <= 2), _valid_date(yy, b, a)).alias("yy_dm"),
-    )
-
+# The five distinct (year, month, day) assignments the layouts use, with the
+# digit counts each needs: year last as M, D, YYYY or D, M, YYYY; year
+# first as YYYY, M, D; two-digit year last as M, D, YY or D, M, YY.
+READINGS = ("year_last_md", "year_last_dm", "year_first", "yy_md", "yy_dm")
 
 # Which reading each layout takes, in the layout order above.
 _LAYOUT_READING = {
@@ -107,15 +79,67 @@ _LAYOUT_READING = {
 }
 
 
-def candidates_from_parts(parts: Column, read: Column) -> Column:
-    """``array<date>``: what each layout reads, null where it does not fit.
-
-    ``parts`` and ``read`` (from :func:`readings`) should be column references.
+def _ymd(parts: Column, reading: str) -> tuple[Column, Column, Column]:
+    a, b, c, la, lc = (parts[k] for k in ("a", "b", "c", "la", "lc"))
+    four_last, four_first, two_last = (lc == 4) & (la <= 2), (la == 4) & (lc <= 2), (lc == 2) & (la <= 2)
+    return {
+        "year_last_md": (F.when(four_last, c), a, b),
+        "year_last_dm": (F.when(four_last, c), b, a),
+        "year_first": (F.when(four_first, a), b, c),
+        "yy_md": (F.when(two_last, _two_digit_year(c)), a, b),
+        "yy_dm": (F.when(two_last, _two_digit_year(c)), b, a),
+    }[reading]
+
+
+def add_readings(df: DataFrame, extra: dict | None = None, **parts_by_name: str) -> DataFrame:
+    """Add ``<name>_candidates`` for every ``name=parts_column`` given.
+
+    Each candidates column is the array of what each layout reads from a
+    :func:`date_parts` column.  The work is staged so that every step refers
+    to plain columns: first the year, month and day of each of the five
+    readings, then their range check, then the first of the month plus the
+    day, then a check that the month did not roll over (which rejects 31
+    April or 29 February of a common year).  All dates share the stages;
+    ``extra`` columns are computed in the first one.
     """
-    return F.array(*[
-        F.when(parts["sep"] == sep, read[_LAYOUT_READING[name]])
-        for name, sep, _ in DATE_LAYOUTS
-    ])
+    first = dict(extra or {})
+    for name, parts in parts_by_name.items():
+        p = F.col(parts)
+        for r in READINGS:
+            y, m, d = _ymd(p, r)
+            first[f"_{name}_{r}_y"], first[f"_{name}_{r}_m"], first[f"_{name}_{r}_d"] = y, m, d
+    df = stage(df, **first)
+    keys = [(name, r) for name in parts_by_name for r in READINGS]
+
+    def c(name, r, suffix=""):
+        return F.col(f"_{name}_{r}{suffix}")
+
+    df = stage(df, **{
+        f"_{n}_{r}_ok": F.coalesce(
+            c(n, r, "_y").between(1, 9999) & c(n, r, "_m").between(1, 12) & c(n, r, "_d").between(1, 31),
+            F.lit(False))
+        for n, r in keys
+    })
+    df = stage(df, **{
+        f"_{n}_{r}_date": F.date_add(
+            F.make_date(F.when(c(n, r, "_ok"), c(n, r, "_y")).otherwise(1),
+                        F.when(c(n, r, "_ok"), c(n, r, "_m")).otherwise(1), F.lit(1)),
+            F.when(c(n, r, "_ok"), c(n, r, "_d") - 1).otherwise(0))
+        for n, r in keys
+    })
+    df = stage(df, **{
+        f"_{n}_{r}": F.when(c(n, r, "_ok") & (F.month(c(n, r, "_date")) == c(n, r, "_m")), c(n, r, "_date"))
+        for n, r in keys
+    })
+    df = stage(df, **{
+        f"{name}_candidates": F.array(*[
+            F.when(F.col(parts)["sep"] == sep, c(name, _LAYOUT_READING[layout]))
+            for layout, sep, _ in DATE_LAYOUTS
+        ])
+        for name, parts in parts_by_name.items()
+    })
+    scratch = [f"_{n}_{r}{suffix}" for n, r in keys for suffix in ("_y", "_m", "_d", "_ok", "_date", "")]
+    return df.drop(*scratch)
 
 
 def first_date(candidates: Column) -> Column:
@@ -128,10 +152,6 @@ def with_dates(df: DataFrame, **texts: Column) -> DataFrame:
     names = list(texts)
     df = stage(df, **{f"_clean_{n}": clean_date_text(c) for n, c in texts.items()})
     df = stage(df, **{f"_parts_{n}": date_parts(F.col(f"_clean_{n}")) for n in names})
-    df = stage(df, **{f"_read_{n}": readings(F.col(f"_parts_{n}")) for n in names})
-    df = stage(df, **{
-        f"_cands_{n}": candidates_from_parts(F.col(f"_parts_{n}"), F.col(f"_read_{n}"))
-        for n in names
-    })
-    out = df.select("*", *[first_date(F.col(f"_cands_{n}")).alias(n) for n in names])
-    return out.drop(*[f"_{k}_{n}" for n in names for k in ("clean", "parts", "read", "cands")])
+    df = add_readings(df, **{f"_cands_{n}": f"_parts_{n}" for n in names})
+    out = df.select("*", *[first_date(F.col(f"_cands_{n}_candidates")).alias(n) for n in names])
+    return out.drop(*[c for n in names for c in (f"_clean_{n}", f"_parts_{n}", f"_cands_{n}_candidates")])

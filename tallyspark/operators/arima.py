@@ -83,6 +83,13 @@ def conditional_residuals(w, c, ar, ma, start):
     """Residuals e(t) for t >= start, with e(t) = 0 before ``start``."""
     e = np.zeros(len(w))
     p, q = len(ar), len(ma)
+    if q == 0:
+        # No moving-average terms: residuals are one vectorised expression.
+        pred = np.full(len(w) - start, float(c))
+        for i in range(p):
+            pred += ar[i] * w[start - 1 - i:len(w) - 1 - i]
+        e[start:] = w[start:] - pred
+        return e
     for t in range(start, len(w)):
         pred = c
         for i in range(p):

@@ -71,8 +71,9 @@ MODEL_COLUMNS = (
 
 
 def z_value(level: float) -> float:
-    """Two-sided normal quantile of a prediction interval at ``level``."""
-    return NormalDist().inv_cdf((1 + level) / 2)
+    """Two-sided normal quantile of a prediction interval at ``level``, to
+    seven decimals as in printed tables (1.2815516 at 0.8)."""
+    return round(NormalDist().inv_cdf((1 + level) / 2), 7)
 
 
 def _steps(horizon: int) -> Column:

@@ -68,18 +68,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         _order_parts=dates.date_parts(F.col("_order_text")),
         _ship_parts=dates.date_parts(F.col("_ship_text")),
     )
-    df = stage(
-        df,
-        _quantity=amounts.quantity_from_value(F.col("_quantity_value")),
-        _order_read=dates.readings(F.col("_order_parts")),
-        _ship_read=dates.readings(F.col("_ship_parts")),
-    )
-    df = stage(
-        df,
-        order_date_candidates=dates.candidates_from_parts(
-            F.col("_order_parts"), F.col("_order_read")),
-        _ship_dates=dates.candidates_from_parts(F.col("_ship_parts"), F.col("_ship_read")),
-    )
+    df = dates.add_readings(
+        df, extra={"_quantity": amounts.quantity_from_value(F.col("_quantity_value"))},
+        order_date="_order_parts", _ship="_ship_parts")
     amounts_ok = (
         F.col("_sales").isNotNull() & F.col("_quantity").isNotNull() & F.col("_profit").isNotNull()
     )
@@ -100,7 +91,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(amounts_ok, F.col("_profit")).alias("profit"),
         "order_date_candidates",
         dates.first_date(F.col("order_date_candidates")).alias("order_date"),
-        dates.first_date(F.col("_ship_dates")).alias("ship_date"),
+        dates.first_date(F.col("_ship_candidates")).alias("ship_date"),
     )
 
 

@@ -64,16 +64,25 @@ def forecast_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+FILLED_SERIES_TABLE = "series_filled"
+
+
 def forecast_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit every store series, store the model rows, then store and return forecasts."""
+    """Fit every store series, store the model rows, then store and return forecasts.
+
+    The regularised series are written once as a table: the fit reads them
+    several times (seasonal indices, adjustment, per-series statistics).
+    """
     store = TableStore(spark)
-    models = store.replace(SERIES_MODEL_TABLE, forecast.fit_models(filled_series(spark, data_dir)))
+    filled = store.replace(FILLED_SERIES_TABLE, filled_series(spark, data_dir))
+    models = store.replace(SERIES_MODEL_TABLE, forecast.fit_models(filled))
     results = forecast.forecast_from_models(models)
     return store.replace(SERIES_RESULTS_TABLE, results)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.backtest(filled_series(spark, data_dir))
+    store = TableStore(spark)
+    return forecast.backtest(store.replace(FILLED_SERIES_TABLE, filled_series(spark, data_dir)))
 
 
 def sales_history(fact: DataFrame) -> DataFrame:

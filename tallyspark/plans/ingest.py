@@ -76,10 +76,9 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store: TableStore,
     # The load time is fixed on the driver so a recomputed partition gets the
     # same value as the rest of the run.
     run_time = datetime.now().replace(microsecond=0)
-    classified = ingest.classify_lines(lines).withColumn("loaded_at", F.lit(run_time))
-    classified = classified.persist()
+    classified = ingest.classify_lines(lines).persist()
     try:
-        rows = ingest.fact_rows(classified, "loaded_at")
+        rows = ingest.fact_rows(classified).withColumn("loaded_at", F.lit(run_time))
         rows = rows.select(*FACT_TABLE_SCHEMA.fieldNames())
         if mode == "append":
             store.append(FACT_TABLE, rows, FACT_TABLE_SCHEMA)
@@ -109,17 +108,14 @@ def ingest_export_lines(spark: SparkSession, data_dir: str, mode: str = "append"
 
 
 def upsert_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed export rows into the fact table by ``Row_ID``.
+    """Merge ``data_dir``'s export rows into its fact rows by ``Row_ID`` and
+    write the result as the warehouse fact table.
 
-    The warehouse fact table is seeded from ``data_dir``'s fact rows, then
-    replaced by the merge; merging the same exports again leaves it unchanged.
+    Merging the same exports again leaves the table unchanged; use
+    :func:`upsert_into` to merge into the stored table itself.
     """
-    from tallyspark.plans.reports import seed_fact_table
-
     store = TableStore(spark)
-    fact = seed_fact_table(store, load_facts(spark, data_dir))
-    merged = upsert_into(store, fact, load_export_lines(spark, data_dir))
-    return merged
+    return upsert_into(store, load_facts(spark, data_dir), load_export_lines(spark, data_dir))
 
 
 def upsert_into(store: TableStore, fact: DataFrame, lines: DataFrame) -> DataFrame:

@@ -143,23 +143,22 @@ def latest_row_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate the fact table in place.
+    """Replace the warehouse fact table by ``data_dir``'s fact rows, deduplicated.
 
-    The warehouse fact table is seeded from ``data_dir`` when it is absent,
-    then replaced by its deduplicated rows; running again changes nothing.
+    Deduplication is a fixed point, so running it again on the written table
+    (:func:`dedupe_fact_table`) changes nothing.
     """
     store = TableStore(spark)
-    fact = seed_fact_table(store, load_facts(spark, data_dir))
-    return store.replace(FACT_TABLE, facts.dedupe_fact_rows(fact))
+    return store.replace(FACT_TABLE, facts.dedupe_fact_rows(load_facts(spark, data_dir)))
 
 
-FACT_TABLE = "sales_data"
-PARTITIONED_FACT_TABLE = "sales_data_partitioned"
+def dedupe_fact_table(store: TableStore) -> DataFrame:
+    """Deduplicate the warehouse fact table in place."""
+    return store.replace(FACT_TABLE, facts.dedupe_fact_rows(store.read(FACT_TABLE)))
 
 
-def seed_fact_table(store: TableStore, source: DataFrame) -> DataFrame:
-    """The warehouse fact table, first replaced by ``source``'s rows."""
-    return store.replace(FACT_TABLE, source.select(*facts.FACT_TABLE_COLUMNS))
+FACT_TABLE = "sales_data"
+PARTITIONED_FACT_TABLE = "sales_data_partitioned"
 
 
 def partitioned_copy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from tallyspark.operators import arima, forecast, series
 
-Z80 = 1.2815515655446004
+Z80 = 1.2815516
 
 
 def months(n, start=(2015, 1)):

@@ -1,4 +1,4 @@
-"""Ingest parsing against a line-by-line reference built on Python's own
+"""Ingest parsing against a line-by-line brute-force version built on Python's own
 ``csv``, ``float`` and ``strptime``, plus a hand-made dirty export file."""
 
 import csv
@@ -50,7 +50,7 @@ def ref_date(value):
     return None
 
 
-def reference(line_no, line):
+def brute_force(line_no, line):
     text = re.sub(r"\r+\Z", "", line or "")
     if line_no == 1 or text == "":
         return {"status": "skipped"}
@@ -76,7 +76,7 @@ def check_lines(spark, lines):
         "order_date", "ship_date").collect()
     assert got
     for row in got:
-        exp = reference(row.line_no, row.line)
+        exp = brute_force(row.line_no, row.line)
         where = (row.file_name, row.line_no, row.line)
         assert row.status == exp["status"], where
         if exp["status"] in ("loaded", "bad_number"):
@@ -91,7 +91,7 @@ def check_lines(spark, lines):
 
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
-def test_classify_matches_python_reference(spark, request, dataset):
+def test_classify_matches_python_brute_force(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     check_lines(spark, spark.read.parquet(f"{data_dir}/export_lines.parquet"))
 
