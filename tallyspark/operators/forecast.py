@@ -90,6 +90,20 @@ def _with_bounds(df: DataFrame, level: float) -> DataFrame:
     )
 
 
+def by_series(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by series into a fixed number of partitions.
+
+    The per-series fits are compute-heavy but data-light: adaptive execution
+    would merge a few thousand series into one partition and run every fit
+    in one task.  A repartition with an explicit count is kept as it is, and
+    the grouping that follows reuses its partitioning.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism * 2,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, "series_id")
+
+
 def _series_stats(filled: DataFrame) -> DataFrame:
     return filled.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("n_obs"),
@@ -246,7 +260,7 @@ def candidate_fits(filled: DataFrame, seasonal: DataFrame | None = None,
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         return arima.fit_candidates_frame(pdf, d, orders, columns)
 
-    return eligible.groupBy("series_id").applyInPandas(fit, CANDIDATE_SCHEMA)
+    return by_series(eligible).groupBy("series_id").applyInPandas(fit, CANDIDATE_SCHEMA)
 
 
 def choose_best(candidates: DataFrame) -> DataFrame:
@@ -319,7 +333,7 @@ def forecast_from_models(models: DataFrame, horizon: int = HORIZON,
             yield pd.concat(out) if out else pd.DataFrame(
                 {c: [] for c in _PREDICTION_SCHEMA.fieldNames()})
 
-    pred = usable.select(*cols).mapInPandas(predict_batches, _PREDICTION_SCHEMA)
+    pred = by_series(usable.select(*cols)).mapInPandas(predict_batches, _PREDICTION_SCHEMA)
     joined = pred.join(usable.select("series_id", "last_month", "seasonal"), "series_id")
     month = F.add_months("last_month", F.col("step"))
     season = F.when(F.size("seasonal") == 12, F.element_at("seasonal", F.month(month))).otherwise(0.0)
@@ -350,7 +364,7 @@ def differencing_orders(filled: DataFrame) -> DataFrame:
             "kpss_diff1": [stats[1] if len(stats) > 1 else None],
         }).astype({"n_obs": "int32", "d": "int32"})
 
-    return filled.groupBy("series_id").applyInPandas(test, schema)
+    return by_series(filled).groupBy("series_id").applyInPandas(test, schema)
 
 
 def backtest(filled: DataFrame, holdout: int = HORIZON, min_months: int = 18,
