@@ -50,16 +50,17 @@ def whitespace_chars() -> tuple[str, ...]:
 def py_strip(col: Column) -> Column:
     """``str.strip()``: remove leading and trailing white space.
 
-    The regular expression only runs when the first or last character is
-    white space, which is rare, so most values pass with two cheap checks.
+    ``btrim`` with the set of Python white space characters removes any of
+    them from both ends in one pass over the trimmed characters only.
     """
-    ws = whitespace_class()
-    chars = list(whitespace_chars())
-    padded = F.substring(col, 1, 1).isin(chars) | F.substring(col, -1, 1).isin(chars)
-    return F.when(padded, F.regexp_replace(col, f"^{ws}+|{ws}+\\z", "")).otherwise(col)
+    return F.btrim(col, F.lit("".join(whitespace_chars())))
 
 
 def ascii_digits(col: Column) -> Column:
-    """Replace every non-ASCII decimal digit with its ASCII digit."""
+    """Replace every non-ASCII decimal digit with its ASCII digit.
+
+    Text that is pure ASCII (as many bytes as characters) is passed through
+    without the character-by-character translation.
+    """
     src, dst = decimal_digit_map()
-    return F.translate(col, src, dst)
+    return F.when(F.octet_length(col) != F.length(col), F.translate(col, src, dst)).otherwise(col)

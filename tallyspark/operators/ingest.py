@@ -234,33 +234,58 @@ def duplicate_export_files(lines: DataFrame) -> DataFrame:
     """Files whose content repeats an earlier landed file (resends).
 
     Two files have the same content when they have the same lines at every
-    line number.  Each file is reduced to a content fingerprint by an
-    order-independent aggregate of per-line hashes (two independent 64-bit
-    hashes of line number and text, summed, plus the line count), so no
-    file's lines are gathered in one place.  Files are then grouped by
-    fingerprint; the original of a group is the earliest landed, ties going
-    to the smallest name.
+    line number.  Each file is first reduced to a fingerprint: its line count
+    and order-independent sums of three per-line hashes of (line number,
+    text), so no file's lines are gathered in one place.  Files sharing a
+    fingerprint are candidates; the original of a group is the earliest
+    landed, ties going to the smallest name.  Each candidate is then
+    confirmed exactly by joining its lines with the original's on the line
+    number and requiring every text to match, so a hash collision can never
+    report a false resend.
     """
     per_line = lines.select(
         "file_name", "landed_at",
         F.xxhash64("line_no", "line").cast("decimal(38,0)").alias("h1"),
         F.hash("line", "line_no").cast("decimal(38,0)").alias("h2"),
-        F.md5(F.concat_ws("\u0001", F.col("line_no").cast("string"), "line")).alias("h3"),
+        F.conv(F.substring(F.md5(F.concat_ws("\u0001", F.col("line_no").cast("string"), "line")), 1, 15),
+               16, 10).cast("decimal(38,0)").alias("h3"),
     )
     files = per_line.groupBy("file_name").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.sum("h1").alias("h1"),
-        F.sum("h2").alias("h2"),
-        F.sum(F.conv(F.substring("h3", 1, 15), 16, 10).cast("decimal(38,0)")).alias("h3"),
+        F.sum("h1").alias("h1"), F.sum("h2").alias("h2"), F.sum("h3").alias("h3"),
     )
     key = ["n_lines", "h1", "h2", "h3"]
-    first = files.groupBy(*key).agg(
+    groups = files.groupBy(*key).agg(
         F.min(F.struct("landed_at", "file_name")).alias("_orig"),
         F.count(F.lit(1)).alias("_n"),
     ).filter(F.col("_n") > 1)
-    return (
-        files.join(first, key)
+    candidates = (
+        files.join(groups, key)
         .filter(F.col("file_name") != F.col("_orig.file_name"))
         .select("file_name", F.col("_orig.file_name").alias("original"), "landed_at", "n_lines")
     )
+    mine = lines.select("file_name", "line_no", "line")
+    theirs = lines.select(F.col("file_name").alias("original"), "line_no", F.col("line").alias("o_line"))
+    matched = (
+        candidates.select("file_name", "original").join(mine, "file_name")
+        .join(theirs, ["original", "line_no"])
+        .filter(F.col("line").eqNullSafe(F.col("o_line")))
+        .groupBy("file_name").agg(F.count(F.lit(1)).alias("n_matched"))
+    )
+    return candidates.join(matched, "file_name").filter(
+        F.col("n_matched") == F.col("n_lines")
+    ).select("file_name", "original", "landed_at", "n_lines")
+
+
+# DuckDB statement of the resend report over an ``export_lines`` view: whole
+# file contents compared as text.
+DUPLICATE_EXPORT_FILES_SQL = """
+WITH f AS (
+  SELECT file_name, min(landed_at) AS landed_at, count(*) AS n_lines,
+         string_agg(CAST(line_no AS VARCHAR) || chr(1) || line, chr(2) ORDER BY line_no) AS content
+  FROM export_lines GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY content ORDER BY landed_at, file_name) AS rn FROM f)
+SELECT r.file_name, o.file_name AS original, r.landed_at, r.n_lines
+FROM r JOIN r o ON o.content = r.content AND o.rn = 1 WHERE r.rn > 1
+"""

@@ -178,3 +178,27 @@ def test_odd_amounts_and_quotes(spark):
     rows = [("made_up/odd.csv", i + 1, t, datetime(2018, 1, 1)) for i, t in enumerate(lines)]
     df = spark.createDataFrame(rows, "file_name string, line_no long, line string, landed_at timestamp_ntz")
     check_lines(spark, df)
+
+
+def test_duplicate_files_exact(spark):
+    t0, t1, t2 = datetime(2018, 1, 1), datetime(2018, 1, 2), datetime(2018, 1, 3)
+    # Made-up files: b resends a; c holds a's lines in another order; d resends a
+    # and lands at the same time as b.
+    files = {"a": (t0, ["h", "1,x", "2,y"]), "b": (t1, ["h", "1,x", "2,y"]),
+             "c": (t1, ["h", "2,y", "1,x"]), "d": (t1, ["h", "1,x", "2,y"]), "e": (t2, ["h"])}
+    rows = [(name, i + 1, line, ts) for name, (ts, lines) in files.items() for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string, landed_at timestamp_ntz")
+    got = sorted((r.file_name, r.original, r.n_lines) for r in ingest.duplicate_export_files(df).collect())
+    assert got == [("b", "a", 3), ("d", "a", 3)]
+
+
+def test_duplicate_files_match_sql(spark):
+    from tests.conftest import DATA_ROOT
+    from tests.oracle import assert_same, duck
+
+    data_dir = f"{DATA_ROOT}/sf0.1"
+    lines = spark.read.parquet(f"{data_dir}/export_lines.parquet")
+    got = ingest.duplicate_export_files(lines).toPandas()
+    expected = duck(ingest.DUPLICATE_EXPORT_FILES_SQL, data_dir)
+    assert len(expected) >= 1
+    assert_same(got, expected, keys=["file_name"])
