@@ -277,15 +277,18 @@ def choose_best(candidates: DataFrame) -> DataFrame:
     return best.select("series_id", "m.*", "n_candidates")
 
 
-def fit_models(filled: DataFrame, d: int | None = None, orders=None) -> DataFrame:
+def fit_models(filled: DataFrame, d: int | None = None, orders=None,
+               seasonal: DataFrame | None = None) -> DataFrame:
     """One model row per series with at least 3 months.
 
     Series with fewer months get a row with status ``too_short`` and no
     parameters.  The row holds everything needed to forecast later without
     the history: orders, coefficients, seasonal indices, variance and the
-    last values and residuals.
+    last values and residuals.  ``seasonal`` is a precomputed
+    :func:`seasonal_profile` of ``filled`` (computed here when absent).
     """
-    seasonal = seasonal_profile(filled)
+    if seasonal is None:
+        seasonal = seasonal_profile(filled)
     best = choose_best(candidate_fits(filled, seasonal, d, orders))
     stats = _series_stats(filled)
     strong = seasonal.filter(F.col("strength") > SEASONAL_STRENGTH).select(

@@ -65,17 +65,20 @@ def forecast_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILLED_SERIES_TABLE = "series_filled"
+SEASONAL_TABLE = "series_seasonal_profile"
 
 
 def forecast_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every store series, store the model rows, then store and return forecasts.
 
-    The regularised series are written once as a table: the fit reads them
-    several times (seasonal indices, adjustment, per-series statistics).
+    The regularised series and their seasonal profiles are written once as
+    tables: the fit reads them several times (adjustment, per-series
+    statistics, model rows).
     """
     store = TableStore(spark)
     filled = store.replace(FILLED_SERIES_TABLE, filled_series(spark, data_dir))
-    models = store.replace(SERIES_MODEL_TABLE, forecast.fit_models(filled))
+    seasonal = store.replace(SEASONAL_TABLE, forecast.seasonal_profile(filled))
+    models = store.replace(SERIES_MODEL_TABLE, forecast.fit_models(filled, seasonal=seasonal))
     results = forecast.forecast_from_models(models)
     return store.replace(SERIES_RESULTS_TABLE, results)
 
