@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import forecast, series, summaries
 from tallyspark.plans.reports import load_facts
+from tallyspark.schemas import MONTHLY_SERIES
 from tallyspark.sources.tables import TableStore, read_source
 
 SERIES_SOURCE = "monthly_series"
@@ -20,7 +21,7 @@ TOTAL_SERIES_ID = 0
 
 
 def load_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_source(spark, data_dir, SERIES_SOURCE)
+    return read_source(spark, data_dir, SERIES_SOURCE, MONTHLY_SERIES)
 
 
 def filled_series(spark: SparkSession, data_dir: str) -> DataFrame:

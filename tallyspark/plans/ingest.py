@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import facts, ingest
 from tallyspark.plans.reports import FACT_TABLE, load_facts
-from tallyspark.schemas import FACT_COLUMNS, FACT_TABLE as FACT_TABLE_SCHEMA
+from tallyspark.schemas import EXPORT_LINES, FACT_COLUMNS, FACT_TABLE as FACT_TABLE_SCHEMA
 from tallyspark.sources.tables import TableStore, read_source
 
 EXPORT_SOURCE = "export_lines"
@@ -19,7 +19,7 @@ REJECT_COUNTS_TABLE = "ingest_reject_counts"
 
 def load_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed export lines of ``data_dir``."""
-    return read_source(spark, data_dir, EXPORT_SOURCE)
+    return read_source(spark, data_dir, EXPORT_SOURCE, EXPORT_LINES)
 
 
 def split_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store: TableStore,
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
     # The load time is fixed on the driver so a recomputed partition gets the
     # same value as the rest of the run.
-    run_time = datetime.now().replace(microsecond=0)
+    run_time = datetime.now()
     classified = ingest.classify_lines(lines).persist()
     try:
         rows = ingest.fact_rows(classified).withColumn("loaded_at", F.lit(run_time))

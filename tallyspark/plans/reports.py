@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import facts, summaries
 from tallyspark.schemas import FACT_COLUMNS
+from tallyspark.schemas import FACT_TABLE as FACT_TABLE_SCHEMA
 from tallyspark.sources.tables import TableStore, read_source
 
 FACT_SOURCE = "fact_lines"
@@ -16,7 +17,7 @@ FACT_SOURCE = "fact_lines"
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows of ``data_dir``."""
-    return read_source(spark, data_dir, FACT_SOURCE)
+    return read_source(spark, data_dir, FACT_SOURCE, FACT_TABLE_SCHEMA)
 
 
 def _replace(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:

@@ -14,9 +14,15 @@ from pyspark.sql import types as T
 from tallyspark import session
 
 
-def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from a folder of ``<name>.parquet`` files."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_source(spark: SparkSession, data_dir: str, name: str,
+                schema: T.StructType | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` from a folder of ``<name>.parquet`` files.
+
+    With ``schema`` the table is read with that fixed schema, columns by name.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return df.select(*schema.fieldNames()) if schema is not None else df
 
 
 class TableStore:
