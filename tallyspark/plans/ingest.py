@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import facts, ingest
@@ -64,35 +64,38 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store: TableStore,
                  mode: str = "append") -> DataFrame:
     """Load export lines into the fact table; return the rows this run added.
 
-    Lines are parsed once and persisted for the run: the fact rows are
-    appended (or, with ``mode="overwrite"``, replace the table so a reload
-    of the same files does not double rows), and the dropped lines are
-    counted by reason into the reject-count table.  The fact table is created
-    with the fixed fact schema (the eight typed columns plus ``loaded_at``)
-    when missing.
+    One pass: the lines are parsed, the loaded rows are appended (or, with
+    ``mode="overwrite"``, replace the table so a reload of the same files
+    does not double rows), and the dropped lines are counted by reason while
+    the rows stream through, with Spark's ``Observation`` (metrics of
+    successful tasks only), so nothing is cached and nothing is parsed
+    twice.  The counts are appended to the reject-count table.  The fact
+    table is created with the fixed fact schema (the eight typed columns
+    plus ``loaded_at``) when missing.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
-    # The load time is fixed on the driver so a recomputed partition gets the
-    # same value as the rest of the run.
+    # The load time is fixed on the driver so every task of the run, and
+    # any recomputed partition, writes the same value.
     run_time = datetime.now()
-    classified = ingest.classify_lines(lines).persist()
-    try:
-        rows = ingest.fact_rows(classified).withColumn("loaded_at", F.lit(run_time))
-        rows = rows.select(*FACT_TABLE_SCHEMA.fieldNames())
-        if mode == "append":
-            store.append(FACT_TABLE, rows, FACT_TABLE_SCHEMA)
-        else:
-            store.replace(FACT_TABLE, rows)
-        rejects = (
-            classified.filter(F.col("status").isin(*ingest.REJECT_REASONS))
-            .groupBy(F.col("status").alias("reject_reason"))
-            .agg(F.count(F.lit(1)).alias("n_lines"))
-            .withColumn("counted_at", F.lit(run_time))
-        )
-        store.append(REJECT_COUNTS_TABLE, rejects)
-    finally:
-        classified.unpersist()
+    observation = Observation("ingest_rejects")
+    status = F.col("status")
+    classified = ingest.classify_lines(lines).observe(
+        observation, *[F.count_if(status == reason).alias(reason) for reason in ingest.REJECT_REASONS]
+    )
+    rows = ingest.fact_rows(classified).withColumn("loaded_at", F.lit(run_time))
+    rows = rows.select(*FACT_TABLE_SCHEMA.fieldNames())
+    if mode == "append":
+        store.append(FACT_TABLE, rows, FACT_TABLE_SCHEMA)
+    else:
+        store.replace(FACT_TABLE, rows)
+    counts = observation.get
+    rejects = spark.createDataFrame(
+        [(reason, int(counts.get(reason, 0)), run_time) for reason in ingest.REJECT_REASONS
+         if counts.get(reason, 0)],
+        "reject_reason string, n_lines bigint, counted_at timestamp_ntz",
+    )
+    store.append(REJECT_COUNTS_TABLE, rejects)
     added = store.read(FACT_TABLE).filter(F.col("loaded_at") == F.lit(run_time))
     return added.select(*FACT_COLUMNS)
 

@@ -66,7 +66,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))
-        return self.read(name, df.schema if not partition_by else df.schema)
+        return self.read(name, df.schema)
 
     def read_partitions(self, name: str, column: str, values, schema: T.StructType) -> DataFrame:
         """Read only the partitions ``column=value`` of ``name`` that exist.

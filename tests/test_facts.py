@@ -95,3 +95,12 @@ def test_partitioned_copy_keeps_null_dates(spark, odd):
     assert copy.columns == fact.columns
     assert copy.filter(F.col("Order_Date").isNull()).count() == fact.filter(F.col("Order_Date").isNull()).count()
     assert copy.exceptAll(fact).count() == 0 and fact.exceptAll(copy).count() == 0
+
+
+def test_ingest_counts_rejects_in_one_pass(spark, sf001, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh2"))
+    lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
+    ingest_jobs.ingest_lines(spark, lines, store)
+    logged = {r.reject_reason: r.n_lines for r in store.read(ingest_jobs.REJECT_COUNTS_TABLE).collect()}
+    expected = {r.reject_reason: r.n_lines for r in ingest.reject_report(lines).collect()}
+    assert logged == expected
