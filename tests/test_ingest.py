@@ -202,3 +202,51 @@ def test_duplicate_files_match_sql(spark):
     expected = duck(ingest.DUPLICATE_EXPORT_FILES_SQL, data_dir)
     assert len(expected) >= 1
     assert_same(got, expected, keys=["file_name"])
+
+
+NAMES = ("M-D-YYYY", "D-M-YYYY", "YYYY-M-D", "M/D/YYYY", "D/M/YYYY", "YYYY/M/D", "M-D-YY", "D-M-YY")
+
+
+def layout_readings(value):
+    text = value.strip().replace('"', "")
+    out = []
+    for fmt in FORMATS:
+        try:
+            ok = re.fullmatch(r"[0-9/-]+", text) is not None
+            out.append(datetime.strptime(text, fmt).date() if ok else None)
+        except ValueError:
+            out.append(None)
+    return out
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_date_pattern_usage_brute_force(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    lines = spark.read.parquet(f"{data_dir}/export_lines.parquet")
+    expected = {}
+    for r in lines.collect():
+        exp = brute_force(r.line_no, r.line)
+        if exp["status"] != "loaded":
+            continue
+        reads = layout_readings(exp["fields"][2])
+        first = next((i for i, d in enumerate(reads) if d is not None), None)
+        pattern = "none" if first is None else NAMES[first]
+        ambiguous = first is not None and any(d is not None and d != reads[first] for d in reads[first + 1:])
+        n, a = expected.get((r.file_name, pattern), (0, 0))
+        expected[(r.file_name, pattern)] = (n + 1, a + int(ambiguous))
+    got = {(r.file_name, r.pattern): (r.n_lines, r.n_ambiguous)
+           for r in ingest.date_pattern_usage(lines).collect()}
+    assert got == expected
+
+
+def test_late_rows_brute_force(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
+    expected = set()
+    for r in lines.collect():
+        exp = brute_force(r.line_no, r.line)
+        if exp["status"] == "loaded" and exp["order_date"] is not None:
+            days = (r.landed_at.date() - exp["order_date"]).days
+            if days > 30:
+                expected.add((r.file_name, r.line_no, exp["fields"][0], days))
+    got = {(r.file_name, r.line_no, r.Row_ID, r.days_late) for r in ingest.late_export_rows(lines).collect()}
+    assert got == expected and got
