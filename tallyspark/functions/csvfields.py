@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 # and trailing text) or an unquoted run without commas.
 FIELD_PATTERN = r'(?<![^,])(?:"(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^,]*+)'
 _QUOTED_BODY = r'^"((?:[^"]++|"")*+)'
+_UNCLOSED = r'^"(?:[^"]++|"")*+\z'
 _AFTER_CLOSE = r'^"(?:[^"]++|"")*+"(.*)$'
 
 
@@ -45,5 +46,11 @@ def split_fields(line: Column) -> Column:
     """
     text = strip_line_end(line)
     raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 0)
+    # An unclosed quoted field runs to the end of the line; when it ends in a
+    # comma, the look-behind would start one more (empty) field after it.
+    n = F.size(raw)
+    before_last = F.element_at(raw, F.greatest(n - 1, F.lit(1)))
+    spurious = (n >= 2) & before_last.rlike(_UNCLOSED) & before_last.endswith(",")
+    raw = F.when(spurious, F.slice(raw, 1, n - 1)).otherwise(raw)
     quoted = F.transform(raw, unquote)
     return F.when(line.contains('"'), quoted).otherwise(F.split(text, ",", -1))
