@@ -54,3 +54,37 @@ def test_amounts_match_python_float(spark, values):
             assert a is not None and math.isnan(a), value
         else:
             assert a == expected, value
+
+
+DATE_CHARS = st.sampled_from(list("0123456789-/ \"") + ["1", "2", "0"])
+FORMATS = ("%m-%d-%Y", "%d-%m-%Y", "%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%Y/%m/%d", "%m-%d-%y", "%d-%m-%y")
+
+
+def python_date(value):
+    import re
+    from datetime import datetime
+
+    text = value.strip().replace('"', "")
+    if not re.fullmatch(r"[0-9/-]+", text):
+        return None
+    for fmt in FORMATS:
+        try:
+            return datetime.strptime(text, fmt).date()
+        except ValueError:
+            continue
+    return None
+
+
+@SETTINGS
+@given(st.lists(st.one_of(
+    st.text(DATE_CHARS, max_size=11),
+    st.builds(lambda a, s, b, c: f"{a}{s}{b}{s}{c}", st.integers(0, 2100), st.sampled_from("-/"),
+              st.integers(0, 40), st.integers(0, 2100)),
+), min_size=50, max_size=150))
+def test_dates_match_python_strptime(spark, values):
+    from tallyspark.functions.dates import with_dates
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(values)], "i long, v string")
+    got = {r.i: r.d for r in with_dates(df, d=F.col("v")).select("i", "d").collect()}
+    for i, value in enumerate(values):
+        assert got[i] == python_date(value), value
