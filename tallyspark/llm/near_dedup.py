@@ -9,7 +9,8 @@ similarity reaches the threshold; a group is a connected component of links.
    soon as no later rank can change a register.
 2. Texts with equal sets form one class, so copies cost nothing further.
 3. Signatures are cut into bands. Classes that share a band are candidates. Each is
-   first compared with the smallest class of the band only, not with all others.
+   first compared with one class of the band only, not with all others: the one that
+   meets most classes over all its bands, as the original of many edited copies does.
 4. Every candidate link is confirmed on the full sets.
 5. Confirmed links are grouped. What then still shares a band across two groups is
    compared too, so that no link between groups is missed.
@@ -31,6 +32,8 @@ from tallyspark.llm.storage import in_slots, slots_of, stored
 #: Registers, and rows per band. At a similarity of 0.8, 64 bands of 8 rows miss 1 pair in 100,000.
 REGISTERS = 512
 ROWS = 8
+#: A shingle is rare if at most this many of the compared sets have it. Changes the work, not the result.
+RARE = 32
 
 
 class _WordHashes(dict):
@@ -146,9 +149,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         .select("set_id", "least_key", "first.*")
     )
     members = classes.select("set_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = stored(members.groupBy("band").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1"))
-    members = stored(members.join(shared.select("band", "hub"), "band"))
-    tested = stored(members.where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct())
+    shared = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
+    members = stored(members.join(shared, "band"))
+    meets = members.groupBy("set_id").agg(F.sum("n").alias("meets"))
+    hubs = stored(members.join(meets, "set_id").groupBy("band").agg(F.max_by("set_id", F.struct("meets", "set_id")).alias("hub")))
+    pairs = members.join(hubs, "band").where("set_id <> hub")
+    tested = stored(pairs.select(F.greatest("set_id", "hub").alias("a"), F.least("set_id", "hub").alias("b")).distinct())
 
     involved = classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select("key", "set_id")
     texts = in_slots(named, slots_of(involved, "key"), "key").join(involved.select("key").distinct(), "key", "left_semi")
@@ -157,7 +163,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
     links = stored(_linked(tested, sets, percent))
     groups = stored(components(links))
-    rest = stored(_across_groups(members, groups, percent).join(tested, ["a", "b"], "left_anti"))
+    rest = stored(_across_groups(members, groups, sets, percent).join(tested, ["a", "b"], "left_anti"))
     more = stored(_linked(rest, sets, percent))
     if not more.isEmpty():
         groups = stored(components(links.union(more)))
@@ -174,8 +180,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     )
 
 
-def _across_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs a > b that share a band but no group, and whose sizes allow a link.
+def _across_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs a > b that share a band but no group, and that may still be similar enough.
+
+    Shingles that at most RARE of these sets have tell apart copies that were edited
+    too much to have a link, without comparing them to each other: two sets that
+    share no rare shingle can only share common ones, whose number bounds their
+    similarity. Sets that do share a rare one are always compared.
 
     In each band, the members outside its largest group meet all members of other
     groups; those of the largest don't meet each other.
@@ -186,8 +197,19 @@ def _across_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataF
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
     placed = stored(placed.join(mixed.where("groups > 1").select("band", "largest"), "band"))
-    few = placed.where("component <> largest").select("band", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n_shingles", "component")))
-    fits = (100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles"))
+
+    shingle = sets.join(placed.select("set_id").distinct(), "set_id", "left_semi").select("set_id", F.explode("elements").alias("shingle"))
+    seen = shingle.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
+    rare = shingle.join(seen, "shingle").groupBy("set_id").agg(
+        F.count("*").alias("n_rare"), F.array_compact(F.collect_list(F.when(F.col("n") > 1, F.col("shingle")))).alias("rare")
+    )
+    placed = placed.join(rare, "set_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("n_rare", F.lit(0))).drop("n_rare")
+    placed = stored(placed)
+
+    few = placed.where("component <> largest").select("band", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n_shingles", "common", "rare", "component")))
+    total, most = F.col("n_shingles") + F.col("other_n_shingles"), F.least("common", "other_common")
+    sizes = 100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles")
+    fits = sizes & ((100 * most >= percent * (total - most)) | F.arrays_overlap("rare", "other_rare"))
     pairs = placed.join(few, "band").where((F.col("component") != F.col("other_component")) & fits)
     return pairs.select(F.greatest("set_id", "other_set_id").alias("a"), F.least("set_id", "other_set_id").alias("b")).distinct()
 
