@@ -1,7 +1,7 @@
 """Packing tokenized documents into sequences of fixed length with little padding.
 
 Documents longer than a sequence are cut into full sequences and a rest. The
-rests are packed by minimum bin slack: a dynamic programme over sums, held as one
+pieces are packed by minimum bin slack: a dynamic programme over sums, held as one
 bitset, picks the set of remaining lengths that fills a sequence closest to
 capacity. It works on the number of pieces of each length, not on pieces, and one
 choice is repeated as often as those numbers allow. Its input has at most one row
@@ -39,11 +39,15 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int, key: str = "doc_id", tex
     """Tokenize documents and cut them into pieces of at most ``capacity`` tokens.
 
     Each document's ids are followed by the id ``end``, so an empty or null text
-    has one token. Returns per piece: the key, ``start`` (the document's tokens
+    has one token. What is left after full sequences is cut once more, at a multiple
+    of a quarter of the capacity: quarters always fit together, even where very many
+    documents have the same awkward length. Returns per piece: the key, ``start`` (the document's tokens
     before it), ``length``, ``ids`` (packed little-endian unsigned 32-bit integers)
     and ``doc_tokens``.
     """
 
+    quarter = max(1, capacity // 4)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _tokenizer(tokenizer)
         for batch in batches:
@@ -53,7 +57,8 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int, key: str = "doc_id", tex
                 for own in some:
                     ids = np.append(known.encode_to_numpy(own, allowed_special="all"), end).astype("<u4")
                     name = next(keys)
-                    rows += [(name, at, min(capacity, len(ids) - at), ids[at : at + capacity].tobytes(), len(ids)) for at in range(0, len(ids), capacity)]
+                    edges = sorted({*range(0, len(ids), capacity), len(ids) // quarter * quarter, len(ids)})
+                    rows += [(name, a, b - a, ids[a:b].tobytes(), len(ids)) for a, b in zip(edges, edges[1:])]
                 yield pd.DataFrame(rows, columns=schema.names).astype({"key": batch["key"].dtype})
 
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType)]).add("start", "long").add("length", "long").add("ids", "binary").add("doc_tokens", "long")
