@@ -94,7 +94,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
     that several queries share counts as one query. If fewer than k candidates
     exist, all are returned.
 
-    There are twice as many lists as the square root of the number of vectors, at
+    There are half as many lists as the square root of the number of vectors, at
     most 4,096. A query reads the share ``probe`` of them, and more until k
     candidates are in reach. The default finds over 90 % of the true neighbours of
     vectors that hardly cluster; clustered ones need far less.
@@ -108,7 +108,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
         return vectors.sparkSession.createDataFrame([], f"query_id {name}, rank int, {key} {name}, score double")
     base = base.where(F.size("vector") == sizes["size"])
     asked = clean(queries).where(F.size("vector") == sizes["size"]).groupBy("id").agg(F.min("vector").alias("vector"))
-    index = fit(base, int(min(4096, max(1, 2 * sizes["n"] ** 0.5))))
+    index = fit(base, int(min(4096, max(1, sizes["n"] ** 0.5 / 2))))
     lists = len(index.centres)
 
     @F.pandas_udf("int")
