@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 FIELD_PATTERN = r'(?<![^,])(?:"(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^,]*+)'
 _QUOTED_BODY = r'^"((?:[^"]++|"")*+)'
 _UNCLOSED = r'^"(?:[^"]++|"")*+\z'
-_AFTER_CLOSE = r'^"(?:[^"]++|"")*+"(.*)$'
+_AFTER_CLOSE = r'(?s)^"(?:[^"]++|"")*+"(.*)\z'
 
 
 def strip_line_end(line: Column) -> Column:

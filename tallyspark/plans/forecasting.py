@@ -98,7 +98,12 @@ def sales_history(fact: DataFrame) -> DataFrame:
     sums so one unreadable amount cannot poison the model.
     """
     finite = fact.filter(~F.isnan("Sales") & (F.abs("Sales") < float("inf")))
-    monthly = summaries.monthly_forecast_input(finite).filter(F.col("month").isNotNull())
+    return monthly_history(summaries.monthly_forecast_input(finite))
+
+
+def monthly_history(monthly: DataFrame) -> DataFrame:
+    """The history as :func:`sales_history` gives it, from monthly totals (``month``, ``total_sales``)."""
+    monthly = monthly.filter(F.col("month").isNotNull())
     keyed = monthly.select(F.lit(TOTAL_SERIES_ID).cast("long").alias("series_id"), "month", "total_sales")
     idx = series.month_index(F.col("month"))
     span = keyed.groupBy("series_id").agg(F.min(idx).alias("t0"), F.max(idx).alias("t1"))
@@ -150,11 +155,13 @@ def forecast_sales(store: TableStore) -> DataFrame:
 
 
 def forecast_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the stored model (fitting it first when none is stored) and store forecasts."""
-    store = TableStore(spark)
-    if not store.exists(MODEL_TABLE):
-        fit_forecast_model(spark, data_dir)
-    return forecast_sales(store).orderBy("step")
+    """Fit and store the model of ``data_dir``'s facts, then store and return its forecasts.
+
+    A model stored earlier may belong to other facts, so it isn't used here;
+    :func:`forecast_sales` forecasts from the stored model as it is.
+    """
+    fit_forecast_model(spark, data_dir)
+    return forecast_sales(TableStore(spark)).orderBy("step")
 
 
 def forecast_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store: TableStore,
     if mode == "append":
         store.append(FACT_TABLE, rows, FACT_TABLE_SCHEMA)
     else:
-        store.replace(FACT_TABLE, rows)
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_TABLE_SCHEMA.fields]
+        store.replace(FACT_TABLE, rows.select(*typed))
     counts = observation.get
     rejects = spark.createDataFrame(
         [(reason, int(counts.get(reason, 0)), run_time) for reason in ingest.REJECT_REASONS

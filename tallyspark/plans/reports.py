@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,9 +175,7 @@ def partitioned_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     # hash bucket whatever its size.
     clustered = fact.hint("rebalance", "Order_Date")
     store = TableStore(spark)
-    store.replace(PARTITIONED_FACT_TABLE, clustered, partition_by="Order_Date")
-    store.write_marker(PARTITIONED_FACT_TABLE, store.source_signature(fact))
-    return store.read(PARTITIONED_FACT_TABLE, fact.schema)
+    return store.replace(PARTITIONED_FACT_TABLE, clustered, partition_by="Order_Date")
 
 
 DEFAULT_RANGE = (date(2017, 11, 1), date(2017, 11, 30))
@@ -185,21 +183,14 @@ DEFAULT_RANGE = (date(2017, 11, 1), date(2017, 11, 30))
 
 def lines_in_date_range(spark: SparkSession, data_dir: str,
                         start: date = DEFAULT_RANGE[0], end: date = DEFAULT_RANGE[1]) -> DataFrame:
-    """Fact rows ordered between ``start`` and ``end``, read from the day-partitioned copy.
+    """Fact rows ordered between ``start`` and ``end``.
 
-    The copy of ``data_dir``'s facts is (re)written by :func:`partitioned_copy`
-    unless it was already written from the same source files; only the day
-    folders between ``start`` and ``end`` are then listed and read, and the
-    date filter is applied to those rows.
+    The date range is pushed down to the scan, which skips all row groups
+    outside it. To prune whole day folders, apply
+    :func:`~tallyspark.operators.facts.lines_in_date_range` to the table that
+    :func:`partitioned_copy` returns.
     """
-    store = TableStore(spark)
-    fact = load_facts(spark, data_dir)
-    if store.read_marker(PARTITIONED_FACT_TABLE) != store.source_signature(fact):
-        partitioned_copy(spark, data_dir)
-    schema = fact.select(*facts.FACT_TABLE_COLUMNS).schema
-    days = [start + timedelta(days=i) for i in range((end - start).days + 1)]
-    copy = store.read_partitions(PARTITIONED_FACT_TABLE, "Order_Date", days, schema)
-    return facts.lines_in_date_range(copy, start, end)
+    return facts.lines_in_date_range(load_facts(spark, data_dir), start, end)
 
 
 DEFAULT_CUTOFF = datetime(2019, 7, 1)
@@ -225,9 +216,9 @@ def incremental_monthly_refresh(spark: SparkSession, data_dir: str,
     (refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(store.path(name)))
     table = spark.read.parquet(store.path(name))
-    return table.select(
-        "year", "month", "total_sales", "total_profit", "total_quantity", "avg_profit_margin"
-    )
+    # Partition columns come back with guessed types.
+    period = [F.col(c).cast("long").alias(c) for c in ("year", "month")]
+    return table.select(*period, "total_sales", "total_profit", "total_quantity", "avg_profit_margin")
 
 
 def refresh_months(fact: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Path-based Parquet tables: read, replace in full, append, partitioned copy.
 
 A :class:`TableStore` names tables under one root folder, one sub-folder per
-table.  Writes go through Spark's DataFrame writer; a replace that reads the
-table it overwrites first checkpoints its input so the old files are no
-longer needed by the plan.
+table. Each replace writes a new version folder and then points the table at
+it. Earlier versions stay, so frames that still read them keep working and a
+plan may read the table it replaces.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -35,97 +37,56 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _pointer(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_current")
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        path, fs = self._pointer(name)
+        return fs.exists(path)
+
+    def version_path(self, name: str) -> str:
+        """Folder of the table's current version."""
+        path, fs = self._pointer(name)
+        stream = fs.open(path)
+        try:
+            version = bytes(self.spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+        finally:
+            stream.close()
+        return f"{self.path(name)}/{version}"
+
+    def _point_to(self, name: str, version: str) -> None:
+        path, fs = self._pointer(name)
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(version.encode()))
+        finally:
+            out.close()
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         with session.listing_parallelism(self.spark):
-            df = reader.parquet(self.path(name))
+            df = reader.parquet(self.version_path(name))
         if schema is not None:
             # Partitioned tables put the partition column last; select by name.
             df = df.select(*schema.fieldNames())
         return df
 
-    def _reads_self(self, df: DataFrame, name: str) -> bool:
-        target = self.path(name)
-        files = df.inputFiles()
-        return any(target in f for f in files)
-
     def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the table ``name`` with ``df`` in full and return the table."""
-        if self.exists(name) and self._reads_self(df, name):
-            session.checkpoint_dir(self.spark)
-            df = df.checkpoint(eager=True)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(name))
+        version = f"version-{uuid4().hex}"
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(f"{self.path(name)}/{version}")
+        self._point_to(name, version)
         return self.read(name, df.schema)
 
-    def read_partitions(self, name: str, column: str, values, schema: T.StructType) -> DataFrame:
-        """Read only the partitions ``column=value`` of ``name`` that exist.
-
-        Only those folders are listed, so a bounded read of a table with
-        thousands of partitions touches just its own folders.
-        """
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        paths = []
-        for value in values:
-            path = f"{self.path(name)}/{column}={value}"
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            if hpath.getFileSystem(conf).exists(hpath):
-                paths.append(path)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths)
-        return df.select(*schema.fieldNames())
-
-    def _fs_path(self, path: str):
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath, hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def source_signature(self, df: DataFrame) -> str:
-        """Paths, sizes and modification times of the files ``df`` reads."""
-        parts = []
-        for f in sorted(df.inputFiles()):
-            hpath, fs = self._fs_path(f)
-            status = fs.getFileStatus(hpath)
-            parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
-        return "\n".join(parts)
-
-    def write_marker(self, name: str, text: str) -> None:
-        """Record ``text`` (a source signature) inside the table's folder."""
-        hpath, fs = self._fs_path(f"{self.path(name)}/_source_signature")
-        out = fs.create(hpath, True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def read_marker(self, name: str) -> str | None:
-        hpath, fs = self._fs_path(f"{self.path(name)}/_source_signature")
-        if not fs.exists(hpath):
-            return None
-        stream = fs.open(hpath)
-        try:
-            data = self.spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-        finally:
-            stream.close()
-        return bytes(data).decode("utf-8")
-
     def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> None:
         """Append ``df`` to ``name``, creating it with ``schema`` if missing."""
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        if self.exists(name) and self._reads_self(df, name):
-            session.checkpoint_dir(self.spark)
-            df = df.checkpoint(eager=True)
-        df.write.mode("append").parquet(self.path(name))
+        if self.exists(name):
+            df.write.mode("append").parquet(self.version_path(name))
+        else:
+            self.replace(name, df)

@@ -4,7 +4,7 @@ import contextlib
 import io
 from datetime import date
 
-from tallyspark.operators import ingest, summaries
+from tallyspark.operators import facts, ingest, summaries
 from tallyspark.plans import reports
 
 
@@ -33,7 +33,11 @@ def test_ingest_has_no_python(spark, sf001):
     assert "Python" not in text and "ArrowEval" not in text
 
 
-def test_date_range_reads_only_its_days(spark, sf001):
-    got = reports.lines_in_date_range(spark, sf001, date(2017, 11, 1), date(2017, 11, 3))
-    days = {f.split("Order_Date=")[1].split("/")[0] for f in got.inputFiles()}
-    assert days and days <= {"2017-11-01", "2017-11-02", "2017-11-03"}
+def test_date_range_reaches_the_scan(spark, sf001):
+    text = plan(reports.lines_in_date_range(spark, sf001, date(2017, 11, 1), date(2017, 11, 3)))
+    assert "GreaterThanOrEqual(Order_Date,2017-11-01)" in text
+
+
+def test_date_range_prunes_the_partitioned_copy(spark, sf001):
+    text = plan(facts.lines_in_date_range(reports.partitioned_copy(spark, sf001), date(2017, 11, 1), date(2017, 11, 3)))
+    assert "2017-11-01" in text.split("PartitionFilters:")[1].splitlines()[0]
