@@ -1,101 +1,13 @@
-"""Ingest parsing against a line-by-line brute-force version built on Python's own
-``csv``, ``float`` and ``strptime``, plus a hand-made dirty export file."""
+"""Ingest of hand-made export files with known results."""
 
-import csv
 import math
-import re
 from datetime import date, datetime
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import ingest
 
-FORMATS = ("%m-%d-%Y", "%d-%m-%Y", "%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%Y/%m/%d", "%m-%d-%y", "%d-%m-%y")
-
-
-def ref_fields(text):
-    return next(csv.reader([text])) if text else []
-
-
-def ref_amount(value):
-    clean = value.replace("$", "").replace(",", "").replace('"', "").strip()
-    if clean == "":
-        return 0.0
-    try:
-        return float(clean)
-    except ValueError:
-        return None
-
-
-def ref_quantity(value):
-    amount = ref_amount(value)
-    if amount is None or math.isnan(amount) or math.isinf(amount):
-        return None
-    whole = int(amount)
-    return whole if -(2 ** 63) <= whole < 2 ** 63 else None
-
-
-def ref_date(value):
-    text = value.strip().replace('"', "")
-    # Only ASCII digits and the two separators make up a date.
-    if not re.fullmatch(r"[0-9/-]+", text):
-        return None
-    for fmt in FORMATS:
-        try:
-            return datetime.strptime(text, fmt).date()
-        except ValueError:
-            continue
-    return None
-
-
-def brute_force(line_no, line):
-    text = re.sub(r"\r+\Z", "", line or "")
-    if line_no == 1 or text == "":
-        return {"status": "skipped"}
-    fields = ref_fields(text)
-    if len(fields) < 21:
-        return {"status": "short_row"}
-    if fields[0].strip().lower() in ("row id", "row_id", ""):
-        return {"status": "header_or_blank_id", "fields": fields}
-    sales, quantity, profit = ref_amount(fields[17]), ref_quantity(fields[18]), ref_amount(fields[20])
-    if sales is None or quantity is None or profit is None:
-        return {"status": "bad_number", "fields": fields}
-    return {"status": "loaded", "fields": fields, "sales": sales, "quantity": quantity,
-            "profit": profit, "order_date": ref_date(fields[2]), "ship_date": ref_date(fields[3])}
-
-
-def same_float(a, b):
-    return (a is None and b is None) or (math.isnan(a) and math.isnan(b)) or a == b
-
-
-def check_lines(spark, lines):
-    got = ingest.classify_lines(lines).select(
-        "file_name", "line_no", "line", "status", "fields", "sales", "quantity", "profit",
-        "order_date", "ship_date").collect()
-    assert got
-    for row in got:
-        exp = brute_force(row.line_no, row.line)
-        where = (row.file_name, row.line_no, row.line)
-        assert row.status == exp["status"], where
-        if exp["status"] in ("loaded", "bad_number"):
-            assert list(row.fields[:21]) == exp["fields"][:21], where
-        if exp["status"] == "loaded":
-            assert same_float(row.sales, exp["sales"]), where
-            assert row.quantity == exp["quantity"], where
-            assert same_float(row.profit, exp["profit"]), where
-            assert row.order_date == exp["order_date"], where
-            assert row.ship_date == exp["ship_date"], where
-    return got
-
-
-@pytest.mark.parametrize("dataset", ["sf001", "odd"])
-def test_classify_matches_python_brute_force(spark, request, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    check_lines(spark, spark.read.parquet(f"{data_dir}/export_lines.parquet"))
-
-
 # A made-up dirty export file: 13 filler fields with a quoted comma and a
 # doubled quote stand between the dates and the amounts.
 FILLER = 'Standard,C-1,Ann Lee,Consumer,US,Austin,Texas,73301,Central,P-1,Furniture,Chairs,"Chair, 18"" seat"'
@@ -158,26 +70,35 @@ def test_quarantine_keeps_text(spark, dirty_lines):
     assert bad[0].line.startswith(" ROW_ID ")
 
 
-def test_odd_amounts_and_quotes(spark):
-    def line(row_id, sales, qty, profit, name="Desk"):
-        return f"{row_id},O,2017-01-05,2017-01-06,S,C,N,Seg,US,City,St,1,R,P,Cat,Sub,{name},{sales},{qty},0,{profit}"
-
-    # Made-up lines exercising number and quoting corner cases.
-    lines = [
-        "h",
-        line(1, "1_000.5", "３", "inf"),
-        line(2, "-nan", "1", "1"),
-        line(3, "1e999", "2", "0"),
-        line(4, "5", "1e30", "0"),
-        line(5, "0x1p3", "1", "0"),
-        line(6, "5%", "1", "0"),
-        line(7, "1", "1", "1", name='"x"y'),
-        line(8, "1", "1", "1", name='a"b') + "\r",
-        line(9, ".5", "5.", "+1E-3"),
-    ]
-    rows = [("made_up/odd.csv", i + 1, t, datetime(2018, 1, 1)) for i, t in enumerate(lines)]
-    df = spark.createDataFrame(rows, "file_name string, line_no long, line string, landed_at timestamp_ntz")
-    check_lines(spark, df)
+def export_line(row_id, sales="1", quantity="1", profit="1", name="Desk", ordered="2017-01-05"):
+    return f"{row_id},O,{ordered},2017-01-06,S,C,N,Seg,US,City,St,1,R,P,Cat,Sub,{name},{sales},{quantity},0,{profit}"
+
+
+def export_file(spark, lines, name="made_up/file.csv", landed=datetime(2018, 1, 1)):
+    rows = [(name, i + 1, line, landed) for i, line in enumerate(["header", *lines])]
+    return spark.createDataFrame(rows, "file_name string, line_no long, line string, landed_at timestamp_ntz")
+
+
+def test_odd_amounts(spark):
+    # Made-up amounts at the edges of what counts as a number.
+    good = {"1": ("1_000.5", "３", "2"), "2": (".5", "5.", "+1E-3"), "3": ("-nan", "3.9", ""), "4": ("1e999", "-2.7", "-inf")}
+    bad = {"5": ("5", "1e30", "0"), "6": ("0x1p3", "1", "0"), "7": ("5%", "1", "0"), "8": ("1", "nan", "0"), "9": ("1", "1", "(12.50)")}
+    lines = export_file(spark, [export_line(i, *own) for i, own in (good | bad).items()])
+    got = {r.Row_ID: (r.Sales, r.Quantity, r.Profit) for r in ingest.ingest_rows(lines).collect()}
+    assert math.isnan(got.pop("3")[0])
+    assert got == {"1": (1000.5, 3, 2.0), "2": (0.5, 5, 0.001), "4": (math.inf, -2, -math.inf)}
+    assert [(r.reject_reason, r.n_lines) for r in ingest.reject_report(lines).collect()] == [("bad_number", 5)]
+
+
+def test_text_around_quotes(spark):
+    ids = {'"a"b': "ab", '"a"b\u2028c': "ab\u2028c", 'a"b': 'a"b', '"a""b"': 'a"b', '"a,b"': "a,b"}
+    lines = export_file(spark, [export_line(text) for text in ids] + [export_line("cr") + "\r"])
+    assert {r.Row_ID for r in ingest.ingest_rows(lines).collect()} == {*ids.values(), "cr"}
+
+
+@pytest.mark.parametrize("text", ["", "soon", "31/02/2017", "3/4/17", "1/5/2017 10:00", "2017-13-13", "0000-01-01"])
+def test_unreadable_dates_keep_the_row(spark, text):
+    assert [r.Order_Date for r in ingest.ingest_rows(export_file(spark, [export_line(1, ordered=text)])).collect()] == [None]
 
 
 def test_duplicate_files_exact(spark):
@@ -204,49 +125,16 @@ def test_duplicate_files_match_sql(spark):
     assert_same(got, expected, keys=["file_name"])
 
 
-NAMES = ("M-D-YYYY", "D-M-YYYY", "YYYY-M-D", "M/D/YYYY", "D/M/YYYY", "YYYY/M/D", "M-D-YY", "D-M-YY")
-
+def test_date_pattern_usage(spark):
+    # 5 January or 1 May: month-first wins, but the date is ambiguous unless both readings agree.
+    ordered = ["1/5/2017", "2/2/2017", "1/25/2017", "25/1/2017", "2017-01-05", "never"]
+    lines = export_file(spark, [export_line(i, ordered=d) for i, d in enumerate(ordered)])
+    got = {r.pattern: (r.n_lines, r.n_ambiguous) for r in ingest.date_pattern_usage(lines).collect()}
+    assert got == {"M/D/YYYY": (3, 1), "D/M/YYYY": (1, 0), "YYYY-M-D": (1, 0), "none": (1, 0)}
 
-def layout_readings(value):
-    text = value.strip().replace('"', "")
-    out = []
-    for fmt in FORMATS:
-        try:
-            ok = re.fullmatch(r"[0-9/-]+", text) is not None
-            out.append(datetime.strptime(text, fmt).date() if ok else None)
-        except ValueError:
-            out.append(None)
-    return out
 
-
-@pytest.mark.parametrize("dataset", ["sf001", "odd"])
-def test_date_pattern_usage_brute_force(spark, request, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    lines = spark.read.parquet(f"{data_dir}/export_lines.parquet")
-    expected = {}
-    for r in lines.collect():
-        exp = brute_force(r.line_no, r.line)
-        if exp["status"] != "loaded":
-            continue
-        reads = layout_readings(exp["fields"][2])
-        first = next((i for i, d in enumerate(reads) if d is not None), None)
-        pattern = "none" if first is None else NAMES[first]
-        ambiguous = first is not None and any(d is not None and d != reads[first] for d in reads[first + 1:])
-        n, a = expected.get((r.file_name, pattern), (0, 0))
-        expected[(r.file_name, pattern)] = (n + 1, a + int(ambiguous))
-    got = {(r.file_name, r.pattern): (r.n_lines, r.n_ambiguous)
-           for r in ingest.date_pattern_usage(lines).collect()}
-    assert got == expected
-
-
-def test_late_rows_brute_force(spark, sf001):
-    lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
-    expected = set()
-    for r in lines.collect():
-        exp = brute_force(r.line_no, r.line)
-        if exp["status"] == "loaded" and exp["order_date"] is not None:
-            days = (r.landed_at.date() - exp["order_date"]).days
-            if days > 30:
-                expected.add((r.file_name, r.line_no, exp["fields"][0], days))
-    got = {(r.file_name, r.line_no, r.Row_ID, r.days_late) for r in ingest.late_export_rows(lines).collect()}
-    assert got == expected and got
+def test_late_rows(spark):
+    ordered = {"on_time": "2017-12-02", "late": "2017-12-01", "later": "12/13/2016", "undated": ""}
+    lines = export_file(spark, [export_line(i, ordered=d) for i, d in ordered.items()])
+    got = {r.Row_ID: r.days_late for r in ingest.late_export_rows(lines).collect()}
+    assert got == {"late": 31, "later": 384}

@@ -23,3 +23,14 @@ def test_read_export_files_round_trip(spark, tmp_path):
     assert all(r.landed_at is not None for r in got)
     statuses = ingest.classify_lines(read_export_files(spark, str(root))).groupBy("status").count()
     assert {r.status: r["count"] for r in statuses.collect()} == {"skipped": 3, "short_row": 3}
+
+
+def test_replaced_table_can_still_be_read(spark, tmp_path):
+    from tallyspark.sources.tables import TableStore
+
+    store = TableStore(spark, str(tmp_path / "versions"))
+    first = store.replace("t", spark.range(3).toDF("n"))
+    second = store.replace("t", first.selectExpr("n + 10 AS n"))
+    store.append("t", spark.range(1).toDF("n"))
+    assert first.count() == 3 and {r.n for r in second.collect()} == {10, 11, 12}
+    assert {r.n for r in store.read("t").collect()} == {0, 10, 11, 12}
