@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import components
@@ -33,7 +33,9 @@ from tallyspark.llm.storage import in_slots, slots_of, stored
 REGISTERS = 512
 ROWS = 8
 #: A shingle is rare if at most this many of the compared sets have it. Changes the work, not the result.
-RARE = 32
+RARE = 128
+#: Bands of at most this many sets are compared without further ado.
+SMALL_BAND = 8
 
 
 class _WordHashes(dict):
@@ -183,35 +185,40 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 def _across_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs a > b that share a band but no group, and that may still be similar enough.
 
-    Shingles that at most RARE of these sets have tell apart copies that were edited
-    too much to have a link, without comparing them to each other: two sets that
-    share no rare shingle can only share common ones, whose number bounds their
-    similarity. Sets that do share a rare one are always compared.
-
-    In each band, the members outside its largest group meet all members of other
-    groups; those of the largest don't meet each other.
+    Members of small bands simply meet. In a larger one, those outside its largest
+    group meet all members of other groups, but most pairs are ruled out at once:
+    two sets share at most the shingles that are common among these sets, plus the
+    rare ones that they really share. That tells apart copies that were edited too
+    much to have a link.
     """
     placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "band", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
+        "band", "n", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
     )
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
     placed = stored(placed.join(mixed.where("groups > 1").select("band", "largest"), "band"))
 
-    shingle = sets.join(placed.select("set_id").distinct(), "set_id", "left_semi").select("set_id", F.explode("elements").alias("shingle"))
+    large = placed.where(F.col("n") > SMALL_BAND)
+    shingle = sets.join(large.select("set_id").distinct(), "set_id", "left_semi").select("set_id", F.explode("elements").alias("shingle"))
     seen = shingle.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
     rare = shingle.join(seen, "shingle").groupBy("set_id").agg(
         F.count("*").alias("n_rare"), F.array_compact(F.collect_list(F.when(F.col("n") > 1, F.col("shingle")))).alias("rare")
     )
-    placed = placed.join(rare, "set_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("n_rare", F.lit(0))).drop("n_rare")
-    placed = stored(placed)
+    large = large.join(rare, "set_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("n_rare", F.lit(0))).drop("n_rare")
+
+    total = F.col("n_shingles") + F.col("other_n_shingles")
+    shared = F.least("common", "other_common") + F.coalesce(F.size(F.array_intersect("rare", "other_rare")), F.lit(0))
+    fits = 100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles")
+    pairs = _meet(placed.where(F.col("n") <= SMALL_BAND), fits).union(_meet(stored(large), fits & (100 * shared >= percent * (total - shared))))
+    return pairs.distinct()
+
 
-    few = placed.where("component <> largest").select("band", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n_shingles", "common", "rare", "component")))
-    total, most = F.col("n_shingles") + F.col("other_n_shingles"), F.least("common", "other_common")
-    sizes = 100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles")
-    fits = sizes & ((100 * most >= percent * (total - most)) | F.arrays_overlap("rare", "other_rare"))
+def _meet(placed: DataFrame, fits: Column) -> DataFrame:
+    """Pairs of a band's members that lie in different groups and fit."""
+    few = placed.where("component <> largest")
+    few = few.select("band", *(F.col(c).alias(f"other_{c}") for c in few.columns if c != "band"))
     pairs = placed.join(few, "band").where((F.col("component") != F.col("other_component")) & fits)
-    return pairs.select(F.greatest("set_id", "other_set_id").alias("a"), F.least("set_id", "other_set_id").alias("b")).distinct()
+    return pairs.select(F.greatest("set_id", "other_set_id").alias("a"), F.least("set_id", "other_set_id").alias("b"))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
