@@ -29,7 +29,7 @@ SHARD = 2_000
 def usable(vector: str) -> Column:
     """Whether a vector is neither null nor zero and has only finite components."""
     own = F.col(vector)
-    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     return F.coalesce(~F.exists(own, bad) & F.exists(own, lambda x: x != 0), F.lit(False))
 
 
@@ -100,7 +100,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
     vectors that hardly cluster; clustered ones need far less.
     """
     name = vectors.schema[key].dataType.simpleString()
-    clean = lambda df: df.where(usable(vector) & F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    clean = lambda df: df.where(usable(vector) & F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     result = f"query_id {name}, {key} {name}, score double"
     base = clean(vectors)
     sizes = base.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()

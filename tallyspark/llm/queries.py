@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import encoding, exact_dedup, near_dedup, neighbours, packing, quality, secrets, token_counts, url_filter
+from tallyspark.llm import encoding, exact_dedup, licenses, near_dedup, neighbours, packing, quality, secrets, token_counts, url_filter
 
 URL_RULES = (
     url_filter.Rule("org/", allow=True),
@@ -66,6 +66,11 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the licences in every document."""
+    return licenses.with_licenses(_table(spark, folder, "documents")).select("doc_id", "licenses")
+
+
 def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids, and give hashes of both."""
     encoded = encoding.with_token_ids(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer())
