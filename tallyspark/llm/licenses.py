@@ -1,32 +1,174 @@
-"""Licence scan: known sentences become identifiers, and ordered rules match their sequence."""
+"""Licence scan by known sentences and ordered rules.
+
+1. Sentences that speak of a licence are found in the whole text and normalised:
+   lower case, single spaces, no punctuation or comment marks, and one wording for
+   the many ways to say "this work is licensed under".
+2. Each known sentence becomes an identifier.
+3. Ordered rules match the sequence of identifiers. A match uses its sentences up,
+   so that rules for longer licences come before those whose sentences they share.
+
+Everything is a column expression: no shuffle, and each text is read once.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Normalised sentence -> identifier.
+#: Licence -> names that statements such as "Licensed under ..." use for it.
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "Modified BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "EPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "Creative Commons Zero"],
+    "Unlicense": ["Unlicense"],
+}
+#: The GNU licences: short name, full name and versions.
+GNU = [("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3")), ("AGPL", "Affero General", ("3",))]
+#: The Creative Commons licences: the parts of their names, and versions.
+CREATIVE_COMMONS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+CREATIVE_COMMONS_KINDS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+#: Identifier -> sentence, for licences that are written out.
 SENTENCES = {
-    "this work is licensed under the gnu general public license version 3": "gpl3",
-    "licensed under cc by nc 4 0": "ccbync4",
-    "released under the mit license": "mit",
-    "licensed under the apache license version 2 0": "apache2",
-    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "notice",
+    "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions',
+    "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License',
+    "mozilla-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "reserved": "All rights reserved",
 }
-#: Licence -> sequences of identifiers, any of which shows it.
-RULES = {"GPL-3.0": [("gpl3",)], "CC-BY-NC-4.0": [("ccbync4",)], "MIT": [("mit",), ("notice",)], "Apache-2.0": [("apache2",)]}
+#: Licence -> sequence of identifiers that shows it, in the order in which rules are tried.
+RULES = [
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    ("MIT", ("mit-grant", "mit-notice")),
+    ("MIT", ("mit-grant",)),
+    ("MIT", ("mit-notice",)),
+    ("ISC", ("isc-grant",)),
+    ("Apache-2.0", ("apache-header",)),
+    ("MPL-2.0", ("mozilla-header",)),
+    ("Unlicense", ("unlicense",)),
+]
+#: Given only where no rule matches: with a licence, the words just accompany the copyright notice.
+RESERVED = "all-rights-reserved"
+#: Identifier of sentences that mention a licence but aren't known.
+UNKNOWN = "unknown"
+
+#: Opening of a statement, in normalised words; replaced by "under".
+STATEMENT = (
+    "(?:(?:this|the|these|all) (?:[a-z]+ ){1,3}(?:is|are) )?(?:dual )?(?:licensed|released|distributed|published|available|provided) "
+    "under (?:the )?(?:terms of (?:the )?)?"
+)
+
+
+def _names() -> dict[str, list[str]]:
+    """All licences with their names, those of the families included."""
+    names = {licence: list(known) for licence, known in NAMES.items()}
+    for short, full, versions in GNU:
+        for v in versions:
+            dotted = v if "." in v else f"{v}.0"
+            plain = [f"GNU {full} Public License, version {v}", f"GNU {full} Public License v{dotted}", f"GNU {short} version {v}", f"{short}v{v}"]
+            names[f"{short}-{dotted}-only"] = [*plain, f"{short}-{dotted}"]
+            names[f"{short}-{dotted}-or-later"] = [f"{p} {later}" for p in plain for later in ("or later", "or (at your option) any later version")]
+    for kind in CREATIVE_COMMONS_KINDS:
+        full = "-".join(CREATIVE_COMMONS[part] for part in kind.split("-"))
+        for v in CREATIVE_COMMONS_VERSIONS:
+            long = f"Creative Commons {full} {v}"
+            names[f"CC-{kind}-{v}"] = [f"CC {kind} {v}", long, f"{long} License", f"{long} International License"]
+    return names
+
+
+def _plain(sentence: str) -> str:
+    return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
+
+
+def knowledge() -> tuple[dict[str, str], list[tuple[str, tuple[str, ...]]]]:
+    """Normalised sentence -> identifier, and the ordered rules."""
+    known = {_plain(sentence): name for name, sentence in SENTENCES.items()}
+    rules = list(RULES)
+    for licence, names in _names().items():
+        says = f"says-{licence}"
+        known |= {f"under {_plain(name)}": says for name in names}
+        known[_plain(f"SPDX-License-Identifier: {licence}")] = says
+        rules.append((licence, (says,)))
+    for short, full, versions in GNU:
+        for v in versions:
+            header = f"you can redistribute it and/or modify it under the terms of the GNU {full} Public License as published by the Free Software Foundation"
+            either = f"{header}, either version {v} of the License, or (at your option) any later version"
+            says = f"says-{short}-{v if '.' in v else v + '.0'}-or-later"
+            known |= {_plain(f"This {what} is free software: {either}"): says for what in ("program", "library", "file")}
+    return known, rules
+
+
+def _pattern(known: dict[str, str]) -> str:
+    """Finds, in lower-case text, known sentences and others that mention a licence.
+
+    A sentence starts with a line or after an end mark. Known ones may run over
+    several lines. All repetitions are bounded, so time is linear in the text.
+    """
+    gap, inner, word = r"[^\p{L}\p{N}]{1,40}", r"[^\p{L}\p{N}\n.!?;:]{1,10}", r"[\p{L}\p{N}]{1,40}"
+    whole = [s for s in known if not s.startswith("under ")]
+    stated = [s.removeprefix("under ") for s in known if s.startswith("under ")]
+    sentences = "|".join([*whole, f"{STATEMENT}(?:{'|'.join(stated)})(?: license)?"])
+    sentences = re.sub("license(?!d)", "licen[sc]e", sentences).replace("licensed", "licen[sc]ed").replace(" ", gap)
+    end = r"(?=[^\p{L}\p{N}\n.!?;:]{0,20}(?:[\n!?;:]|\.(?!\p{N})|\z))"
+    mention = f"(?:{word}{inner}){{0,12}}?licen[sc](?:e|ed|es|ing)(?:{inner}{word}){{0,30}}"
+    return rf"(?:\A|[\n.!?;:])[^\p{{L}}\p{{N}}\n]{{0,20}}((?:{sentences}){end}|{mention}(?![\p{{L}}\p{{N}}]))"
+
+
+def sentence_ids(text: Column) -> Column:
+    """Identifiers of the licence sentences in a text, in order."""
+    known, _ = knowledge()
+    ids = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+
+    def identify(sentence: Column) -> Column:
+        plain = F.regexp_replace(F.trim(F.regexp_replace(sentence, "[^a-z0-9]+", " ")), "licence", "license")
+        stated = F.regexp_replace(plain, f"^{STATEMENT}", "under ")
+        found = F.coalesce(*[F.try_element_at(ids, s) for s in (plain, stated, F.regexp_replace(stated, " license$", ""))])
+        return F.coalesce(found, F.lit(UNKNOWN))
+
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(_pattern(known)), F.lit(1)), identify)
+
+
+def matched(ids: Column) -> Column:
+    """Licences that the ordered rules find in a sequence of identifiers, each once."""
+    _, rules = knowledge()
+    ways = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{i}>" for i in way)).alias("way")) for name, way in rules])
+    known = F.filter(ids, lambda i: i != UNKNOWN)
+    start = F.struct(F.array_join(F.transform(known, lambda i: F.concat(F.lit("<"), i, F.lit(">"))), "").alias("rest"), F.array().cast("array<string>").alias("names"))
+
+    def apply(state: Column, rule: Column) -> Column:
+        # "|" keeps sentences apart that were no neighbours before the match was taken out.
+        used = F.struct(F.replace(state["rest"], rule["way"], F.lit("|")).alias("rest"), F.array_append(state["names"], rule["name"]).alias("names"))
+        return F.when(F.contains(state["rest"], rule["way"]), used).otherwise(state)
 
+    names = F.array_distinct(F.aggregate(ways, start, apply, lambda s: s["names"]))
+    return F.when((F.size(names) == 0) & F.array_contains(ids, "reserved"), F.array(F.lit(RESERVED))).otherwise(names)
 
-def _known(text: Column) -> Column:
-    """Identifiers of a text's known sentences in order, each between bars."""
-    plain = F.transform(F.split(text, r"(?<=[.!?])\s+|\n+"), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    names = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    return F.concat(F.lit("|"), F.array_join(F.filter(F.transform(plain, lambda s: F.try_element_at(names, s)), lambda i: i.isNotNull()), "||"), F.lit("|"))
 
+def with_licenses(docs: DataFrame, text: str = "text", to: str = "licenses", sentences: str = "license_sentences") -> DataFrame:
+    """Add the licences that each whole text shows, and the identifiers of its licence sentences.
 
-def with_licenses(docs: DataFrame, text: str = "text", to: str = "licenses") -> DataFrame:
-    """Add the licences that each whole text names, as an array; empty for null texts and texts without one."""
-    known = _known(F.coalesce(F.col(text), F.lit("")))
-    fits = lambda ways: " OR ".join("contains(_known, '{}')".format("".join(f"|{i}|" for i in way)) for way in ways)
-    found = F.array_compact(F.array(*[F.when(F.expr(fits(ways)), F.lit(name)) for name, ways in RULES.items()]))
-    return docs.withColumn("_known", known).withColumn(to, found).drop("_known")
+    Licences have their SPDX names and come in the order of the rules. Sentences
+    come in the order of the text; those that mention a licence but aren't known
+    are ``"unknown"``, which marks texts worth a look. Both arrays are empty for
+    null and empty texts and for texts without such sentences. Each row is judged
+    alone, so repeated rows get equal results. Columns with the two new names are
+    replaced; all others stay.
+    """
+    found = docs.withColumn(sentences, F.coalesce(sentence_ids(F.col(text)), F.array().cast("array<string>")))
+    none = F.array().cast("array<string>")
+    return found.withColumn(to, F.when(F.size(sentences) == 0, none).otherwise(matched(F.col(sentences))))

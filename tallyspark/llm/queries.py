@@ -67,8 +67,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Name the licences in every document."""
-    return licenses.with_licenses(_table(spark, folder, "documents")).select("doc_id", "licenses")
+    """Name the licences in every document, with the sentences that show them."""
+    return licenses.with_licenses(_table(spark, folder, "documents")).select("doc_id", "licenses", "license_sentences")
 
 
 def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:

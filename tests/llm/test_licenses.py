@@ -1,8 +1,60 @@
 from tallyspark.llm import licenses
 
+# Texts made up for the test, around the real wording of licences.
+BSD = """
+ * Copyright (c) 2020 Nobody. All rights reserved.
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice,
+ *    this list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright notice,
+ *    this list of conditions and the following disclaimer in the documentation
+ *    and/or other materials provided with the distribution.
+"""
+NAMES = """ * 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+ * or promote products derived from this software without specific prior written permission.
+"""
+GPL = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+"""
+CASES = [
+    ("Words without an end\nReleased under the MIT License. More.", ["MIT"]),
+    ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+    ("Licensed under the Apache License, Version 2.0.1.", []),
+    ("Ends.\nThis work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),
+    ("This work is licenced under the GNU General Public Licence, version 3 or later", ["GPL-3.0-or-later"]),
+    ("x | y |\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+    ("This data is available under the terms of the Creative Commons Attribution-ShareAlike 3.0 License.", ["CC-BY-SA-3.0"]),
+    ("// SPDX-License-Identifier: BSD-2-Clause\nint x;", ["BSD-2-Clause"]),
+    (BSD, ["BSD-2-Clause"]),
+    (BSD + NAMES, ["BSD-3-Clause"]),
+    (GPL, ["GPL-3.0-or-later"]),
+    (GPL + BSD, ["BSD-2-Clause", "GPL-3.0-or-later"]),
+    ("MIT License twice. Released under the MIT License. Released under the MIT License.", ["MIT"]),
+    ("The end.\nAll rights reserved.", ["all-rights-reserved"]),
+    ("All rights reserved. Released under the MIT License.", ["MIT"]),
+    ("They were released under the bridge. All rights were reserved.", []),
+    ("word " * 200_000 + ".\nReleased under the MIT License.", ["MIT"]),
+    ("." * 300_000, []),
+    (None, []),
+    ("", []),
+]
+
 
 def test_licenses(spark):
-    # Made-up texts.
-    rows = [("Words.\nReleased under the MIT License. More.", ["MIT"]), ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]), ("The MIT licence is short.", []), (None, []), ("", [])]
-    got = licenses.with_licenses(spark.createDataFrame(rows, "text string, want array<string>")).collect()
-    assert all(r.licenses == r.want for r in got) and len(got) == len(rows)
+    rows = [(i, text, "clash") for i, (text, _) in enumerate(CASES)]
+    got = licenses.with_licenses(spark.createDataFrame(rows, "id int, text string, licenses string"))
+    assert got.columns == ["id", "text", "licenses", "license_sentences"]
+    assert {r.id: r.licenses for r in got.collect()} == {i: want for i, (_, want) in enumerate(CASES)}
+
+
+def test_sentences_in_order(spark):
+    rows = [("Licensed under the Nowhere License. All rights reserved.\nReleased under the MIT License.",)]
+    got = licenses.with_licenses(spark.createDataFrame(rows, "text string")).first()
+    assert got.license_sentences == ["unknown", "reserved", "says-MIT"] and got.licenses == ["MIT"]
+
+
+def test_no_rows(spark):
+    assert licenses.with_licenses(spark.createDataFrame([], "text string")).count() == 0
