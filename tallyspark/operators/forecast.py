@@ -370,35 +370,58 @@ def differencing_orders(filled: DataFrame) -> DataFrame:
     return by_series(filled).groupBy("series_id").applyInPandas(test, schema)
 
 
+def _from_end(filled: DataFrame, min_months: int) -> DataFrame:
+    """Months of the series that are long enough, counted from the last; ``n`` is the series' length."""
+    w = Window.partitionBy("series_id").orderBy(F.col("month").desc())
+    lengths = filled.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
+    ranked = filled.withColumn("_from_end", F.row_number().over(w))
+    return ranked.join(lengths.filter(F.col("n") >= min_months), "series_id")
+
+
+def backtest_models(filled: DataFrame, holdout: int = HORIZON, min_months: int = 18) -> DataFrame:
+    """Models of each series without its last ``holdout`` months."""
+    train = _from_end(filled, min_months).filter(F.col("_from_end") > holdout)
+    return fit_models(train.select("series_id", "month", "total_sales", "is_filled"))
+
+
 def backtest(filled: DataFrame, holdout: int = HORIZON, min_months: int = 18,
-             level: float = CONFIDENCE_LEVEL) -> DataFrame:
+             level: float = CONFIDENCE_LEVEL, models: DataFrame | None = None) -> DataFrame:
     """Hold out each series' last ``holdout`` months, forecast them, score.
 
+    ``models`` are those of :func:`backtest_models`, fitted here if not given.
+
     ``mape`` is the mean absolute percentage error over held-out months with
     a non-zero actual; ``coverage`` the share of held-out actuals inside the
     prediction interval.
     """
-    w = Window.partitionBy("series_id").orderBy(F.col("month").desc())
-    ranked = filled.withColumn("_from_end", F.row_number().over(w))
-    lengths = filled.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
-    ranked = ranked.join(lengths.filter(F.col("n") >= min_months), "series_id")
-    train = ranked.filter(F.col("_from_end") > holdout).select("series_id", "month", "total_sales", "is_filled")
-    test = ranked.filter(F.col("_from_end") <= holdout).select(
-        "series_id", "month", F.col("total_sales").alias("actual")
+    test = _from_end(filled, min_months).filter(F.col("_from_end") <= holdout).select(
+        "series_id", "month", "n", F.col("total_sales").alias("actual")
     )
-    fc = forecast_from_models(fit_models(train), horizon=holdout, level=level)
+    if models is None:
+        models = backtest_models(filled, holdout, min_months)
+    fc = forecast_from_models(models, horizon=holdout, level=level)
     scored = test.join(fc, ["series_id", "month"])
     err = F.abs(F.col("actual") - F.col("forecast_value")) / F.abs(F.col("actual"))
     inside = (F.col("actual") >= F.col("lower_bound")) & (F.col("actual") <= F.col("upper_bound"))
     return scored.groupBy("series_id").agg(
         F.avg(F.when(F.col("actual") != 0, err)).alias("mape"),
         F.avg(inside.cast("double")).alias("coverage"),
-    ).join(lengths, "series_id").select(
+        F.max("n").alias("n"),
+    ).select(
         "series_id", (F.col("n") - holdout).cast("int").alias("n_train"),
         F.lit(holdout).cast("int").alias("n_test"), "mape", "coverage",
     )
 
 
+def accuracy_summary(scores: DataFrame, models: DataFrame) -> DataFrame:
+    """Mean backtest scores per model order, and over all series in a row with a null order."""
+    order = ["p", "d", "q"]
+    scored = scores.join(models.select("series_id", *[F.col(c).cast("int").alias(c) for c in order]), "series_id")
+    means = [F.count(F.lit(1)).alias("n_series"), F.avg("mape").alias("mean_mape"), F.avg("coverage").alias("mean_coverage")]
+    total = scored.agg(*means).select(*[F.lit(None).cast("int").alias(c) for c in order], "n_series", "mean_mape", "mean_coverage")
+    return scored.groupBy(*order).agg(*means).unionByName(total)
+
+
 # DuckDB statements of the closed-form forecasts over a ``monthly_series``
 # view; 1.2815516 is the two-sided normal quantile of an 80% interval.
 def _closed_form_sql() -> tuple[str, str]:

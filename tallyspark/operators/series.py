@@ -108,21 +108,22 @@ def series_portfolio_totals(filled: DataFrame) -> DataFrame:
     )
 
 
-def detrended(filled: DataFrame, value: str = "total_sales") -> DataFrame:
-    """``x - trend`` where a centred 2x12 moving average is defined.
+def centred_trend(x: Column) -> Column:
+    """Centred 2x12 moving average of a regularised series.
 
-    ``trend(t) = (x(t-6)/2 + x(t-5) + ... + x(t+5) + x(t+6)/2) / 12``, only
-    for months with six months on each side.
+    ``trend(t) = (x(t-6)/2 + x(t-5) + ... + x(t+5) + x(t+6)/2) / 12``; null
+    for months without six months on each side.
     """
     w = Window.partitionBy("series_id").orderBy("month")
-    full = w.rowsBetween(-6, 6)
-    x = F.col(value)
-    trend = (F.sum(x).over(full) - (F.lag(x, 6).over(w) + F.lead(x, 6).over(w)) / 2) / 12
+    trend = (F.sum(x).over(w.rowsBetween(-6, 6)) - (F.lag(x, 6).over(w) + F.lead(x, 6).over(w)) / 2) / 12
     has_both = F.lag(x, 6).over(w).isNotNull() & F.lead(x, 6).over(w).isNotNull()
-    return filled.select(
-        "series_id", "month", x.alias("x"),
-        F.when(has_both, x - trend).alias("d"),
-    )
+    return F.when(has_both, trend)
+
+
+def detrended(filled: DataFrame, value: str = "total_sales") -> DataFrame:
+    """``x`` and ``d``, its distance from :func:`centred_trend`."""
+    x = F.col(value)
+    return filled.select("series_id", "month", x.alias("x"), (x - centred_trend(x)).alias("d"))
 
 
 def seasonal_indices(filled: DataFrame, min_months: int = 24) -> DataFrame:
@@ -147,6 +148,29 @@ def seasonal_indices(filled: DataFrame, min_months: int = 24) -> DataFrame:
 
 
 # DuckDB statements of the same results over a ``monthly_series`` view.
+def series_anomalies(filled: DataFrame, threshold: float = 3.0, min_months: int = 24) -> DataFrame:
+    """Compare every reported month with its series' trend and season.
+
+    ``expected_sales`` is the trend plus the seasonal index. A month is an
+    anomaly if it departs from that by more than ``threshold`` times the
+    series' root mean square departure, and by more than a cent, so that
+    rounding noise in a steady series raises no alert.
+    """
+    season = seasonal_indices(filled, min_months).select("series_id", "calendar_month", "seasonal_index")
+    months = filled.withColumn("trend", centred_trend(F.col("total_sales"))).filter(
+        F.col("trend").isNotNull() & ~F.col("is_filled")
+    ).withColumn("calendar_month", F.month("month"))
+    expected = months.join(season, ["series_id", "calendar_month"]).withColumn(
+        "expected_sales", F.col("trend") + F.col("seasonal_index")
+    )
+    off = F.col("total_sales") - F.col("expected_sales")
+    spread = F.sqrt(F.avg(off * off).over(Window.partitionBy("series_id")))
+    return expected.select(
+        "series_id", "month", "total_sales", "trend", "expected_sales",
+        ((F.abs(off) > threshold * spread) & (F.abs(off) > 0.01)).alias("is_anomaly"),
+    )
+
+
 FILL_SERIES_GAPS_SQL = """
 WITH v AS (SELECT DISTINCT series_id, month, total_sales FROM monthly_series
            WHERE month IS NOT NULL AND total_sales IS NOT NULL),
@@ -214,3 +238,18 @@ SELECT series_id, calendar_month, raw - avg(raw) OVER (PARTITION BY series_id) A
        n_values
 FROM raw
 """
+
+SERIES_ANOMALIES_SQL = f"""
+WITH f AS ({FILL_SERIES_GAPS_SQL}),
+s AS ({SEASONAL_INDICES_SQL}),
+t AS (SELECT *, CASE WHEN lag(total_sales, 6) OVER w IS NOT NULL AND lead(total_sales, 6) OVER w IS NOT NULL
+                THEN (sum(total_sales) OVER (w ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING)
+                      - (lag(total_sales, 6) OVER w + lead(total_sales, 6) OVER w) / 2) / 12 END AS trend
+      FROM f WINDOW w AS (PARTITION BY series_id ORDER BY month)),
+e AS (SELECT t.series_id, t.month, total_sales, trend, trend + seasonal_index AS expected_sales
+      FROM t JOIN s ON s.series_id = t.series_id AND s.calendar_month = month(t.month)
+      WHERE trend IS NOT NULL AND NOT is_filled)
+SELECT *, abs(total_sales - expected_sales) > greatest(0.01,
+          3 * sqrt(avg((total_sales - expected_sales) ** 2) OVER (PARTITION BY series_id))) AS is_anomaly
+FROM e
+"""

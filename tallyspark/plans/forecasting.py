@@ -44,6 +44,11 @@ def seasonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.seasonal_indices(filled_series(spark, data_dir))
 
 
+def series_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported store months against trend and season, with strong departures marked."""
+    return series.series_anomalies(filled_series(spark, data_dir))
+
+
 def forecast_random_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.random_walk_forecast(filled_series(spark, data_dir))
 
@@ -67,6 +72,8 @@ def forecast_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILLED_SERIES_TABLE = "series_filled"
 SEASONAL_TABLE = "series_seasonal_profile"
+BACKTEST_MODEL_TABLE = "series_backtest_models"
+BACKTEST_TABLE = "series_backtest_scores"
 
 
 def forecast_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +96,18 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest(store.replace(FILLED_SERIES_TABLE, filled_series(spark, data_dir)))
 
 
+def forecast_accuracy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the store forecasts do, per model order and over all series.
+
+    The models are stored: both the forecasts and the orders come from them.
+    """
+    store = TableStore(spark)
+    filled = store.replace(FILLED_SERIES_TABLE, filled_series(spark, data_dir))
+    models = store.replace(BACKTEST_MODEL_TABLE, forecast.backtest_models(filled))
+    scores = store.replace(BACKTEST_TABLE, forecast.backtest(filled, models=models))
+    return forecast.accuracy_summary(scores, models)
+
+
 def sales_history(fact: DataFrame) -> DataFrame:
     """Total sales per calendar month from the first to the last month with rows.
 
@@ -164,6 +183,20 @@ def forecast_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_sales(TableStore(spark)).orderBy("step")
 
 
+def forecast_model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast again from the stored model alone and compare with the stored forecast.
+
+    ``is_identical`` is true where the stored forecast has exactly one row for
+    the step and that row equals the new one in every column.
+    """
+    before = forecast_results(spark, data_dir)
+    again = forecast.forecast_from_models(TableStore(spark).read(MODEL_TABLE)).select(*before.columns)
+    row = F.struct(*before.columns)
+    kept = before.groupBy("step").agg(F.count(F.lit(1)).alias("_n"), F.max(row).alias("_before"))
+    same = (F.col("_n") == 1) & F.col("_before").eqNullSafe(row)
+    return again.join(kept, "step", "left").select(*before.columns, F.coalesce(same, F.lit(False)).alias("is_identical"))
+
+
 def forecast_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales history followed by the stored forecast months with bounds."""
     history = summaries.monthly_forecast_input(load_facts(spark, data_dir)).filter(

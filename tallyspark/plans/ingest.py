@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import facts, ingest
+from tallyspark.operators import facts, ingest, profiles
 from tallyspark.plans.reports import FACT_TABLE, load_facts
 from tallyspark.schemas import EXPORT_LINES, FACT_COLUMNS, FACT_TABLE as FACT_TABLE_SCHEMA
 from tallyspark.sources.tables import TableStore, read_source
@@ -54,6 +54,14 @@ def duplicate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.duplicate_export_files(load_export_lines(spark, data_dir))
 
 
+def category_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.category_profit(load_export_lines(spark, data_dir))
+
+
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.customer_profile(load_export_lines(spark, data_dir))
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dropped line to the quarantine table, apart from the facts."""
     bad = ingest.quarantine_lines(load_export_lines(spark, data_dir))
