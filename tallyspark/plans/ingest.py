@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import facts, ingest, profiles
 from tallyspark.plans.reports import FACT_TABLE, load_facts
 from tallyspark.schemas import EXPORT_LINES, FACT_COLUMNS, FACT_TABLE as FACT_TABLE_SCHEMA
+from tallyspark.sources.exports import read_export_files
 from tallyspark.sources.tables import TableStore, read_source
 
 EXPORT_SOURCE = "export_lines"
@@ -119,6 +120,16 @@ def ingest_export_lines(spark: SparkSession, data_dir: str, mode: str = "append"
     return ingest_lines(spark, load_export_lines(spark, data_dir), store, mode=mode)
 
 
+def ingest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the rows of all raw CSV files in ``folder`` to the fact table.
+
+    Returns the loaded rows with the file, line and landing time they came from.
+    """
+    lines = read_export_files(spark, folder)
+    ingest_lines(spark, lines, TableStore(spark))
+    return ingest.fact_rows(ingest.classify_lines(lines), "file_name", "line_no", "landed_at")
+
+
 def upsert_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge ``data_dir``'s export rows into its fact rows by ``Row_ID`` and
     write the result as the warehouse fact table.
