@@ -43,7 +43,7 @@ def amount_from_clean(text: Column) -> Column:
         .otherwise(F.lit(float("inf")))
     )
     number = F.when(low.contains("n"), special).otherwise(
-        F.regexp_replace(text, "_", "").try_cast("double")
+        F.translate(text, "_", "").try_cast("double")
     )
     return (
         F.when(text == "", F.lit(0.0))

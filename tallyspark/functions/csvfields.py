@@ -7,9 +7,8 @@ closing quote joins the field, and an unclosed quote runs to the end of the
 line; a quote inside an unquoted field is literal; a trailing carriage
 return is not part of the last field.
 
-The split is a single ``regexp_extract_all`` on the JVM: a field starts at
-the beginning of the line or right after a comma, which the look-behind
-``(?<![^,])`` states without consuming the comma, so empty fields are kept.
+The split is a single ``regexp_extract_all`` on the JVM.  A comma is put before
+the line, so that every field, empty ones included, is what follows a comma.
 """
 
 from __future__ import annotations
@@ -17,24 +16,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One raw field: a quoted field (with doubled quotes, optional closing quote
-# and trailing text) or an unquoted run without commas.
-FIELD_PATTERN = r'(?<![^,])(?:"(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^,]*+)'
+# A comma and one raw field: a quoted field (with doubled quotes, optional
+# closing quote and trailing text) or an unquoted run without commas.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^,]*+)'
 _QUOTED_BODY = r'^"((?:[^"]++|"")*+)'
-_UNCLOSED = r'^"(?:[^"]++|"")*+\z'
 _AFTER_CLOSE = r'(?s)^"(?:[^"]++|"")*+"(.*)\z'
 
 
 def strip_line_end(line: Column) -> Column:
     """Drop trailing carriage returns left by CRLF files."""
-    return F.regexp_replace(line, r"\r+\z", "")
+    return F.rtrim(line, F.lit("\r"))
 
 
 def unquote(field: Column) -> Column:
     """Turn a raw field into its value: remove quoting, undouble quotes."""
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    plain = field.endswith('"') & (F.length(field) > 1) & ~inner.contains('"')
     body = F.replace(F.regexp_extract(field, _QUOTED_BODY, 1), F.lit('""'), F.lit('"'))
     tail = F.regexp_extract(field, _AFTER_CLOSE, 1)
-    return F.when(field.startswith('"'), F.concat(body, tail)).otherwise(field)
+    return F.when(~field.startswith('"'), field).when(plain, inner).otherwise(F.concat(body, tail))
 
 
 def split_fields(line: Column) -> Column:
@@ -45,12 +45,5 @@ def split_fields(line: Column) -> Column:
     ``line`` should be a column reference.
     """
     text = strip_line_end(line)
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 0)
-    # An unclosed quoted field runs to the end of the line; when it ends in a
-    # comma, the look-behind would start one more (empty) field after it.
-    n = F.size(raw)
-    before_last = F.element_at(raw, F.greatest(n - 1, F.lit(1)))
-    spurious = (n >= 2) & before_last.rlike(_UNCLOSED) & before_last.endswith(",")
-    raw = F.when(spurious, F.slice(raw, 1, n - 1)).otherwise(raw)
-    quoted = F.transform(raw, unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1), unquote)
     return F.when(line.contains('"'), quoted).otherwise(F.split(text, ",", -1))

@@ -6,9 +6,9 @@ with year 1 or later wins.  M and D have one or two digits, YYYY four and
 YY two; YY from 69 to 99 means 19YY, otherwise 20YY.  Month-first layouts
 come first, so ``03-04-2017`` is 4 March.  Anything else gives null.
 
-All eight layouts share one shape, ``number sep number sep number`` with the
-same separator twice, so a single regular expression splits the text and
-each layout is arithmetic on the three numbers.
+Where the year stands and which separator is used leave a text at most two
+layouts: one with the month first and one with the day first.  So a text is
+matched once, split at its separators, and cast to a date at most twice.
 """
 
 from __future__ import annotations
@@ -19,22 +19,8 @@ from pyspark.sql import functions as F
 from tallyspark.functions.staging import stage
 from tallyspark.functions.text import py_strip
 
-# The eight layouts in the order they are tried: name, separator, and the
-# position of year, month and day among the three numbers.  A two-letter
-# year ("YY") is a two-digit year.
-DATE_LAYOUTS = (
-    ("M-D-YYYY", "-", "mdY"),
-    ("D-M-YYYY", "-", "dmY"),
-    ("YYYY-M-D", "-", "Ymd"),
-    ("M/D/YYYY", "/", "mdY"),
-    ("D/M/YYYY", "/", "dmY"),
-    ("YYYY/M/D", "/", "Ymd"),
-    ("M-D-YY", "-", "mdy"),
-    ("D-M-YY", "-", "dmy"),
-)
-LAYOUT_NAMES = tuple(name for name, _, _ in DATE_LAYOUTS)
-
-_SHAPE = r"^([0-9]{1,4})([-/])([0-9]{1,2})\2([0-9]{1,4})$"
+# Year last with four digits, year first with four digits, or (with dashes only) year last with two.
+_SHAPE = r"^(?:[0-9]{1,2}([-/])[0-9]{1,2}\1[0-9]{4}|[0-9]{4}([-/])[0-9]{1,2}\2[0-9]{1,2}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{2})\z"
 
 
 def clean_date_text(col: Column) -> Column:
@@ -42,116 +28,47 @@ def clean_date_text(col: Column) -> Column:
     return F.translate(py_strip(F.coalesce(col, F.lit(""))), '"', "")
 
 
-def date_parts(clean: Column) -> Column:
-    """``struct<a, b, c: int, la, lc: int, sep: string>`` of cleaned date text.
-
-    ``a``, ``b`` and ``c`` are the three numbers, ``la`` and ``lc`` the digit
-    counts of the first and last, ``sep`` the separator; all null when the
-    text does not have the shape shared by every layout.  ``clean`` should
-    be a column reference: it is read several times.
-    """
-    a, b, c = (F.regexp_extract(clean, _SHAPE, i) for i in (1, 3, 4))
-    ok = clean.rlike(_SHAPE)
-    return F.struct(
-        F.when(ok, a.try_cast("int")).alias("a"),
-        F.when(ok, b.try_cast("int")).alias("b"),
-        F.when(ok, c.try_cast("int")).alias("c"),
-        F.when(ok, F.length(a)).alias("la"),
-        F.when(ok, F.length(c)).alias("lc"),
-        F.when(ok, F.regexp_extract(clean, _SHAPE, 2)).alias("sep"),
-    )
+def date_numbers(clean: Column) -> Column:
+    """The three numbers of cleaned date text, as an array of texts; null if no layout has its shape."""
+    return F.when(clean.rlike(_SHAPE), F.split(F.translate(clean, "/", "-"), "-"))
+
+
+def _date(year: Column, month: Column, day: Column) -> Column:
+    """The date, or null if the calendar has none."""
+    return F.when(year != "0000", F.concat_ws("-", year, month, day).try_cast("date"))
+
+
+def month_first(numbers: Column) -> Column:
+    """The date by the layout that has the month before the day; null if it doesn't read the text."""
+    a, b, c = (numbers[i] for i in range(3))
+    return F.when(F.length(a) == 4, _date(a, b, c)).otherwise(_date(_full_year(c), a, b))
 
 
-def _two_digit_year(yy: Column) -> Column:
-    return F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
-
-
-# The five distinct (year, month, day) assignments the layouts use, with the
-# digit counts each needs: year last as M, D, YYYY or D, M, YYYY; year
-# first as YYYY, M, D; two-digit year last as M, D, YY or D, M, YY.
-READINGS = ("year_last_md", "year_last_dm", "year_first", "yy_md", "yy_dm")
-
-# Which reading each layout takes, in the layout order above.
-_LAYOUT_READING = {
-    "M-D-YYYY": "year_last_md", "D-M-YYYY": "year_last_dm", "YYYY-M-D": "year_first",
-    "M/D/YYYY": "year_last_md", "D/M/YYYY": "year_last_dm", "YYYY/M/D": "year_first",
-    "M-D-YY": "yy_md", "D-M-YY": "yy_dm",
-}
-
-
-def _ymd(parts: Column, reading: str) -> tuple[Column, Column, Column]:
-    a, b, c, la, lc = (parts[k] for k in ("a", "b", "c", "la", "lc"))
-    four_last, four_first, two_last = (lc == 4) & (la <= 2), (la == 4) & (lc <= 2), (lc == 2) & (la <= 2)
-    return {
-        "year_last_md": (F.when(four_last, c), a, b),
-        "year_last_dm": (F.when(four_last, c), b, a),
-        "year_first": (F.when(four_first, a), b, c),
-        "yy_md": (F.when(two_last, _two_digit_year(c)), a, b),
-        "yy_dm": (F.when(two_last, _two_digit_year(c)), b, a),
-    }[reading]
-
-
-def add_readings(df: DataFrame, extra: dict | None = None, **parts_by_name: str) -> DataFrame:
-    """Add ``<name>_candidates`` for every ``name=parts_column`` given.
-
-    Each candidates column is the array of what each layout reads from a
-    :func:`date_parts` column.  The work is staged so that every step refers
-    to plain columns: first the year, month and day of each of the five
-    readings, then their range check, then the first of the month plus the
-    day, then a check that the month did not roll over (which rejects 31
-    April or 29 February of a common year).  All dates share the stages;
-    ``extra`` columns are computed in the first one.
-    """
-    first = dict(extra or {})
-    for name, parts in parts_by_name.items():
-        p = F.col(parts)
-        for r in READINGS:
-            y, m, d = _ymd(p, r)
-            first[f"_{name}_{r}_y"], first[f"_{name}_{r}_m"], first[f"_{name}_{r}_d"] = y, m, d
-    df = stage(df, **first)
-    keys = [(name, r) for name in parts_by_name for r in READINGS]
-
-    def c(name, r, suffix=""):
-        return F.col(f"_{name}_{r}{suffix}")
-
-    df = stage(df, **{
-        f"_{n}_{r}_ok": F.coalesce(
-            c(n, r, "_y").between(1, 9999) & c(n, r, "_m").between(1, 12) & c(n, r, "_d").between(1, 31),
-            F.lit(False))
-        for n, r in keys
-    })
-    df = stage(df, **{
-        f"_{n}_{r}_date": F.date_add(
-            F.make_date(F.when(c(n, r, "_ok"), c(n, r, "_y")).otherwise(1),
-                        F.when(c(n, r, "_ok"), c(n, r, "_m")).otherwise(1), F.lit(1)),
-            F.when(c(n, r, "_ok"), c(n, r, "_d") - 1).otherwise(0))
-        for n, r in keys
-    })
-    df = stage(df, **{
-        f"_{n}_{r}": F.when(c(n, r, "_ok") & (F.month(c(n, r, "_date")) == c(n, r, "_m")), c(n, r, "_date"))
-        for n, r in keys
-    })
-    df = stage(df, **{
-        f"{name}_candidates": F.array(*[
-            F.when(F.col(parts)["sep"] == sep, c(name, _LAYOUT_READING[layout]))
-            for layout, sep, _ in DATE_LAYOUTS
-        ])
-        for name, parts in parts_by_name.items()
-    })
-    scratch = [f"_{n}_{r}{suffix}" for n, r in keys for suffix in ("_y", "_m", "_d", "_ok", "_date", "")]
-    return df.drop(*scratch)
-
-
-def first_date(candidates: Column) -> Column:
-    """The date of the first layout that reads the text (a column reference)."""
-    return F.coalesce(*[candidates[i] for i in range(len(DATE_LAYOUTS))])
+def day_first(numbers: Column) -> Column:
+    """The date by the layout that has the day before the month; null if it doesn't read the text."""
+    a, b, c = (numbers[i] for i in range(3))
+    return F.when(F.length(a) < 4, _date(_full_year(c), b, a))
+
+
+def _full_year(year: Column) -> Column:
+    century = F.when(F.length(year) == 4, "").when(year >= "69", "19").otherwise("20")
+    return F.concat(century, year)
+
+
+def layout_name(clean: Column, numbers: Column, by_month: Column) -> Column:
+    """Name of the layout that reads a text, such as ``M-D-YYYY``, given whether it has the month first."""
+    year = F.when(F.length(numbers[2]) == 4, "YYYY").otherwise("YY")
+    name = (
+        F.when(F.length(numbers[0]) == 4, "YYYY-M-D")
+        .when(by_month, F.concat(F.lit("M-D-"), year))
+        .otherwise(F.concat(F.lit("D-M-"), year))
+    )
+    return F.when(clean.contains("/"), F.translate(name, "-", "/")).otherwise(name)
 
 
 def with_dates(df: DataFrame, **texts: Column) -> DataFrame:
     """``df`` plus one date column per named text column, read by the layouts."""
-    names = list(texts)
-    df = stage(df, **{f"_clean_{n}": clean_date_text(c) for n, c in texts.items()})
-    df = stage(df, **{f"_parts_{n}": date_parts(F.col(f"_clean_{n}")) for n in names})
-    df = add_readings(df, **{f"_cands_{n}": f"_parts_{n}" for n in names})
-    out = df.select("*", *[first_date(F.col(f"_cands_{n}_candidates")).alias(n) for n in names])
-    return out.drop(*[c for n in names for c in (f"_clean_{n}", f"_parts_{n}", f"_cands_{n}_candidates")])
+    df = stage(df, **{f"_numbers_{name}": date_numbers(clean_date_text(text)) for name, text in texts.items()})
+    numbers = {name: F.col(f"_numbers_{name}") for name in texts}
+    dates = [F.coalesce(month_first(n), day_first(n)).alias(name) for name, n in numbers.items()]
+    return df.select("*", *dates).drop(*[f"_numbers_{name}" for name in texts])

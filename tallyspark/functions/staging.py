@@ -21,13 +21,12 @@ def stage(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has fewer splits.
+    """Spread rows over the cluster's cores when the input has splits for a quarter of them at most.
 
-    Large inputs already arrive in many splits and are left alone (no
-    shuffle); a small input read from a single file would otherwise be
-    parsed by one task while the other cores idle.
+    Parsing takes far longer than moving the text, so that pays where most
+    cores would idle, as with a single file. Other inputs aren't shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if 4 * df.rdd.getNumPartitions() <= cores:
         return df.repartition(cores)
     return df

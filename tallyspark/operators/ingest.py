@@ -42,40 +42,32 @@ def field(i: int) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, ``status`` and the parsed amounts and dates to each line.
+    """Add ``fields``, ``status`` and the parsed amounts to each line.
 
     Parsing runs in stages (:func:`~tallyspark.functions.staging.stage`):
-    split, then clean the five texts, then read them, so each regular
-    expression runs once per line.  Parsed values are separate columns, so a
-    consumer that needs only the status never evaluates the date layouts.
+    split, clean the texts, read them, so each regular expression runs once
+    per line.  Dates don't affect the status: :func:`with_order_dates` reads
+    them for the lines that need them.
     """
     df = stage(spread(lines), fields=split_fields(F.col("line")))
     df = stage(
         df,
-        _empty=(strip_line_end(F.coalesce(F.col("line"), F.lit(""))) == ""),
         _first=py_strip(F.coalesce(field(0), F.lit(""))),
         _sales_text=amounts.clean_amount_text(field(17)),
         _quantity_text=amounts.clean_amount_text(field(18)),
         _profit_text=amounts.clean_amount_text(field(20)),
-        _order_text=dates.clean_date_text(field(2)),
-        _ship_text=dates.clean_date_text(field(3)),
     )
     df = stage(
         df,
         _sales=amounts.amount_from_clean(F.col("_sales_text")),
-        _quantity_value=amounts.amount_from_clean(F.col("_quantity_text")),
+        _quantity=amounts.amount_from_clean(F.col("_quantity_text")),
         _profit=amounts.amount_from_clean(F.col("_profit_text")),
-        _order_parts=dates.date_parts(F.col("_order_text")),
-        _ship_parts=dates.date_parts(F.col("_ship_text")),
-    )
-    df = dates.add_readings(
-        df, extra={"_quantity": amounts.quantity_from_value(F.col("_quantity_value"))},
-        order_date="_order_parts", _ship="_ship_parts")
-    amounts_ok = (
-        F.col("_sales").isNotNull() & F.col("_quantity").isNotNull() & F.col("_profit").isNotNull()
     )
+    quantity = amounts.quantity_from_value(F.col("_quantity"))
+    amounts_ok = F.col("_sales").isNotNull() & quantity.isNotNull() & F.col("_profit").isNotNull()
+    empty = strip_line_end(F.coalesce(F.col("line"), F.lit(""))) == ""
     status = (
-        F.when((F.col("line_no") == 1) | F.col("_empty"), SKIPPED)
+        F.when((F.col("line_no") == 1) | empty, SKIPPED)
         .when(F.size("fields") < N_FIELDS, SHORT_ROW)
         .when(F.lower(F.col("_first")).isin(*HEADER_IDS), HEADER_OR_BLANK_ID)
         .when(~amounts_ok, BAD_NUMBER)
@@ -87,14 +79,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         status.alias("status"),
         amounts_ok.alias("amounts_ok"),
         F.when(amounts_ok, F.col("_sales")).alias("sales"),
-        F.when(amounts_ok, F.col("_quantity")).alias("quantity"),
+        F.when(amounts_ok, quantity).alias("quantity"),
         F.when(amounts_ok, F.col("_profit")).alias("profit"),
-        "order_date_candidates",
-        dates.first_date(F.col("order_date_candidates")).alias("order_date"),
-        dates.first_date(F.col("_ship_candidates")).alias("ship_date"),
     )
 
 
+def with_order_dates(classified: DataFrame) -> DataFrame:
+    """Add ``order_date`` and ``ship_date``; null where no date layout reads the text."""
+    return dates.with_dates(classified, order_date=field(2), ship_date=field(3))
+
+
 def accepted_lines(classified: DataFrame) -> DataFrame:
     """Lines the ingest accepts as data rows (before the amount check)."""
     return classified.filter(F.col("status").isin(LOADED, BAD_NUMBER))
@@ -122,13 +116,13 @@ def clean_amounts(lines: DataFrame) -> DataFrame:
 
 def normalize_dates(lines: DataFrame) -> DataFrame:
     """Order and ship dates of every accepted line; unreadable dates are null."""
-    kept = accepted_lines(classify_lines(lines))
+    kept = with_order_dates(accepted_lines(classify_lines(lines)))
     return kept.select("file_name", "line_no", "order_date", "ship_date")
 
 
 def fact_rows(classified: DataFrame, *keep: str) -> DataFrame:
     """Typed fact rows of the loaded lines, plus any ``keep`` columns."""
-    loaded = classified.filter(F.col("status") == LOADED)
+    loaded = with_order_dates(classified.filter(F.col("status") == LOADED))
     return loaded.select(
         *keep,
         field(0).alias("Row_ID"),
@@ -170,7 +164,7 @@ def file_load_summary(lines: DataFrame) -> DataFrame:
     For every file ``n_lines = n_skipped + n_loaded + n_short_row +
     n_header_or_blank_id + n_bad_number``.
     """
-    classified = classify_lines(lines)
+    classified = dates.with_dates(classify_lines(lines), order_date=field(2))
     status = F.col("status")
 
     def count_if(cond: Column) -> Column:
@@ -196,27 +190,15 @@ def date_pattern_usage(lines: DataFrame) -> DataFrame:
     as a different date, as happens to day-first files read month-first.
     """
     loaded = classify_lines(lines).filter(F.col("status") == LOADED)
-    cands = F.col("order_date_candidates")
-    n = len(dates.DATE_LAYOUTS)
-    names = F.array(*[F.lit(x) for x in dates.LAYOUT_NAMES])
-    # 1-based index of the first layout that reads the text, 0 for none.
-    first_idx = F.coalesce(
-        *[F.when(cands[i].isNotNull(), F.lit(i + 1)) for i in range(n)], F.lit(0)
-    )
-    chosen = F.col("order_date")
-    later_differs = F.exists(
-        F.slice(F.concat(cands, F.array(F.lit(None).cast("date"))), first_idx + 1, n + 1),
-        lambda d: d.isNotNull() & (d != chosen),
-    )
-    with_pattern = loaded.select(
-        "file_name",
-        F.when(first_idx == 0, F.lit("none")).otherwise(F.element_at(names, first_idx))
-        .alias("pattern"),
-        ((first_idx > 0) & later_differs).alias("ambiguous"),
-    )
-    return with_pattern.groupBy("file_name", "pattern").agg(
+    read = stage(loaded, _text=dates.clean_date_text(field(2)))
+    read = stage(read, _numbers=dates.date_numbers(F.col("_text")))
+    read = stage(read, _by_month=dates.month_first(F.col("_numbers")), _by_day=dates.day_first(F.col("_numbers")))
+    by_month, by_day = F.col("_by_month"), F.col("_by_day")
+    name = dates.layout_name(F.col("_text"), F.col("_numbers"), by_month.isNotNull())
+    pattern = F.when(by_month.isNull() & by_day.isNull(), "none").otherwise(name)
+    return read.groupBy("file_name", pattern.alias("pattern")).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("ambiguous")).cast("long").alias("n_ambiguous"),
+        F.count_if(by_month != by_day).cast("long").alias("n_ambiguous"),
     )
 
 
