@@ -16,6 +16,10 @@ from tallyspark.sources.tables import TableStore, read_source
 EXPORT_SOURCE = "export_lines"
 QUARANTINE_TABLE = "export_quarantine"
 REJECT_COUNTS_TABLE = "ingest_reject_counts"
+#: Rows of the last file ingest, with the file and line they came from.
+LANDED_ROWS_TABLE = "landed_rows"
+#: The rows that the last upsert merged.
+UPSERT_TABLE = "upsert_rows"
 
 
 def load_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +73,20 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore(spark).replace(QUARANTINE_TABLE, bad)
 
 
+def _classify_and_count(lines: DataFrame) -> tuple[DataFrame, Observation]:
+    """Classified lines, and their rejects by reason, counted while the lines are written."""
+    observation = Observation("ingest_rejects")
+    counts = [F.count_if(F.col("status") == reason).alias(reason) for reason in ingest.REJECT_REASONS]
+    return ingest.classify_lines(lines).observe(observation, *counts), observation
+
+
+def _record_rejects(store: TableStore, observation: Observation, run_time: datetime) -> None:
+    counts = observation.get
+    rows = [(reason, int(counts[reason]), run_time) for reason in ingest.REJECT_REASONS if counts.get(reason, 0)]
+    schema = "reject_reason string, n_lines bigint, counted_at timestamp_ntz"
+    store.append(REJECT_COUNTS_TABLE, store.spark.createDataFrame(rows, schema))
+
+
 def ingest_lines(spark: SparkSession, lines: DataFrame, store: TableStore,
                  mode: str = "append") -> DataFrame:
     """Load export lines into the fact table; return the rows this run added.
@@ -87,11 +105,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store: TableStore,
     # The load time is fixed on the driver so every task of the run, and
     # any recomputed partition, writes the same value.
     run_time = datetime.now()
-    observation = Observation("ingest_rejects")
-    status = F.col("status")
-    classified = ingest.classify_lines(lines).observe(
-        observation, *[F.count_if(status == reason).alias(reason) for reason in ingest.REJECT_REASONS]
-    )
+    classified, observation = _classify_and_count(lines)
     rows = ingest.fact_rows(classified).withColumn("loaded_at", F.lit(run_time))
     rows = rows.select(*FACT_TABLE_SCHEMA.fieldNames())
     if mode == "append":
@@ -99,13 +113,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store: TableStore,
     else:
         typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_TABLE_SCHEMA.fields]
         store.replace(FACT_TABLE, rows.select(*typed))
-    counts = observation.get
-    rejects = spark.createDataFrame(
-        [(reason, int(counts.get(reason, 0)), run_time) for reason in ingest.REJECT_REASONS
-         if counts.get(reason, 0)],
-        "reject_reason string, n_lines bigint, counted_at timestamp_ntz",
-    )
-    store.append(REJECT_COUNTS_TABLE, rejects)
+    _record_rejects(store, observation, run_time)
     added = store.read(FACT_TABLE).filter(F.col("loaded_at") == F.lit(run_time))
     return added.select(*FACT_COLUMNS)
 
@@ -124,10 +132,14 @@ def ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Append the rows of all raw CSV files in ``folder`` to the fact table.
 
     Returns the loaded rows with the file, line and landing time they came from.
+    They are parsed once, into a table of their own that the fact rows are taken from.
     """
-    lines = read_export_files(spark, folder)
-    ingest_lines(spark, lines, TableStore(spark))
-    return ingest.fact_rows(ingest.classify_lines(lines), "file_name", "line_no", "landed_at")
+    store, run_time = TableStore(spark), datetime.now()
+    classified, observation = _classify_and_count(read_export_files(spark, folder))
+    rows = store.replace(LANDED_ROWS_TABLE, ingest.fact_rows(classified, "file_name", "line_no", "landed_at"))
+    store.append(FACT_TABLE, rows.withColumn("loaded_at", F.lit(run_time)), FACT_TABLE_SCHEMA)
+    _record_rejects(store, observation, run_time)
+    return rows
 
 
 def upsert_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,5 +159,5 @@ def upsert_into(store: TableStore, fact: DataFrame, lines: DataFrame) -> DataFra
     incoming = ingest.fact_rows(classified, "file_name", "line_no", "landed_at").withColumnRenamed(
         "landed_at", "loaded_at"
     )
-    merged = facts.upsert_fact_rows(fact, incoming)
-    return store.replace(FACT_TABLE, merged)
+    winners = store.replace(UPSERT_TABLE, facts.latest_incoming(incoming))
+    return store.replace(FACT_TABLE, facts.merge_rows(fact, winners))

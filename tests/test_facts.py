@@ -19,7 +19,8 @@ def test_upsert_matches_brute_force(spark, odd):
     lines = spark.read.parquet(f"{odd}/export_lines.parquet")
     incoming = ingest.fact_rows(ingest.classify_lines(lines), "file_name", "line_no", "landed_at") \
         .withColumnRenamed("landed_at", "loaded_at")
-    merged = facts.upsert_fact_rows(fact, incoming).toPandas()
+    latest = facts.latest_incoming(incoming)
+    merged = facts.merge_rows(fact, latest).toPandas()
     inc = incoming.toPandas().sort_values(["loaded_at", "file_name", "line_no"])
     winners = inc.groupby("Row_ID", sort=False).tail(1)
     base = fact.toPandas()
@@ -32,7 +33,7 @@ def test_upsert_matches_brute_force(spark, odd):
         return sorted(map(str, d[key].itertuples(index=False)))
 
     assert as_text(merged) == as_text(expected)
-    again = facts.upsert_fact_rows(facts.upsert_fact_rows(fact, incoming), incoming).count()
+    again = facts.merge_rows(facts.merge_rows(fact, latest), latest).count()
     assert again == len(expected)
 
 

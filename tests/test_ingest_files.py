@@ -4,6 +4,22 @@ from tallyspark.plans import ingest
 from tallyspark.schemas import RAW_FIELDS
 
 
+def test_files_read_in_blocks(spark, tmp_path):
+    from tallyspark.sources.exports import read_export_files
+
+    for name, n in (("a.csv", 5000), ("b.csv", 3), ("c/d.csv", 2000)):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("".join(f"{i}\n" for i in range(1, n + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        got = read_export_files(spark, str(tmp_path))
+        assert got.where("line_no = cast(line as long)").count() == got.count() == 7003
+        assert got.select("file_name").distinct().count() == 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_ingest_files(spark, tmp_path):
     # Made-up lines: a header, a row, an empty line, a short row and a row without a final line feed.
     cells = dict.fromkeys(RAW_FIELDS, "x") | {"order_id": "o", "sales": "10", "quantity": "2", "profit": "5"}
