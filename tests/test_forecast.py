@@ -6,7 +6,9 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tallyspark.operators import arima, forecast, series
+from tallyspark.operators import arima, forecast, series, summaries
+from tallyspark.plans import forecasting, reports
+from tests.conftest import DATA_ROOT
 
 Z80 = 1.2815516
 
@@ -94,6 +96,29 @@ def test_each_series_as_if_alone(spark):
         assert [r.standard_error for r in alone] == [r.standard_error for r in together[sid]]
 
 
+def test_differencing_and_backtest_of_known_series(spark):
+    t = np.arange(48)
+    noise = np.random.default_rng(5).normal(size=48)
+    filled = series.fill_series_gaps(make(spark, {1: 100 + 5.0 * t, 2: 50 + noise, 3: 500 + np.cumsum(3 + noise), 4: [1.0] * 10}))
+    orders = {r.series_id: (r.n_obs, r.d) for r in forecast.differencing_orders(filled).collect()}
+    assert orders == {1: (48, 1), 2: (48, 0), 3: (48, 1), 4: (10, 0)}
+    scores = {r.series_id: r for r in forecast.backtest(filled).collect()}
+    assert set(scores) == {1, 2, 3}  # ten months are too few
+    assert all((r.n_train, r.n_test) == (42, 6) for r in scores.values())
+    assert scores[1].mape == pytest.approx(0, abs=1e-6)
+    assert scores[2].mape < 0.05 and 0 <= scores[2].coverage <= 1
+
+
+def test_trend_is_history_then_six_new_months(spark):
+    folder = f"{DATA_ROOT}/sf0.001"
+    rows = forecasting.forecast_trend(spark, folder).collect()
+    past = {r.month: r.total_sales for r in summaries.monthly_forecast_input(reports.load_facts(spark, folder)).collect() if r.month}
+    assert {r.month: r.total_sales for r in rows if not r.is_forecast} == pytest.approx(past)
+    assert [r.is_forecast for r in rows] == [False] * len(past) + [True] * 6
+    ahead = [(r.month.year * 12 + r.month.month) for r in rows[-7:]]
+    assert ahead == list(range(ahead[0], ahead[0] + 7))
+
+
 def test_ar1_coefficient_recovered():
     rng = np.random.default_rng(11)
     x = np.zeros(600)
