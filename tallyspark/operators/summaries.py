@@ -86,12 +86,8 @@ def profit_analysis(fact: DataFrame) -> DataFrame:
 
 
 def high_value_orders(fact: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
-    """Fact lines with Sales strictly above ``threshold``, largest first, no limit."""
-    return (
-        fact.filter(F.col("Sales") > threshold)
-        .select("Order_ID", "Order_Date", "Sales", "Profit", "Quantity")
-        .orderBy(F.col("Sales").desc())
-    )
+    """Fact lines with Sales strictly above ``threshold``, no limit. They aren't sorted, as readers of the stored table sort."""
+    return fact.filter(F.col("Sales") > threshold).select("Order_ID", "Order_Date", "Sales", "Profit", "Quantity")
 
 
 def kpi_summary(fact: DataFrame) -> DataFrame:
