@@ -5,8 +5,9 @@ trained on accepted URLs, one on rejected ones. A URL's score is the difference
 their log-likelihoods per character. The threshold is calibrated on labelled URLs
 that the models haven't seen.
 
-Counts are kept by hash in tables of fixed size, so the models stay equally large
-however many URLs they are trained on; all labelled URLs take part.
+All labelled URLs take part. Their runs of characters are counted exactly, in a table
+with a row per distinct run that grows with the URLs and never leaves the cluster. To
+score URLs, each block of them fetches the counts of its own runs.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Longest run of characters that is counted, and counters per model.
+from tallyspark.llm.storage import partitions, stored
+
+#: Longest run of bytes that is counted. Up to 5 fit into a key of 64 bits with their number.
 ORDER = 5
-COUNTERS = 1 << 18
+#: URLs that are counted or scored at once.
+BLOCK = 2000
 
 
 @dataclass(frozen=True)
@@ -53,47 +57,69 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return found
 
 
-def _runs(urls: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each character: the counters of the last k characters, of the k - 1 before it, and its URL.
+def _runs(urls: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each character, the keys of the runs that end with it and of their contexts; and its URL.
 
-    The first two have a row for each k from 1 to ORDER. A URL starts with blanks.
+    The first ORDER rows are the last k characters, the others the k - 1 before it,
+    for each k from 1 to ORDER. Different runs have different keys. A URL starts with blanks.
     """
     data = [b"\0" * ORDER + u.encode() for u in urls]
-    text = np.frombuffer(b"".join(data), np.uint8).astype(np.uint64)
+    text = np.frombuffer(b"".join(data), np.uint8).astype(np.int64)
     sizes = np.array([len(d) for d in data])
     at = np.flatnonzero(np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= ORDER)
-    runs, before = [], []
+    runs, before, context = [], [], np.zeros(len(at), np.int64)
     for k in range(1, ORDER + 1):
-        run = np.full(len(at), k, np.uint64)
-        for back in range(k - 1, 0, -1):
-            run = (run ^ text[at - back]) * np.uint64(0x9E3779B97F4A7C15)
-            run ^= run >> np.uint64(29)
-        before.append(run % np.uint64(COUNTERS))
-        run = (run ^ text[at] ^ np.uint64(256)) * np.uint64(0x9E3779B97F4A7C15)
-        runs.append((run ^ run >> np.uint64(29)) % np.uint64(COUNTERS))
-    return np.array(runs, np.int64), np.array(before, np.int64), np.repeat(np.arange(len(urls)), sizes)[at]
+        before.append(context | 2 * k << 40)
+        runs.append(context << 8 | text[at] | 2 * k + 1 << 40)
+        context = context | text[at - k] << 8 * (k - 1)
+    return np.array(runs + before), np.repeat(np.arange(len(urls)), sizes)[at]
+
+
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often accepted and rejected URLs have each run, summed over a block of URLs."""
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK):
+            some = batch.iloc[start : start + BLOCK]
+            runs, owner = _runs(some["url"].tolist())
+            keys, at = np.unique(runs.ravel(), return_inverse=True)
+            n = np.bincount(at, minlength=len(keys))
+            yes = np.bincount(at, np.tile(some["accepted"].to_numpy(bool)[owner], len(runs)), len(keys)).astype(np.int64)
+            yield pd.DataFrame({"run": keys, "yes": yes, "no": n - yes})
+
+
+def _wanted(block: pd.DataFrame) -> pd.DataFrame:
+    """The distinct runs of a block of URLs."""
+    return pd.DataFrame({"run": np.unique(_runs(block["url"].tolist())[0])}).assign(block=block["block"].iloc[0])
+
+
+def _score(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+    """Score a block of URLs by the counts of its runs; those without a row were never seen."""
+    runs, owner = _runs(block["url"].tolist())
+    counts = counts.sort_values("run")
+    keys = np.append(counts["run"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    at = np.searchsorted(keys, runs)
+    at[keys[at] != runs] = len(counts)
+    logs = []
+    for kind in ("yes", "no"):
+        seen = np.append(counts[kind].to_numpy(np.int64), 0)[at]
+        chance = np.full(len(owner), 1 / 256)
+        for run, context in zip(seen[:ORDER], seen[ORDER:]):  # each order falls back on the one below
+            chance = (run + 4 * chance) / (context + 4)
+        logs.append(np.log(chance))
+    return pd.DataFrame({"_url": block["url"], "_score": np.bincount(owner, logs[0] - logs[1], len(block)) / np.bincount(owner, minlength=len(block))})
 
 
 @dataclass
 class Model:
-    """Counts of accepted and rejected character runs, and the least score of an accepted URL."""
+    """Counts of character runs in accepted and rejected URLs, and the least score of an accepted URL."""
 
-    counts: np.ndarray
+    counts: DataFrame
     threshold: float = 0.0
 
     def scores(self, urls: list[str]) -> np.ndarray:
-        """Log-likelihood ratio per character, above 0 if a URL looks accepted; 0 for empty URLs."""
-        if not any(urls):
-            return np.zeros(len(urls))
-        runs, before, owner = _runs(urls)
-        logs = []
-        for counts in self.counts:
-            chance = np.full(len(owner), 1 / 256)
-            for run, context in zip(counts[runs], counts[before]):  # each order falls back on the one below
-                chance = (run + 4 * chance) / (np.maximum(context, run) + 4)
-            logs.append(np.log(chance))
-        size = np.bincount(owner, minlength=len(urls))
-        return np.bincount(owner, logs[0] - logs[1], len(urls)) / np.maximum(size, 1)
+        """Scores of a few URLs, as ``with_score`` gives them."""
+        rows = self.counts.sparkSession.createDataFrame(list(enumerate(urls)), "place long, url string")
+        return np.array([r.score for r in with_score(rows, self).orderBy("place").collect()])
 
 
 def train(labelled: DataFrame, url: str = "url", accepted: str = "accepted") -> Model:
@@ -104,28 +130,12 @@ def train(labelled: DataFrame, url: str = "url", accepted: str = "accepted") ->
     """
     known = labelled.where(F.col(url).isNotNull() & F.col(accepted).isNotNull()).select(F.col(url).alias("url"), F.col(accepted).alias("accepted"))
     aside = F.crc32("url") % 5 == 0
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((2, COUNTERS))
-        for batch in batches:
-            for k, kind in enumerate((True, False)):
-                urls = batch["url"][batch["accepted"] == kind].tolist()
-                if urls:
-                    runs, before, _ = _runs(urls)
-                    sums[k] += np.bincount(np.append(runs, before), minlength=COUNTERS)
-        used = np.flatnonzero(sums.any(0))
-        yield pd.DataFrame({"slot": used, "yes": sums[0][used], "no": sums[1][used]})
-
-    sums = known.where(~aside).mapInPandas(count, "slot long, yes double, no double").groupBy("slot").agg(F.sum("yes"), F.sum("no"))
-    counts = np.zeros((2, COUNTERS))
-    for part in sums.toArrow().to_batches():  # at most COUNTERS rows
-        slot, yes, no = (c.to_numpy() for c in part.columns)
-        counts[:, slot] = yes, no
-    model = Model(counts)
+    parts = known.where(~aside).mapInPandas(_count, "run long, yes long, no long")
+    model = Model(stored(parts.groupBy("run").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))))
     steps = with_score(known.where(aside), model).groupBy(F.round("score", 2).alias("score")).agg(
         F.sum(F.col("accepted").cast("long")).alias("yes"), F.sum((~F.col("accepted")).cast("long")).alias("no")
     )
-    found = steps.orderBy("score").toPandas()  # scores lie between -6 and 6, so this has at most 1,201 rows
+    found = steps.orderBy("score").toPandas()  # one row for each hundredth between the least and the greatest score
     if len(found) and found["yes"].sum() and found["no"].sum():
         yes_below, no_below = (found[c].cumsum().shift(fill_value=0) / found[c].sum() for c in ("yes", "no"))
         model.threshold = float(found["score"][(no_below - yes_below).idxmax()]) - 0.005
@@ -133,13 +143,17 @@ def train(labelled: DataFrame, url: str = "url", accepted: str = "accepted") ->
 
 
 def with_score(urls: DataFrame, model: Model, url: str = "url") -> DataFrame:
-    """Add each URL's log-likelihood ratio per character as ``score``."""
+    """Add each URL's log-likelihood ratio per character as ``score``.
 
-    @F.pandas_udf("double")
-    def score(column: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(column.tolist()))
-
-    return urls.withColumn("score", score(F.coalesce(F.col(url), F.lit(""))))
+    It is above 0 if a URL looks accepted, and 0 for null and empty URLs.
+    """
+    each = stored(urls.select(F.col(url).alias("url")).where("url <> ''").distinct())
+    blocks = max(partitions(urls.sparkSession), each.count() // BLOCK)
+    each = each.withColumn("block", F.pmod(F.xxhash64("url"), F.lit(blocks)))
+    counts = each.groupBy("block").applyInPandas(_wanted, "run long, block long").join(model.counts, "run")
+    scores = stored(each.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(_score, "_url string, _score double"))
+    scored = urls.join(scores, F.col(url) == F.col("_url"), "left")
+    return scored.withColumn("score", F.coalesce("_score", F.lit(0.0))).drop("_url", "_score")
 
 
 def judge(urls: DataFrame, rules: tuple[Rule, ...], url: str = "url") -> DataFrame:

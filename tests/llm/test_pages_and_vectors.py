@@ -1,6 +1,8 @@
 """URL filter and nearest neighbours."""
 
 import os
+from collections import Counter
+from zlib import crc32
 
 import numpy as np
 
@@ -33,6 +35,37 @@ def test_url_models_tell_kinds_apart(spark):
     assert scores[0] > model.threshold > scores[1] and scores[2] == 0
 
 
+def test_url_scores_rest_on_exact_counts(spark):
+    """However many distinct runs the URLs have, none is counted for another."""
+    rng = np.random.default_rng(5)
+    letters = rng.integers(ord("a"), ord("z") + 1, (20_000, 24), np.uint8)
+    urls = [(row.tobytes().decode(), i % 3 == 0) for i, row in enumerate(letters)]
+    counts = {True: Counter(), False: Counter()}
+
+    def runs(url):
+        data = b"\0" * 5 + url.encode()
+        return [[(data[i - k : i + 1], (k, data[i - k : i])) for k in range(5)] for i in range(5, len(data))]
+
+    for url, accepted in urls:
+        if crc32(url.encode()) % 5:
+            counts[accepted].update(part for place in runs(url) for pair in place for part in pair)
+    assert len(counts[True] | counts[False]) > 1 << 18
+
+    def log_chance(url, seen):
+        total = 0
+        for place in runs(url):
+            chance = 1 / 256
+            for run, context in place:
+                chance = (seen[run] + 4 * chance) / (seen[context] + 4)
+            total += np.log(chance)
+        return total / len(url.encode())
+
+    some = [urls[0][0], urls[1][0], "http://example.org/é", "0123456789"]
+    want = [log_chance(u, counts[True]) - log_chance(u, counts[False]) for u in some]
+    model = url_filter.train(spark.createDataFrame(urls, "url string, accepted boolean"))
+    assert np.allclose(model.scores(some), want, atol=1e-9)
+
+
 def test_recall_and_exact_distances(spark):
     table = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/embeddings.parquet")
     rows = table.toPandas()
