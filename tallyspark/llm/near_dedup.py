@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,20 +99,22 @@ def bands(elements: np.ndarray) -> np.ndarray:
 
 
 def _per_text(docs: DataFrame, width: int, schema: str, make) -> DataFrame:
-    """Apply make(shingles) to each text of ``key``, ``text``."""
+    """Apply make(shingles) to each ``text``. The other columns stay."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                some = batch.iloc[at : at + 2000]
-                rows = [make(shingles(text or "", width, hashes)) for text in some["text"]]
-                yield pd.DataFrame({"key": some["key"].to_numpy()} | {c: [r[k] for r in rows] for k, c in enumerate(names)})
+            for at in range(0, batch.num_rows, 2000):
+                some = batch.slice(at, 2000)
+                rows = [make(shingles(text or "", width, hashes)) for text in some["text"].to_pylist()]
+                made = [pa.array([r[k] for r in rows], pa.list_(pa.int64()) if kind.startswith("array") else pa.int64()) for k, kind in enumerate(kinds)]
+                yield pa.RecordBatch.from_arrays([some[c] for c in kept] + made, kept + names)
                 if len(hashes) > 500_000:
                     hashes.clear()
 
-    names = [part.split()[0] for part in schema.split(", ")]
-    return docs.mapInPandas(run, f"key {docs.schema['key'].dataType.simpleString()}, {schema}")
+    names, kinds = zip(*(part.split() for part in schema.split(", ")))
+    names, kept = list(names), [c for c in docs.columns if c != "text"]
+    return docs.mapInArrow(run, ", ".join([f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept] + [schema]))
 
 
 def _set_id(elements: np.ndarray) -> int:
@@ -138,17 +140,27 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     """Group texts whose sets of ``width``-word shingles are at least ``percent`` % similar.
 
     Returns one row per row of ``docs``: the key, ``n_shingles`` (distinct ones),
-    ``component_id`` (the smallest key of its group) and ``kept`` (whether the key
-    is that one). Null, empty and blank texts have no shingles and stay alone. Rows
-    that share a key are grouped by their texts like any others; null keys count
-    only in a group that has no other. Other columns are ignored.
+    ``component_id`` (the smallest key of its group) and ``kept`` (whether the row
+    has that key and, of texts that share it, the one that stays). Null, empty and
+    blank texts have no shingles and stay alone. Rows that share a key are grouped by
+    their texts like any others; null keys count only in a group that has no other.
+    Rows equal in both key and text are treated alike. Other columns are ignored.
     """
-    named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return _grouped(docs, key, text, width, percent).select(F.col("key").alias(key), "n_shingles", "component_id", "kept")
+
+
+def _text_hash(text: str) -> Column:
+    return F.xxhash64(F.col(text))
+
+
+def _grouped(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with a hash of each text, which tells rows apart that share a key or have none."""
+    named = docs.select(F.col(key).alias("key"), _text_hash(text).alias("text_hash"), F.col(text).alias("text"))
     described = stored(_per_text(named, width, "n_shingles long, set_id long, bands array<long>", _describe))
     classes = stored(
         described.where("set_id is not null").groupBy("set_id")
-        .agg(F.min(F.struct("key", "n_shingles", "bands")).alias("first"), F.min("key").alias("least_key"))
-        .select("set_id", "least_key", "first.*")
+        .agg(F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "text_hash", "n_shingles", "bands")).alias("first"))
+        .select("set_id", "first.key", "first.text_hash", "first.n_shingles", "first.bands")
     )
     members = classes.select("set_id", "n_shingles", F.explode("bands").alias("band"))
     shared = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
@@ -158,10 +170,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     pairs = members.join(hubs, "band").where("set_id <> hub")
     tested = stored(pairs.select(F.greatest("set_id", "hub").alias("a"), F.least("set_id", "hub").alias("b")).distinct())
 
-    involved = classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select("key", "set_id")
-    texts = in_slots(named, slots_of(involved, "key"), "key").join(involved.select("key").distinct(), "key", "left_semi")
+    involved = stored(classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select("key", "text_hash", "set_id"))
+    own, named_ones, others = ["key", "text_hash"], involved.where("key is not null"), involved.where("key is null")
+    texts = in_slots(named.where("key is not null"), slots_of(named_ones, *own), *own).join(named_ones, own, "left_semi").select("text")
+    # Texts without a key are found by their hashes alone, so copies are dropped first.
+    unnamed = in_slots(named.where("key is null"), slots_of(others, "text_hash"), "text_hash").dropDuplicates(["text_hash"])
+    texts = texts.union(unnamed.join(others, "text_hash", "left_semi").select("text"))
     sets = _per_text(texts, width, "set_id long, elements array<long>", lambda x: (_set_id(x), x.view(np.int64)))
-    sets = stored(sets.join(involved, ["key", "set_id"], "left_semi").dropDuplicates(["set_id"]).select("set_id", "elements"))
+    sets = stored(sets.dropDuplicates(["set_id"]))
 
     links = stored(_linked(tested, sets, percent))
     groups = stored(components(links))
@@ -171,15 +187,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         groups = stored(components(links.union(more)))
 
     grouped = classes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "least_key", F.coalesce("component", "set_id").alias("component")
-    )
-    least = grouped.groupBy("component").agg(F.min("least_key").alias("component_id"))
-    labels = stored(grouped.join(least, "component").select("set_id", "component_id"))
-    alone = described.where("set_id is null").select("key", "n_shingles", F.col("key").alias("component_id"))
-    return (
-        described.join(labels, "set_id").select("key", "n_shingles", "component_id").union(alone)
-        .select(F.col("key").alias(key), "n_shingles", "component_id", F.col("key").eqNullSafe(F.col("component_id")).alias("kept"))
+        "set_id", "key", "text_hash", F.coalesce("component", "set_id").alias("component")
     )
+    least = grouped.groupBy("component").agg(F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "text_hash")).alias("first"))
+    labels = stored(grouped.join(least, "component").select("set_id", F.col("first.key").alias("component_id"), F.col("first.text_hash").alias("kept_text")))
+    kept = F.col("key").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("kept_text"))
+    alone = described.where("set_id is null").select("key", "text_hash", "n_shingles", F.col("key").alias("component_id"), F.lit(True).alias("kept"))
+    return described.join(labels, "set_id").select("key", "text_hash", "n_shingles", "component_id", kept.alias("kept")).union(alone)
 
 
 def _across_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

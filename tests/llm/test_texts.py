@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -74,6 +74,22 @@ def test_near_duplicates_of_odd_rows(spark, odd_docs):
     assert near_dedup.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_without_ids(spark):
+    """Rows without an id link to edited copies, and don't cut the links of rows with equal text."""
+    first, second, third = (" ".join(f"{kind}{n}" for n in range(60)) for kind in "abc")
+    big = 2**60 + 1  # would be rounded as a float
+    rows = [
+        (None, first), (big, first), (big + 1, f"{first} x"), (None, second), (None, second), (7, f"{second} x"),
+        (None, third), (None, f"{third} x"), (9, "on its own"),
+    ]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = Counter((r.doc_id, r.component_id, r.kept) for r in got)
+    assert found == {
+        (None, big, False): 1, (big, big, True): 1, (big + 1, big, False): 1, (None, 7, False): 2, (7, 7, True): 1,
+        (None, None, True): 1, (None, None, False): 1, (9, 9, True): 1,
+    }
+
+
 def test_exact_duplicates(docs, odd_docs):
     groups = defaultdict(list)
     for r in docs.collect():
