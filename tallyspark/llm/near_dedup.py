@@ -221,7 +221,7 @@ def _across_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, perce
     large = large.join(rare, "set_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("n_rare", F.lit(0))).drop("n_rare")
 
     total = F.col("n_shingles") + F.col("other_n_shingles")
-    shared = F.least("common", "other_common") + F.coalesce(F.size(F.array_intersect("rare", "other_rare")), F.lit(0))
+    shared = F.least("common", "other_common") + F.size(F.coalesce(F.array_intersect("rare", "other_rare"), F.array().cast("array<bigint>")))
     fits = 100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles")
     pairs = _meet(placed.where(F.col("n") <= SMALL_BAND), fits).union(_meet(stored(large), fits & (100 * shared >= percent * (total - shared))))
     return pairs.distinct()

@@ -90,6 +90,21 @@ def test_near_duplicates_without_ids(spark):
     }
 
 
+def test_pairs_at_the_threshold_without_rare_shingles(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "RARE", 0)
+    monkeypatch.setattr(near_dedup, "SMALL_BAND", 0)
+    members = spark.createDataFrame([(1, 2, 10, 4), (1, 2, 11, 5)], "band long, n long, set_id long, n_shingles long")
+    sets = spark.createDataFrame([(10, [1, 2, 3, 4]), (11, [1, 2, 3, 4, 5])], "set_id long, elements array<long>")
+    groups = spark.createDataFrame([], "node long, component long")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            assert [tuple(r) for r in near_dedup._across_groups(members, groups, sets, 80).collect()] == [(11, 10)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_exact_duplicates(docs, odd_docs):
     groups = defaultdict(list)
     for r in docs.collect():
