@@ -236,8 +236,13 @@ def _meet(placed: DataFrame, fits: Column) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the document with the smallest key of each group of near-duplicates. All columns stay."""
-    gone = stored(near_duplicates(docs, key, text, width, percent).where(~F.col("kept")).select(F.col(key).alias("_gone")))
-    slots = slots_of(gone, "_gone")
-    rest = in_slots(docs, slots, key).join(gone, F.col(key).eqNullSafe(F.col("_gone")), "left_anti")
-    return in_slots(docs, slots, key, how="left_anti").union(rest)
+    """Keep the document with the smallest key of each group of near-duplicates. All columns stay.
+
+    Rows go by key and text, so others that share the key, or have none either, stay.
+    """
+    gone = _grouped(docs, key, text, width, percent).where(~F.col("kept"))
+    gone = stored(gone.select(F.col("key").alias("_gone"), F.col("text_hash").alias("_gone_text")))
+    slots, own = slots_of(gone, "_gone", "_gone_text"), (F.col(key), _text_hash(text))
+    same = own[0].eqNullSafe(F.col("_gone")) & (own[1] == F.col("_gone_text"))
+    rest = in_slots(docs, slots, *own).join(gone, same, "left_anti")
+    return in_slots(docs, slots, *own, how="left_anti").union(rest)

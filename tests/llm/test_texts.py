@@ -90,6 +90,14 @@ def test_near_duplicates_without_ids(spark):
     }
 
 
+def test_dropping_near_duplicates_spares_other_texts_of_an_id(spark):
+    first, second = (" ".join(f"{kind}{n}" for n in range(60)) for kind in "ab")
+    rows = [(1, first), (None, f"{first} x"), (None, "clean"), (None, None), (5, second), (5, f"{first} y"), (None, f"{second} z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_dedup.drop_near_duplicates(docs)
+    assert {tuple(r) for r in kept.collect()} == {(1, first), (None, "clean"), (None, None), (5, second)}
+
+
 def test_pairs_at_the_threshold_without_rare_shingles(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "RARE", 0)
     monkeypatch.setattr(near_dedup, "SMALL_BAND", 0)
