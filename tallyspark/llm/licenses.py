@@ -67,11 +67,10 @@ RESERVED = "all-rights-reserved"
 #: Identifier of sentences that mention a licence but aren't known.
 UNKNOWN = "unknown"
 
-#: Opening of a statement, in normalised words; replaced by "under".
-STATEMENT = (
-    "(?:(?:this|the|these|all) (?:[a-z]+ ){1,3}(?:is|are) )?(?:dual )?(?:licensed|released|distributed|published|available|provided) "
-    "under (?:the )?(?:terms of (?:the )?)?"
-)
+#: Opening of a statement after its subject, in normalised words; replaced by "under".
+STATEMENT = "(?:dual )?(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?"
+#: The holder in the third clause of BSD licences. Any other name may take its place.
+HOLDER = "neither the name of the copyright holder nor the names of its contributors"
 
 
 def _names() -> dict[str, list[str]]:
@@ -117,16 +116,20 @@ def _pattern(known: dict[str, str]) -> str:
     """Finds, in lower-case text, known sentences and others that mention a licence.
 
     A sentence starts with a line or after an end mark. Known ones may run over
-    several lines. All repetitions are bounded, so time is linear in the text.
+    several lines. Words are bounded in number, and marks ahead of a sentence are
+    read once, so time is linear in the text.
     """
-    gap, inner, word = r"[^\p{L}\p{N}]{1,40}", r"[^\p{L}\p{N}\n.!?;:]{1,10}", r"[\p{L}\p{N}]{1,40}"
+    gap, inner, word = r"[^\p{L}\p{N}]{1,200}+", r"[^\p{L}\p{N}\n.!?;:]{1,10}", r"[\p{L}\p{N}]{1,40}"
+    subject = f"(?:(?:(?!licen[sc]){word}+{inner}+){{0,30}}(?:is|are) )?"
+    holder = f"neither the names? of (?:{word}+{gap}){{1,30}}?nor the names of (?:its|their) contributors"
     whole = [s for s in known if not s.startswith("under ")]
     stated = [s.removeprefix("under ") for s in known if s.startswith("under ")]
-    sentences = "|".join([*whole, f"{STATEMENT}(?:{'|'.join(stated)})(?: license)?"])
+    sentences = "|".join([*(s.replace(HOLDER, holder) for s in whole), f"{subject}{STATEMENT}(?:{'|'.join(stated)})(?: license)?"])
     sentences = re.sub("license(?!d)", "licen[sc]e", sentences).replace("licensed", "licen[sc]ed").replace(" ", gap)
-    end = r"(?=[^\p{L}\p{N}\n.!?;:]{0,20}(?:[\n!?;:]|\.(?!\p{N})|\z))"
+    marks = r"[^\p{L}\p{N}\n.!?;:]*+"
+    end = rf"(?={marks}(?:[\n!?;:]|\.(?!\p{{N}})|\z))"
     mention = f"(?:{word}{inner}){{0,12}}?licen[sc](?:e|ed|es|ing)(?:{inner}{word}){{0,30}}"
-    return rf"(?:\A|[\n.!?;:])[^\p{{L}}\p{{N}}\n]{{0,20}}((?:{sentences}){end}|{mention}(?![\p{{L}}\p{{N}}]))"
+    return rf"(?:\A|[\n.!?;:]){marks}((?:{sentences}){end}|{mention}(?![\p{{L}}\p{{N}}]))"
 
 
 def sentence_ids(text: Column) -> Column:
@@ -136,7 +139,8 @@ def sentence_ids(text: Column) -> Column:
 
     def identify(sentence: Column) -> Column:
         plain = F.regexp_replace(F.trim(F.regexp_replace(sentence, "[^a-z0-9]+", " ")), "licence", "license")
-        stated = F.regexp_replace(plain, f"^{STATEMENT}", "under ")
+        plain = F.regexp_replace(plain, "^neither the names? of .*nor the names of (?:its|their) contributors", HOLDER)
+        stated = F.regexp_replace(plain, f"^(?:(?:.* )?(?:is|are) )?{STATEMENT}", "under ")
         found = F.coalesce(*[F.try_element_at(ids, s) for s in (plain, stated, F.regexp_replace(stated, " license$", ""))])
         return F.coalesce(found, F.lit(UNKNOWN))
 

@@ -30,6 +30,13 @@ CASES = [
     ("// SPDX-License-Identifier: BSD-2-Clause\nint x;", ["BSD-2-Clause"]),
     (BSD, ["BSD-2-Clause"]),
     (BSD + NAMES, ["BSD-3-Clause"]),
+    (BSD + NAMES.replace("the copyright holder", "Google Inc."), ["BSD-3-Clause"]),
+    (BSD + NAMES.replace("the copyright holder", "the Université of Nowhere, Dept. 5,").replace("its", "their"), ["BSD-3-Clause"]),
+    ("Foo is licensed under the MIT License", ["MIT"]),
+    ("See below.\nThe foo.js 1.2 library and its (few) tools are licensed under the MIT License.", ["MIT"]),
+    ("Foo is not licensed under the MIT License.", []),
+    ("x\n" + " " * 90 + "Released under the MIT License" + " " * 60 + "*\n", ["MIT"]),
+    ("/" + "*" * 78 + " Released under the MIT License. */", ["MIT"]),
     (GPL, ["GPL-3.0-or-later"]),
     (GPL + BSD, ["BSD-2-Clause", "GPL-3.0-or-later"]),
     ("MIT License twice. Released under the MIT License. Released under the MIT License.", ["MIT"]),
