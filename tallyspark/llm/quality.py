@@ -129,6 +129,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     ``label`` is 1 for good texts and 0 for bad ones; rows without a label or
     a key don't take part. One text in six is set aside to set the temperature.
+    Without both good and bad texts there is nothing to tell apart, and every text
+    scores 1, so that none is rejected.
     """
     chosen = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
     chosen = chosen.dropDuplicates(["key"]).orderBy(F.xxhash64("key"), "key").limit(sample)
@@ -136,7 +138,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     vectors = _word_vectors(texts)
     rows = _with_pooled(texts, vectors).select("key", "label", "pooled").toPandas().sort_values("key")  # at most `sample` rows, but for repeated keys
     if rows["label"].nunique() < 2:
-        raise ValueError("good and bad labelled texts are needed")
+        nothing = (np.zeros((SIZE + 2, 1)), np.zeros(1), np.zeros(1), np.full(1, 50.0))
+        return Classifier(vectors, np.zeros(SIZE + 2), np.ones(SIZE + 2), nothing)
     x, y = np.array(rows["pooled"].tolist()), rows["label"].to_numpy()
     centre, spread = x.mean(0), x.std(0) + 1e-6
     aside = np.arange(len(x)) % 6 == 5

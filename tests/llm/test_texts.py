@@ -187,6 +187,15 @@ def test_secrets_and_ledger(spark, docs):
     assert {r.masked for r in got if r.doc_id == -5} == {"[secret]"}
 
 
+def test_quality_without_both_kinds_of_labels(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, quality int")
+    for known, own in ((docs, labels), (docs.limit(0), labels), (docs, labels.limit(0))):
+        model = quality.fit(known, own)
+        assert [r.score for r in quality.with_quality(docs, model).collect()] == pytest.approx([1, 1])
+        assert quality.with_quality(docs.limit(0), model).count() == 0
+
+
 def test_quality_on_held_out_labels(spark, docs):
     labels = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/labels.parquet")
     model = quality.fit(docs, labels.where(~queries.held_out()))
