@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import encoding, exact_dedup, licenses, near_dedup, neighbours, packing, quality, secrets, token_counts, url_filter
+from tallyspark.llm import encoding, exact_dedup, licenses, manifest, near_dedup, neighbours, packing, quality, secrets, token_counts, url_filter
 
 URL_RULES = (
     url_filter.Rule("org/", allow=True),
@@ -102,3 +102,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
     return packing.pack(_table(spark, folder, "documents"), tokenizer())
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove that every document belongs to the dataset, and that a changed ``n_chars`` would show.
+
+    One document in seven, picked by its id, is checked with ``n_chars`` raised by 1.
+    """
+    docs, columns = _table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = [F.try_add("n_chars", F.lit(1)) if c == "n_chars" else c for c in columns]
+    checked = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, manifest.row_digest(*changed))
+    leaves = docs.select("doc_id", "lang", manifest.row_digest(*columns).alias("leaf"), checked.alias("changed_leaf"))
+    folded = manifest.fold(F.coalesce("changed_leaf", "leaf"))
+    proven = manifest.prove(leaves).select("doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), folded.alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
