@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import encoding, exact_dedup, licenses, manifest, near_dedup, neighbours, packing, quality, secrets, token_counts, url_filter
+from tallyspark.llm import compression, encoding, exact_dedup, licenses, manifest, near_dedup, neighbours, packing, quality, secrets, token_counts, url_filter
+from tallyspark.llm.storage import stored
 
 URL_RULES = (
     url_filter.Rule("org/", allow=True),
@@ -116,3 +117,14 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     folded = manifest.fold(F.coalesce("changed_leaf", "leaf"))
     proven = manifest.prove(leaves).select("doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), folded.alias("folded_root"))
     return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress every embedding to eight codes, with its error and that of all embeddings with its label."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = compression.compress(vectors)
+    coded = stored(coded)
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(compression.digest(codebooks)).alias("codebooks_sha256")
+    )
