@@ -38,7 +38,7 @@ RARE = 128
 SMALL_BAND = 8
 
 
-class _WordHashes(dict):
+class WordHashes(dict):
     """64-bit hashes of words, remembered."""
 
     def __missing__(self, word: bytes) -> int:
@@ -46,14 +46,14 @@ class _WordHashes(dict):
         return found
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str, width: int, hashes: _WordHashes) -> np.ndarray:
+def shingles(text: str, width: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``width`` words; of the whole text if it has fewer.
 
     A-Z count as a-z. Words end at spaces, tabs and line breaks (ASCII).
@@ -65,7 +65,7 @@ def shingles(text: str, width: int, hashes: _WordHashes) -> np.ndarray:
     width = min(width, len(words))
     runs = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
-        runs = _mix(runs * np.uint64(0x9E3779B97F4A7C15) + each[k : k + len(runs)])
+        runs = mix(runs * np.uint64(0x9E3779B97F4A7C15) + each[k : k + len(runs)])
     return np.unique(runs)
 
 
@@ -81,7 +81,7 @@ def signature(elements: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
     while done < registers:
         rank = np.arange(done, min(done + step, registers), dtype=np.uint64)[:, None]
         place = (start + stride * rank) & np.uint64(registers - 1)
-        drawn = _mix(elements + rank * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+        drawn = mix(elements + rank * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
         np.minimum.at(least, place.ravel().astype(np.int64), (rank << np.uint64(32) | drawn).ravel())
         done += len(rank)
         if least.max() < np.uint64(done << 32):
@@ -94,15 +94,15 @@ def bands(elements: np.ndarray) -> np.ndarray:
     rows = signature(elements).reshape(-1, ROWS)
     out = np.arange(1, len(rows) + 1, dtype=np.uint64)
     for k in range(ROWS):
-        out = _mix(out * np.uint64(0x9E3779B97F4A7C15) + rows[:, k])
+        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + rows[:, k])
     return out
 
 
-def _per_text(docs: DataFrame, width: int, schema: str, make) -> DataFrame:
+def per_text(docs: DataFrame, width: int, schema: str, make) -> DataFrame:
     """Apply make(shingles) to each ``text``. The other columns stay."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
+        hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 some = batch.slice(at, 2000)
@@ -117,15 +117,15 @@ def _per_text(docs: DataFrame, width: int, schema: str, make) -> DataFrame:
     return docs.mapInArrow(run, ", ".join([f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept] + [schema]))
 
 
-def _set_id(elements: np.ndarray) -> int:
+def identity(elements: np.ndarray) -> int:
     """64-bit identity of a set."""
-    return int(_mix(np.array([_mix(elements).sum(dtype=np.uint64) + np.uint64(len(elements))], np.uint64)).view(np.int64)[0])
+    return int(mix(np.array([mix(elements).sum(dtype=np.uint64) + np.uint64(len(elements))], np.uint64)).view(np.int64)[0])
 
 
 def _describe(elements: np.ndarray) -> tuple[int, int | None, np.ndarray | None]:
     if not len(elements):
         return 0, None, None
-    return len(elements), _set_id(elements), bands(elements).view(np.int64)
+    return len(elements), identity(elements), bands(elements).view(np.int64)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,14 +149,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     return _grouped(docs, key, text, width, percent).select(F.col("key").alias(key), "n_shingles", "component_id", "kept")
 
 
-def _text_hash(text: str) -> Column:
+def text_hash(text: str) -> Column:
     return F.xxhash64(F.col(text))
 
 
 def _grouped(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """``near_duplicates`` with a hash of each text, which tells rows apart that share a key or have none."""
-    named = docs.select(F.col(key).alias("key"), _text_hash(text).alias("text_hash"), F.col(text).alias("text"))
-    described = stored(_per_text(named, width, "n_shingles long, set_id long, bands array<long>", _describe))
+    named = docs.select(F.col(key).alias("key"), text_hash(text).alias("text_hash"), F.col(text).alias("text"))
+    described = stored(per_text(named, width, "n_shingles long, set_id long, bands array<long>", _describe))
     classes = stored(
         described.where("set_id is not null").groupBy("set_id")
         .agg(F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "text_hash", "n_shingles", "bands")).alias("first"))
@@ -164,7 +164,17 @@ def _grouped(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
     )
     members = classes.select("set_id", "n_shingles", F.explode("bands").alias("band"))
     shared = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
-    members = stored(members.join(shared, "band"))
+    return grouped_by_links(named, described, classes, stored(members.join(shared, "band")), width, percent)
+
+
+def grouped_by_links(named: DataFrame, described: DataFrame, classes: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirm links among candidates on their full sets, and group all texts by them.
+
+    ``named`` has ``key``, ``text_hash`` and ``text``; ``described`` has ``n_shingles``
+    and ``set_id`` for each of its rows; ``classes`` has one row of these for each set.
+    ``members`` says which sets may be linked: those with the same ``band``, which
+    ``n`` sets have. Returns ``described`` with ``component_id`` and ``kept``.
+    """
     meets = members.groupBy("set_id").agg(F.sum("n").alias("meets"))
     hubs = stored(members.join(meets, "set_id").groupBy("band").agg(F.max_by("set_id", F.struct("meets", "set_id")).alias("hub")))
     pairs = members.join(hubs, "band").where("set_id <> hub")
@@ -176,7 +186,7 @@ def _grouped(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
     # Texts without a key are found by their hashes alone, so copies are dropped first.
     unnamed = in_slots(named.where("key is null"), slots_of(others, "text_hash"), "text_hash").dropDuplicates(["text_hash"])
     texts = texts.union(unnamed.join(others, "text_hash", "left_semi").select("text"))
-    sets = _per_text(texts, width, "set_id long, elements array<long>", lambda x: (_set_id(x), x.view(np.int64)))
+    sets = per_text(texts, width, "set_id long, elements array<long>", lambda x: (identity(x), x.view(np.int64)))
     sets = stored(sets.dropDuplicates(["set_id"]))
 
     links = stored(_linked(tested, sets, percent))
@@ -242,7 +252,7 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     gone = _grouped(docs, key, text, width, percent).where(~F.col("kept"))
     gone = stored(gone.select(F.col("key").alias("_gone"), F.col("text_hash").alias("_gone_text")))
-    slots, own = slots_of(gone, "_gone", "_gone_text"), (F.col(key), _text_hash(text))
+    slots, own = slots_of(gone, "_gone", "_gone_text"), (F.col(key), text_hash(text))
     same = own[0].eqNullSafe(F.col("_gone")) & (own[1] == F.col("_gone_text"))
     rest = in_slots(docs, slots, *own).join(gone, same, "left_anti")
     return in_slots(docs, slots, *own, how="left_anti").union(rest)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import compression, encoding, exact_dedup, licenses, manifest, near_dedup, neighbours, packing, quality, secrets, token_counts, url_filter
+from tallyspark.llm import compression, encoding, exact_dedup, jaccard_join, licenses, manifest, near_dedup, neighbours, packing, quality, secrets, token_counts, url_filter
 from tallyspark.llm.storage import stored
 
 URL_RULES = (
@@ -128,3 +128,8 @@ def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", "code", "error", "label_error", F.lit(compression.digest(codebooks)).alias("codebooks_sha256")
     )
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents by links between those whose sets of five-word shingles are at least 80 % similar."""
+    return jaccard_join.linked_groups(_table(spark, folder, "documents"))
