@@ -12,7 +12,8 @@ sufficiently similar sets have one in common. No link is missed.
   prefer the same ones. They prefer what few others have: a partition in which the
   set holds many features that aren't frequent. That keeps shared passages and empty
   partitions out of the signatures.
-- Sets that share a signature are compared in full, and links are grouped.
+- Sets that share a signature are compared partition by partition, by two bits of each
+  one's hash. Those that may differ in k or fewer are compared in full. Links are grouped.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.near_dedup import WordHashes, grouped_by_links, identity, mix, per_text, shingles, text_hash
+from tallyspark.llm.components import components
+from tallyspark.llm.near_dedup import WordHashes, identity, labelled, meet, mix, per_text, read_sets, shingles, similar, text_hash
 from tallyspark.llm.storage import stored
 
 #: A shingle is frequent if one in so many texts has it. Changes the work, not the result.
@@ -43,23 +46,46 @@ def bands(size: int, percent: int) -> list[tuple[int, int]]:
     return [(top, 2 * top * (100 - percent) // (100 + percent)) for top in tops]
 
 
-def signatures(elements: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The PartEnum signatures of a set of 64-bit elements; ``frequent`` is sorted."""
-    if not len(elements):
-        return np.zeros(0, np.uint64)
-    at = np.minimum(np.searchsorted(frequent, elements), max(len(frequent) - 1, 0))
-    rare = frequent[at] != elements if len(frequent) else np.ones(len(elements), bool)
-    spread, found = mix(elements), []
+def projections(elements: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For each size band of a set: its largest size, k, each element's partition and each partition's hash."""
+    spread = mix(elements)
     for top, k in bands(len(elements), percent):
-        if not k:  # only equal sets are similar
-            continue
         partition = (spread % np.uint64(2 * k + 2)).astype(np.int64)
         held = np.zeros(2 * k + 2, np.uint64)
         np.add.at(held, partition, mix(spread))
-        held = mix(held + np.arange(len(held), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(top))
-        preferred = np.lexsort((held, -np.bincount(partition, minlength=len(held)), -np.bincount(partition, rare, len(held))))
-        found.append(held[preferred[: k + 1]])
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        yield top, k, partition, mix(held + np.arange(len(held), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(top))
+
+
+def signatures(elements: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The PartEnum signatures of a set of 64-bit elements, and a sketch for each size band.
+
+    ``frequent`` is sorted. A sketch is the band's largest size and two bits of each
+    partition's hash.
+    """
+    found, sketches = [np.zeros(0, np.uint64)], []
+    at = np.minimum(np.searchsorted(frequent, elements), max(len(frequent) - 1, 0))
+    rare = frequent[at] != elements if len(frequent) else np.ones(len(elements), bool)
+    worth = 1 + rare * float(1 << 20)  # features that aren't frequent count first, then all
+    for top, k, partition, held in projections(elements, percent) if len(elements) else ():
+        if k:  # else only equal sets are similar
+            found.append(held[np.lexsort((held, -np.bincount(partition, worth, len(held))))[: k + 1]])
+        bits = np.zeros(-(-len(held) // 32) * 32, np.uint64)
+        bits[: len(held)] = held & np.uint64(3)
+        packed = (bits.reshape(-1, 32) << (2 * np.arange(32, dtype=np.uint64))).sum(1, dtype=np.uint64)
+        sketches.append(np.append(np.uint64(top), packed).view(np.int64))
+    return np.concatenate(found), sketches
+
+
+def _close(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that differ in at most k partitions as far as their sketches tell: all similar ones and few others."""
+    a, b = (classes.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketches").alias(f"of_{side}")) for side in "ab")
+    larger = F.when(F.col("n_a") >= F.col("n_b"), F.col("of_a")).otherwise(F.col("of_b"))[0]
+    smaller = F.when(F.col("n_a") >= F.col("n_b"), F.col("of_b")).otherwise(F.col("of_a"))
+    pairs = pairs.join(a, "a").join(b, "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    pairs = pairs.select("a", "b", larger.alias("larger"), F.get(F.filter(smaller, lambda s: s[0] == larger[0]), F.lit(0)).alias("smaller"))
+    either = lambda x: x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
+    differing = F.aggregate(F.zip_with("larger", "smaller", lambda x, y: F.bit_count(either(x.bitwiseXOR(y)))), F.lit(0), lambda n, more: n + more)
+    return pairs.where(differing <= F.floor(2 * F.col("larger")[0] * (100 - percent) / (100 + percent))).select("a", "b")
 
 
 def _frequent(texts: DataFrame, width: int) -> np.ndarray:
@@ -70,9 +96,11 @@ def _frequent(texts: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 own = [shingles(text or "", width, hashes) for text in batch["text"].slice(at, 2000).to_pylist()]
-                found, count = np.unique(np.concatenate(own), return_counts=True)
+                found = np.sort(np.concatenate(own))
+                first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+                count = np.diff(first, append=len(found))
                 often = count > max(1, len(own) // FREQUENT)
-                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(count[often])], ["shingle", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(found[first[often]].view(np.int64)), pa.array(count[often])], ["shingle", "n"])
                 hashes.clear()
 
     counts = texts.mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -80,14 +108,27 @@ def _frequent(texts: DataFrame, width: int) -> np.ndarray:
     return np.sort(rows["shingle"].to_numpy().view(np.uint64))
 
 
-def _filter(values: DataFrame) -> np.ndarray:
-    """A bit for each remainder by BITS that a value of the frame has, packed in bytes."""
-    bit = F.pmod("value", F.lit(BITS)) + 1
-    rows = values.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+def _having(described: DataFrame, many: DataFrame) -> DataFrame:
+    """``set_id`` and ``band`` of all signatures in ``many``, and of few others, found without a shuffle.
+
+    The filter has a bit for each remainder by BITS that one of these signatures has.
+    """
+    bit = F.pmod("band", F.lit(BITS)) + 1
+    rows = many.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     packed = np.zeros((BITS >> 15, 4096), np.uint8)
     for row in rows.toLocalIterator():
         packed[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return packed.ravel()
+    held = packed.ravel()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch["signatures"].flatten().to_numpy(zero_copy_only=False)
+            names = np.repeat(batch["set_id"].to_numpy(zero_copy_only=False), pc.list_value_length(batch["signatures"]).to_numpy())
+            bit = own & (BITS - 1)
+            found = (held[bit >> 3] >> (bit & 7) & 1).astype(bool)
+            yield pa.RecordBatch.from_arrays([pa.array(names[found]), pa.array(own[found])], ["set_id", "band"])
+
+    return described.where("set_id is not null").select("set_id", "signatures").mapInArrow(run, "set_id long, band long")
 
 
 def linked_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -100,29 +141,48 @@ def linked_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     a group that has no other. Other columns are ignored.
     """
     named = docs.select(F.col(key).alias("key"), text_hash(text).alias("text_hash"), F.col(text).alias("text"))
-    described = stored(per_text(named, width, "n_shingles long, set_id long", lambda x: (len(x), identity(x) if len(x) else None)))
-    first = F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "text_hash", "n_shingles"))
+    frequent = _frequent(named.select("text"), width)
+
+    def describe(x: np.ndarray) -> tuple:
+        own, sketches = signatures(x, frequent, percent)
+        return len(x), identity(x) if len(x) else None, sketches, own.view(np.int64)
+
+    described = stored(per_text(named, width, "n_shingles long, set_id long, sketches array<array<long>>, signatures array<long>", describe))
+    first = F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "text_hash", "n_shingles", "sketches"))
     classes = described.where("set_id is not null").groupBy("set_id").agg(first.alias("first"))
-    classes = stored(classes.select("set_id", "first.key", "first.text_hash", "first.n_shingles"))
+    classes = stored(classes.select("set_id", "first.key", "first.text_hash", "first.n_shingles", "first.sketches"))
 
-    frequent = _frequent(named.select("text"), width)
-    schema = "n_shingles long, set_id long, bands array<long>"
-    every = per_text(named.select("text"), width, schema, lambda x: (len(x), identity(x) if len(x) else None, signatures(x, frequent, percent).view(np.int64)))
-    shared = every.select("set_id", F.explode("bands").alias("band")).groupBy("band")
+    shared = described.select("set_id", F.explode("signatures").alias("band")).groupBy("band")
     shared = stored(shared.agg(F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high"))
-
-    # Where only two rows share a signature, their sets are known. Others are read again.
+    # Where only two rows share a signature, their sets are known. Others are looked up.
     many = shared.where("n > 2").select("band")
-    held = _filter(many.withColumnRenamed("band", "value"))
-
-    def again(x: np.ndarray) -> tuple[int, int | None, np.ndarray]:
-        own = signatures(x, frequent, percent)
-        bit = (own % np.uint64(BITS)).astype(np.int64)
-        return len(x), identity(x) if len(x) else None, own[(held[bit >> 3] >> (bit & 7) & 1).astype(bool)].view(np.int64)
-
-    crowd = per_text(named.select("text"), width, schema, again).select("set_id", "n_shingles", F.explode("bands").alias("band")).distinct()
-    crowd = stored(crowd.join(many, "band"))
-    sizes = crowd.groupBy("band").agg(F.count("*").alias("n"))
-    pairs = shared.where("n = 2").select("band", "n", F.explode(F.array("low", "high")).alias("set_id")).join(classes.select("set_id", "n_shingles"), "set_id")
-    members = stored(crowd.join(sizes, "band").unionByName(pairs))
-    return grouped_by_links(named, described, classes, members, width, percent).select(F.col("key").alias(key), "n_shingles", "component_id")
+    crowd = stored(_having(described, many).distinct().join(many, "band"))
+
+    # First one set of each crowd is compared with the others, then what is still apart.
+    hubs = crowd.groupBy("band").agg(F.min("set_id").alias("hub"))
+    pairs = crowd.join(hubs, "band").where("set_id > hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
+    tested = stored(pairs.union(shared.where("n = 2").select("low", "high")).distinct())
+    links, groups = _confirmed(tested, named, classes, width, percent)
+    apart = _apart(crowd, groups).join(tested, ["a", "b"], "left_anti")
+    more, _ = _confirmed(stored(apart), named, classes, width, percent)
+    if not more.isEmpty():
+        groups = stored(components(links.union(more)))
+    return labelled(described, classes, groups).select(F.col("key").alias(key), "n_shingles", "component_id")
+
+
+def _confirmed(pairs: DataFrame, named: DataFrame, classes: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs that are similar, by their full sets, and the groups they form."""
+    pairs = stored(_close(pairs, classes, percent))
+    involved = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    wanted = stored(classes.join(involved, "set_id", "left_semi").select("key", "text_hash", "set_id"))
+    links = stored(similar(pairs, read_sets(named, wanted, width), percent))
+    return links, stored(components(links))
+
+
+def _apart(crowd: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of sets that share a signature but no group."""
+    placed = crowd.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
+    placed = stored(placed.join(mixed.where("groups > 1").select("band", "largest"), "band"))
+    return meet(placed, F.lit(True)).select(F.col("b").alias("a"), F.col("a").alias("b")).distinct()

@@ -38,6 +38,10 @@ RARE = 128
 SMALL_BAND = 8
 
 
+#: Types that :func:`per_text` can make.
+KINDS = {"long": pa.int64(), "array<long>": pa.list_(pa.int64()), "array<array<long>>": pa.list_(pa.list_(pa.int64()))}
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered."""
 
@@ -63,10 +67,12 @@ def shingles(text: str, width: int, hashes: WordHashes) -> np.ndarray:
         return np.zeros(0, np.uint64)
     each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     width = min(width, len(words))
-    runs = np.full(len(words) - width + 1, width, np.uint64)
+    size = len(words) - width + 1
+    runs = np.full(size, width, np.uint64)
     for k in range(width):
-        runs = mix(runs * np.uint64(0x9E3779B97F4A7C15) + each[k : k + len(runs)])
-    return np.unique(runs)
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + each[k : k + size]
+    runs = np.sort(mix(runs))
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
 def signature(elements: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
@@ -107,7 +113,7 @@ def per_text(docs: DataFrame, width: int, schema: str, make) -> DataFrame:
             for at in range(0, batch.num_rows, 2000):
                 some = batch.slice(at, 2000)
                 rows = [make(shingles(text or "", width, hashes)) for text in some["text"].to_pylist()]
-                made = [pa.array([r[k] for r in rows], pa.list_(pa.int64()) if kind.startswith("array") else pa.int64()) for k, kind in enumerate(kinds)]
+                made = [pa.array([r[k] for r in rows], KINDS[kind]) for k, kind in enumerate(kinds)]
                 yield pa.RecordBatch.from_arrays([some[c] for c in kept] + made, kept + names)
                 if len(hashes) > 500_000:
                     hashes.clear()
@@ -128,7 +134,7 @@ def _describe(elements: np.ndarray) -> tuple[int, int | None, np.ndarray | None]
     return len(elements), identity(elements), bands(elements).view(np.int64)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of classes whose full sets are similar enough."""
     a, b = (sets.select(F.col("set_id").alias(side), F.col("elements").alias(f"of_{side}")) for side in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -164,38 +170,38 @@ def _grouped(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
     )
     members = classes.select("set_id", "n_shingles", F.explode("bands").alias("band"))
     shared = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
-    return grouped_by_links(named, described, classes, stored(members.join(shared, "band")), width, percent)
-
-
-def grouped_by_links(named: DataFrame, described: DataFrame, classes: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirm links among candidates on their full sets, and group all texts by them.
-
-    ``named`` has ``key``, ``text_hash`` and ``text``; ``described`` has ``n_shingles``
-    and ``set_id`` for each of its rows; ``classes`` has one row of these for each set.
-    ``members`` says which sets may be linked: those with the same ``band``, which
-    ``n`` sets have. Returns ``described`` with ``component_id`` and ``kept``.
-    """
+    members = stored(members.join(shared, "band"))
     meets = members.groupBy("set_id").agg(F.sum("n").alias("meets"))
     hubs = stored(members.join(meets, "set_id").groupBy("band").agg(F.max_by("set_id", F.struct("meets", "set_id")).alias("hub")))
     pairs = members.join(hubs, "band").where("set_id <> hub")
     tested = stored(pairs.select(F.greatest("set_id", "hub").alias("a"), F.least("set_id", "hub").alias("b")).distinct())
 
     involved = stored(classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select("key", "text_hash", "set_id"))
-    own, named_ones, others = ["key", "text_hash"], involved.where("key is not null"), involved.where("key is null")
+    sets = read_sets(named, involved, width)
+
+    links = stored(similar(tested, sets, percent))
+    groups = stored(components(links))
+    rest = stored(_across_groups(members, groups, sets, percent).join(tested, ["a", "b"], "left_anti"))
+    more = stored(similar(rest, sets, percent))
+    if not more.isEmpty():
+        groups = stored(components(links.union(more)))
+
+    return labelled(described, classes, groups)
+
+
+def read_sets(named: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """Full sets, ``set_id`` and ``elements``, of the texts that ``wanted`` names by ``key`` and ``text_hash``."""
+    own, named_ones, others = ["key", "text_hash"], wanted.where("key is not null"), wanted.where("key is null")
     texts = in_slots(named.where("key is not null"), slots_of(named_ones, *own), *own).join(named_ones, own, "left_semi").select("text")
     # Texts without a key are found by their hashes alone, so copies are dropped first.
     unnamed = in_slots(named.where("key is null"), slots_of(others, "text_hash"), "text_hash").dropDuplicates(["text_hash"])
     texts = texts.union(unnamed.join(others, "text_hash", "left_semi").select("text"))
     sets = per_text(texts, width, "set_id long, elements array<long>", lambda x: (identity(x), x.view(np.int64)))
-    sets = stored(sets.dropDuplicates(["set_id"]))
+    return stored(sets.dropDuplicates(["set_id"]))
 
-    links = stored(_linked(tested, sets, percent))
-    groups = stored(components(links))
-    rest = stored(_across_groups(members, groups, sets, percent).join(tested, ["a", "b"], "left_anti"))
-    more = stored(_linked(rest, sets, percent))
-    if not more.isEmpty():
-        groups = stored(components(links.union(more)))
 
+def labelled(described: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Say for every described text which group its set is in, and which text of the group stays."""
     grouped = classes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "key", "text_hash", F.coalesce("component", "set_id").alias("component")
     )
@@ -233,11 +239,11 @@ def _across_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, perce
     total = F.col("n_shingles") + F.col("other_n_shingles")
     shared = F.least("common", "other_common") + F.size(F.coalesce(F.array_intersect("rare", "other_rare"), F.array().cast("array<bigint>")))
     fits = 100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles")
-    pairs = _meet(placed.where(F.col("n") <= SMALL_BAND), fits).union(_meet(stored(large), fits & (100 * shared >= percent * (total - shared))))
+    pairs = meet(placed.where(F.col("n") <= SMALL_BAND), fits).union(meet(stored(large), fits & (100 * shared >= percent * (total - shared))))
     return pairs.distinct()
 
 
-def _meet(placed: DataFrame, fits: Column) -> DataFrame:
+def meet(placed: DataFrame, fits: Column) -> DataFrame:
     """Pairs of a band's members that lie in different groups and fit."""
     few = placed.where("component <> largest")
     few = few.select("band", *(F.col(c).alias(f"other_{c}") for c in few.columns if c != "band"))

@@ -19,7 +19,7 @@ def test_similar_sets_share_a_signature(percent):
         other = np.unique(np.concatenate([rng.permutation(own)[drop:], rng.integers(0, 2**64, add, np.uint64)]))
         shared = len(np.intersect1d(own, other))
         if 100 * shared >= percent * (len(own) + len(other) - shared) and shared < max(len(own), len(other)):
-            found = [jaccard_join.signatures(s, frequent, percent) for s in (own, other)]
+            found = [jaccard_join.signatures(s, frequent, percent)[0] for s in (own, other)]
             assert np.intersect1d(*found).size
             close += 1
     assert close > 20
