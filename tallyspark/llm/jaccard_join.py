@@ -12,8 +12,8 @@ sufficiently similar sets have one in common. No link is missed.
   prefer the same ones. They prefer what few others have: a partition in which the
   set holds many features that aren't frequent. That keeps shared passages and empty
   partitions out of the signatures.
-- Sets that share a signature are compared partition by partition, by two bits of each
-  one's hash. Those that may differ in k or fewer are compared in full. Links are grouped.
+- Sets that share a signature are compared by short sketches, which rule out nearly all
+  that aren't similar. The others are compared in full, and links are grouped.
 """
 
 from __future__ import annotations
@@ -23,15 +23,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import components
-from tallyspark.llm.near_dedup import WordHashes, identity, labelled, meet, mix, per_text, read_sets, shingles, similar, text_hash
+from tallyspark.llm.near_dedup import WordHashes, identity, labelled, mix, per_text, read_sets, shingles, similar, text_hash
 from tallyspark.llm.storage import stored
 
 #: A shingle is frequent if one in so many texts has it. Changes the work, not the result.
 FREQUENT = 1000
+#: Sets that a task compares with as many others at a time.
+BLOCK = 4000
 #: Bits of the filter for signatures that several sets share. It is sent to all tasks, so this bounds its size: 16 MB.
 BITS = 1 << 27
 
@@ -59,8 +61,9 @@ def projections(elements: np.ndarray, percent: int) -> Iterator[tuple[int, int,
 def signatures(elements: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The PartEnum signatures of a set of 64-bit elements, and a sketch for each size band.
 
-    ``frequent`` is sorted. A sketch is the band's largest size and two bits of each
-    partition's hash.
+    ``frequent`` is sorted. A sketch is the band's largest size and about twice as many
+    bits: each tells whether an odd number of elements fall on it. Sets differ in at
+    least as many elements as their sketches in bits, and in few more if they are similar.
     """
     found, sketches = [np.zeros(0, np.uint64)], []
     at = np.minimum(np.searchsorted(frequent, elements), max(len(frequent) - 1, 0))
@@ -69,23 +72,28 @@ def signatures(elements: np.ndarray, frequent: np.ndarray, percent: int) -> tupl
     for top, k, partition, held in projections(elements, percent) if len(elements) else ():
         if k:  # else only equal sets are similar
             found.append(held[np.lexsort((held, -np.bincount(partition, worth, len(held))))[: k + 1]])
-        bits = np.zeros(-(-len(held) // 32) * 32, np.uint64)
-        bits[: len(held)] = held & np.uint64(3)
-        packed = (bits.reshape(-1, 32) << (2 * np.arange(32, dtype=np.uint64))).sum(1, dtype=np.uint64)
-        sketches.append(np.append(np.uint64(top), packed).view(np.int64))
+        odd = np.bincount((mix(elements + np.uint64(top)) % np.uint64(64 * -(-top // 32))).astype(np.int64), minlength=64 * -(-top // 32)) & 1
+        sketches.append(np.append(top, np.packbits(odd.astype(np.uint8)).view(np.int64)))
     return np.concatenate(found), sketches
 
 
+def _allowed(percent: int) -> Column:
+    """In how many elements two sets of ``n_a`` and ``n_b`` may differ and still be linked."""
+    return F.floor((F.col("n_a") + F.col("n_b")) * (100 - percent) / (100 + percent))
+
+
+def _differing(a: Column, b: Column) -> Column:
+    """In how many bits two sketches differ."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, more: n + more)
+
+
 def _close(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that differ in at most k partitions as far as their sketches tell: all similar ones and few others."""
+    """The pairs ``a``, ``b`` that may be linked as far as their sketches tell: all similar ones and few others."""
     a, b = (classes.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketches").alias(f"of_{side}")) for side in "ab")
     larger = F.when(F.col("n_a") >= F.col("n_b"), F.col("of_a")).otherwise(F.col("of_b"))[0]
     smaller = F.when(F.col("n_a") >= F.col("n_b"), F.col("of_b")).otherwise(F.col("of_a"))
-    pairs = pairs.join(a, "a").join(b, "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    pairs = pairs.select("a", "b", larger.alias("larger"), F.get(F.filter(smaller, lambda s: s[0] == larger[0]), F.lit(0)).alias("smaller"))
-    either = lambda x: x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
-    differing = F.aggregate(F.zip_with("larger", "smaller", lambda x, y: F.bit_count(either(x.bitwiseXOR(y)))), F.lit(0), lambda n, more: n + more)
-    return pairs.where(differing <= F.floor(2 * F.col("larger")[0] * (100 - percent) / (100 + percent))).select("a", "b")
+    smaller = F.get(F.filter(smaller, lambda s: s[0] == larger[0]), F.lit(0))  # null if too small
+    return pairs.join(a, "a").join(b, "b").where(_differing(larger, smaller) <= _allowed(percent)).select("a", "b")
 
 
 def _frequent(texts: DataFrame, width: int) -> np.ndarray:
@@ -158,13 +166,17 @@ def linked_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     many = shared.where("n > 2").select("band")
     crowd = stored(_having(described, many).distinct().join(many, "band"))
 
-    # First one set of each crowd is compared with the others, then what is still apart.
-    hubs = crowd.groupBy("band").agg(F.min("set_id").alias("hub"))
-    pairs = crowd.join(hubs, "band").where("set_id > hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
-    tested = stored(pairs.union(shared.where("n = 2").select("low", "high")).distinct())
+    # First one set of each crowd is compared with the others, then what is still apart. It is
+    # the set that meets most others, as the original of many edited copies does.
+    sizes = crowd.groupBy("band").agg(F.count("*").alias("n"))
+    meets = crowd.join(sizes, "band").groupBy("set_id").agg(F.sum("n").alias("meets"))
+    hubs = crowd.join(meets, "set_id").groupBy("band").agg(F.max_by("set_id", F.struct("meets", "set_id")).alias("hub"))
+    pairs = crowd.join(hubs, "band").where("set_id <> hub").select(F.greatest("hub", "set_id").alias("a"), F.least("hub", "set_id").alias("b"))
+    pairs = pairs.union(shared.where("n = 2").select("high", "low")).distinct()
+    tested = stored(_close(pairs, classes, percent))
     links, groups = _confirmed(tested, named, classes, width, percent)
-    apart = _apart(crowd, groups).join(tested, ["a", "b"], "left_anti")
-    more, _ = _confirmed(stored(apart), named, classes, width, percent)
+    apart = stored(_apart(crowd, groups, classes, percent).join(tested, ["a", "b"], "left_anti"))
+    more, _ = _confirmed(apart, named, classes, width, percent)
     if not more.isEmpty():
         groups = stored(components(links.union(more)))
     return labelled(described, classes, groups).select(F.col("key").alias(key), "n_shingles", "component_id")
@@ -172,17 +184,48 @@ def linked_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
 
 def _confirmed(pairs: DataFrame, named: DataFrame, classes: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The pairs that are similar, by their full sets, and the groups they form."""
-    pairs = stored(_close(pairs, classes, percent))
     involved = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     wanted = stored(classes.join(involved, "set_id", "left_semi").select("key", "text_hash", "set_id"))
     links = stored(similar(pairs, read_sets(named, wanted, width), percent))
     return links, stored(components(links))
 
 
-def _apart(crowd: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets that share a signature but no group."""
+def _apart(crowd: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a signature but no group, and that may be linked as far as their sketches tell.
+
+    Only such pairs are put out. Sets that share a signature with many others are
+    compared in blocks of BLOCK, so no task holds more of them than two blocks.
+    """
     placed = crowd.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
-    placed = stored(placed.join(mixed.where("groups > 1").select("band", "largest"), "band"))
-    return meet(placed, F.lit(True)).select(F.col("b").alias("a"), F.col("a").alias("b")).distinct()
+    placed = stored(placed.join(classes.select("set_id", "n_shingles", "sketches"), "set_id"))
+    # All sets with a signature have a sketch for the band of the largest.
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"), F.max(F.col("sketches")[0][0]).alias("top"))
+    mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.max("top").alias("top"), F.count("*").alias("groups"))
+    placed = placed.join(mixed.where("groups > 1").drop("groups"), "band").withColumn("sketch", F.filter("sketches", lambda s: s[0] == F.col("top"))[0])
+    placed = stored(placed.select("band", "n", "set_id", "component", F.col("component") != F.col("largest"), "n_shingles", "sketch").toDF("band", "n", "a", "in_a", "other", "n_a", "of_a"))
+
+    few = placed.where("n <= 32")
+    others = few.where("other").select("band", *[F.col(f"{c}a").alias(f"{c}b") for c in ("", "in_", "n_", "of_")])
+    few = few.join(others, "band").where((F.col("in_a") != F.col("in_b")) & (_differing(F.col("of_a"), F.col("of_b")) <= _allowed(percent))).select("a", "b")
+
+    many = placed.where("n > 32").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    own, each = F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    sides = many.withColumn("i", own).withColumn("j", each), many.where("other").withColumn("j", own).withColumn("i", each)
+    names = [["band", "i", "j", x, f"in_{x}", f"n_{x}", f"of_{x}"] for x in "ab"]
+    sides = [side.select(names[0]).toDF(*own).groupBy(own[:3]) for side, own in zip(sides, names)]
+
+    def compare(all_sets: pa.Table, others: pa.Table) -> pa.Table:
+        found = [np.zeros((0, 2), np.int64)]
+        if all_sets.num_rows and others.num_rows:
+            (a, in_a, n_a, bits_a), (b, in_b, n_b, bits_b) = (
+                (*[t[c].to_numpy() for c in own[3:6]], t[own[6]].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)) for t, own in zip((all_sets, others), names)
+            )
+            for k in range(len(b)):
+                differing = np.bitwise_count(bits_a ^ bits_b[k]).sum(1, dtype=np.int64)
+                near = (differing * (100 + percent) <= (n_a + n_b[k]) * (100 - percent)) & (in_a != in_b[k])
+                found.append(np.stack([a[near], np.full(near.sum(), b[k])], 1))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    many = sides[0].cogroup(sides[1]).applyInArrow(compare, "a long, b long")
+    return few.union(many).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

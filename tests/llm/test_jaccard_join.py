@@ -41,3 +41,16 @@ def test_odd_rows_and_chains(spark):
     chain = [(50 - i, " ".join(words[4 * i : 4 * i + 60])) for i in range(30)]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.linked_groups(spark.createDataFrame(chain, "doc_id long, text string")).collect()}
     assert got == brute_groups(chain, 5) and {c for _, c in got.values()} == {21}
+
+
+def test_many_edited_copies(spark, monkeypatch):
+    """Made-up copies of one text with words replaced: most pairs lie near the threshold, on either side."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 30)
+    rng, rows = np.random.default_rng(5), []
+    for i in range(150):
+        words = [f"w{k}" for k in range(240)]
+        for k in rng.integers(0, 240, 1 + i % 9):
+            words[k] = f"new{i}-{k}"
+        rows.append((i, " ".join(words)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.linked_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute_groups(rows, 5) and 1 < len({c for _, c in got.values()}) < 150
