@@ -240,13 +240,18 @@ def seasonal_profile(filled: DataFrame, min_months: int = SEASONAL_MIN_MONTHS) -
     )
 
 
+def _is_seasonal() -> Column:
+    """Whether a profile's season is strong enough to use. Spark ranks NaN above all numbers, so it is ruled out."""
+    return (F.col("strength") > SEASONAL_STRENGTH) & ~F.isnan("strength")
+
+
 def candidate_fits(filled: DataFrame, seasonal: DataFrame | None = None,
                    d: int | None = None, orders=None) -> DataFrame:
     """Every admissible ARMA candidate per series (one row each), on the
     seasonally adjusted values."""
     if seasonal is None:
         seasonal = seasonal_profile(filled)
-    strong = seasonal.filter(F.col("strength") > SEASONAL_STRENGTH).select("series_id", "indices")
+    strong = seasonal.filter(_is_seasonal()).select("series_id", "indices")
     adjusted = filled.join(strong, "series_id", "left").select(
         "series_id", "month",
         (F.col("total_sales") - F.coalesce(
@@ -291,7 +296,7 @@ def fit_models(filled: DataFrame, d: int | None = None, orders=None,
         seasonal = seasonal_profile(filled)
     best = choose_best(candidate_fits(filled, seasonal, d, orders))
     stats = _series_stats(filled)
-    strong = seasonal.filter(F.col("strength") > SEASONAL_STRENGTH).select(
+    strong = seasonal.filter(_is_seasonal()).select(
         "series_id", F.col("indices").alias("seasonal")
     )
     models = stats.join(best, "series_id", "left").join(strong, "series_id", "left")

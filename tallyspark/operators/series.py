@@ -53,11 +53,18 @@ def fill_series_gaps(series: DataFrame) -> DataFrame:
     calendar = spans.select(
         "series_id", F.explode(F.sequence("t0", "t1")).alias("t")
     )
-    joined = calendar.join(reported.select("series_id", "t", "total_sales"), ["series_id", "t"], "left")
+    return interpolated(calendar.join(reported.select("series_id", "t", "total_sales"), ["series_id", "t"], "left"))
+
+
+def interpolated(months: DataFrame) -> DataFrame:
+    """Fill null totals of consecutive months ``t`` by the straight line between the nearest known ones.
+
+    Before the first and after the last known month its value is repeated.
+    """
     known_t = F.when(F.col("total_sales").isNotNull(), F.col("t"))
     before = Window.partitionBy("series_id").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     after = Window.partitionBy("series_id").orderBy("t").rowsBetween(0, Window.unboundedFollowing)
-    framed = joined.select(
+    framed = months.select(
         "series_id", "t", "total_sales",
         F.last(known_t, ignorenulls=True).over(before).alias("t_prev"),
         F.last("total_sales", ignorenulls=True).over(before).alias("v_prev"),
@@ -65,12 +72,11 @@ def fill_series_gaps(series: DataFrame) -> DataFrame:
         F.first("total_sales", ignorenulls=True).over(after).alias("v_next"),
     )
     weight = F.try_divide(F.col("t") - F.col("t_prev"), F.col("t_next") - F.col("t_prev"))
-    interpolated = F.col("v_prev") + (F.col("v_next") - F.col("v_prev")) * weight
+    between = F.col("v_prev") + (F.col("v_next") - F.col("v_prev")) * weight
     return framed.select(
         "series_id",
         index_month(F.col("t")).alias("month"),
-        F.when(F.col("total_sales").isNull(), interpolated).otherwise(F.col("total_sales"))
-        .alias("total_sales"),
+        F.coalesce("total_sales", between, "v_prev", "v_next").alias("total_sales"),
         F.col("total_sales").isNull().alias("is_filled"),
     )
 

@@ -3,7 +3,7 @@ profile, decompose, fit, store, reload and forecast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import forecast, series, summaries
@@ -108,33 +108,36 @@ def forecast_accuracy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.accuracy_summary(scores, models)
 
 
+def _finite(value: Column) -> Column:
+    """The value, or null if it is ``nan`` or infinite."""
+    return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
+
+
 def sales_history(fact: DataFrame) -> DataFrame:
     """Total sales per calendar month from the first to the last month with rows.
 
-    Months inside the span without any fact row had no sales and count 0;
-    ``is_filled`` marks them.  Rows without an order date are not history,
-    and non-finite Sales (``nan``, ``inf`` in an export) are left out of the
-    sums so one unreadable amount cannot poison the model.
+    Amounts of ``nan`` or ``inf`` in an export are left out of the sums, so one
+    unreadable amount can't spoil its month. See :func:`monthly_history`.
     """
-    finite = fact.filter(~F.isnan("Sales") & (F.abs("Sales") < float("inf")))
-    return monthly_history(summaries.monthly_forecast_input(finite))
+    return monthly_history(summaries.monthly_forecast_input(fact.withColumn("Sales", _finite(F.col("Sales")))))
 
 
 def monthly_history(monthly: DataFrame) -> DataFrame:
-    """The history as :func:`sales_history` gives it, from monthly totals (``month``, ``total_sales``)."""
-    monthly = monthly.filter(F.col("month").isNotNull())
-    keyed = monthly.select(F.lit(TOTAL_SERIES_ID).cast("long").alias("series_id"), "month", "total_sales")
-    idx = series.month_index(F.col("month"))
-    span = keyed.groupBy("series_id").agg(F.min(idx).alias("t0"), F.max(idx).alias("t1"))
-    calendar = span.select("series_id", F.explode(F.sequence("t0", "t1")).alias("t")).select(
-        "series_id", series.index_month(F.col("t")).alias("month")
-    )
-    joined = calendar.join(keyed, ["series_id", "month"], "left")
-    return joined.select(
-        "series_id", "month",
-        F.coalesce("total_sales", F.lit(0.0)).alias("total_sales"),
-        F.col("total_sales").isNull().alias("is_filled"),
+    """The company's history as one series, from monthly totals (``month``, ``total_sales``).
+
+    Months without rows had no sales and count 0. A total that is null or not finite
+    is unknown and gets the straight-line value between its neighbours. ``is_filled``
+    marks both. Rows without a month are not history.
+    """
+    t = series.month_index(F.col("month"))
+    known = monthly.filter(F.col("month").isNotNull()).select(t.alias("t"), _finite(F.col("total_sales")).alias("known"), F.lit(True).alias("has_rows"))
+    calendar = known.agg(F.min("t").alias("t0"), F.max("t").alias("t1")).filter("t0 is not null").select(F.explode(F.sequence("t0", "t1")).alias("t"))
+    months = calendar.join(known, "t", "left").select(
+        F.lit(TOTAL_SERIES_ID).cast("long").alias("series_id"), "t", "known", F.when(F.col("has_rows"), F.col("known")).otherwise(0.0).alias("total_sales")
     )
+    filled = series.interpolated(months).drop("is_filled").fillna(0.0, ["total_sales"])
+    unknown = months.select(series.index_month(F.col("t")).alias("month"), F.col("known").isNull().alias("is_filled"))
+    return filled.join(unknown, "month").select("series_id", "month", "total_sales", "is_filled")
 
 
 def fit_sales_model(store: TableStore, history: DataFrame) -> DataFrame:

@@ -80,15 +80,15 @@ def _classify_and_count(lines: DataFrame) -> tuple[DataFrame, Observation]:
     return ingest.classify_lines(lines).observe(observation, *counts), observation
 
 
-def _record_rejects(store: TableStore, observation: Observation, run_time: datetime) -> None:
+def _record_rejects(store: TableStore, observation: Observation, run_time: datetime, load: str | None = None) -> None:
     counts = observation.get
     rows = [(reason, int(counts[reason]), run_time) for reason in ingest.REJECT_REASONS if counts.get(reason, 0)]
     schema = "reject_reason string, n_lines bigint, counted_at timestamp_ntz"
-    store.append(REJECT_COUNTS_TABLE, store.spark.createDataFrame(rows, schema))
+    store.append(REJECT_COUNTS_TABLE, store.spark.createDataFrame(rows, schema), load=load)
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, store: TableStore,
-                 mode: str = "append") -> DataFrame:
+                 mode: str = "append", load: str | None = None) -> DataFrame:
     """Load export lines into the fact table; return the rows this run added.
 
     One pass: the lines are parsed, the loaded rows are appended (or, with
@@ -98,7 +98,8 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store: TableStore,
     successful tasks only), so nothing is cached and nothing is parsed
     twice.  The counts are appended to the reject-count table.  The fact
     table is created with the fixed fact schema (the eight typed columns
-    plus ``loaded_at``) when missing.
+    plus ``loaded_at``) when missing.  A ``load`` id makes the append
+    repeatable: a second attempt replaces the rows and counts of the first.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
@@ -109,11 +110,11 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store: TableStore,
     rows = ingest.fact_rows(classified).withColumn("loaded_at", F.lit(run_time))
     rows = rows.select(*FACT_TABLE_SCHEMA.fieldNames())
     if mode == "append":
-        store.append(FACT_TABLE, rows, FACT_TABLE_SCHEMA)
+        store.append(FACT_TABLE, rows, FACT_TABLE_SCHEMA, load)
     else:
         typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_TABLE_SCHEMA.fields]
         store.replace(FACT_TABLE, rows.select(*typed))
-    _record_rejects(store, observation, run_time)
+    _record_rejects(store, observation, run_time, load)
     added = store.read(FACT_TABLE).filter(F.col("loaded_at") == F.lit(run_time))
     return added.select(*FACT_COLUMNS)
 

@@ -4,6 +4,10 @@ A :class:`TableStore` names tables under one root folder, one sub-folder per
 table. Each replace writes a new version folder and then points the table at
 it. Earlier versions stay, so frames that still read them keep working and a
 plan may read the table it replaces.
+
+An append may carry the id of its load. Its rows then lie in a folder of their own,
+which the table lists under that id: a load that is repeated after a failure takes
+the place of its first attempt, so its rows count once.
 """
 
 from __future__ import annotations
@@ -45,21 +49,25 @@ class TableStore:
         path, fs = self._pointer(name)
         return fs.exists(path)
 
-    def version_path(self, name: str) -> str:
-        """Folder of the table's current version."""
+    def _folders(self, name: str) -> dict[str, str]:
+        """The table's folders: its current version under the key ``""``, and each load's under the load's id."""
         path, fs = self._pointer(name)
         stream = fs.open(path)
         try:
-            version = bytes(self.spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+            text = bytes(self.spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
         finally:
             stream.close()
-        return f"{self.path(name)}/{version}"
+        return {load: folder for folder, _, load in (line.partition(" ") for line in text.split("\n"))}
 
-    def _point_to(self, name: str, version: str) -> None:
+    def version_path(self, name: str) -> str:
+        """Folder of the table's current version."""
+        return f"{self.path(name)}/{self._folders(name)['']}"
+
+    def _point_to(self, name: str, folders: dict[str, str]) -> None:
         path, fs = self._pointer(name)
         out = fs.create(path, True)
         try:
-            out.write(bytearray(version.encode()))
+            out.write(bytearray("\n".join(f"{folder} {load}".rstrip() for load, folder in folders.items()).encode()))
         finally:
             out.close()
 
@@ -68,7 +76,7 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         with session.listing_parallelism(self.spark):
-            df = reader.parquet(self.version_path(name))
+            df = reader.parquet(*[f"{self.path(name)}/{folder}" for folder in self._folders(name).values()])
         if schema is not None:
             # Partitioned tables put the partition column last; select by name.
             df = df.select(*schema.fieldNames())
@@ -79,14 +87,22 @@ class TableStore:
         version = f"version-{uuid4().hex}"
         writer = df.write.partitionBy(partition_by) if partition_by else df.write
         writer.parquet(f"{self.path(name)}/{version}")
-        self._point_to(name, version)
+        self._point_to(name, {"": version})
         return self.read(name, df.schema)
 
-    def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> None:
-        """Append ``df`` to ``name``, creating it with ``schema`` if missing."""
+    def append(self, name: str, df: DataFrame, schema: T.StructType | None = None, load: str | None = None) -> None:
+        """Append ``df`` to ``name``, creating it with ``schema`` if missing.
+
+        Appending again with the same ``load``, an id without line breaks, replaces
+        the rows of that load.
+        """
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        if self.exists(name):
+        if not self.exists(name):
+            self.replace(name, df if load is None else df.limit(0))
+        elif load is None:
             df.write.mode("append").parquet(self.version_path(name))
-        else:
-            self.replace(name, df)
+        if load is not None:
+            folder = f"load-{uuid4().hex}"
+            df.write.parquet(f"{self.path(name)}/{folder}")
+            self._point_to(name, self._folders(name) | {load: folder})

@@ -1,12 +1,13 @@
 """Jobs that write tables: the daily refresh, the stored model, incremental months."""
 
+import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import ingest
-from tallyspark.plans import forecasting, refresh, reports
+from tallyspark.plans import forecasting, refresh, reports, steps
 from tallyspark.sources.tables import TableStore
 from tests.conftest import DATA_ROOT
 
@@ -23,18 +24,62 @@ def test_refresh_all_counts(spark):
                         "profit_analysis", "high_value_orders", "forecast_model", "forecast_results"}
 
 
-def test_retry_once():
-    calls = []
+def _export(sales, row_id="new-1"):
+    """A made-up export line of 1 March 2019."""
+    return f"{row_id},NE-1,3/1/2019,3/2/2019,Air,C,N,S,US,X,Y,1,E,P,Office,Paper,Pen,{sales},1,0,5"
 
-    def flaky():
-        calls.append(1)
-        if len(calls) == 1:
+
+def _small_refresh(spark, tmp_path, run_id, sales=("10", "inf", "nan"), **options):
+    """Refresh a store of its own, with a few years of facts and some exports."""
+    store = TableStore(spark, str(tmp_path))
+    if not store.exists(reports.FACT_TABLE):
+        store.replace(reports.FACT_TABLE, reports.load_facts(spark, SMALL))
+    lines = [("a.csv", i + 1, line) for i, line in enumerate(["header", *map(_export, sales)])]
+    exports = spark.createDataFrame(lines, "file_name string, line_no long, line string").selectExpr("*", "timestamp_ntz'2019-03-03 00:00:00' AS landed_at")
+    return store, {r.table_name: (r.n_attempts, r.n_rows) for r in refresh.refresh(store, exports, run_id, **options).collect()}
+
+
+def test_unreadable_amounts_leave_forecasts_finite(spark, tmp_path):
+    store, _ = _small_refresh(spark, tmp_path, "one")
+    months = {r.month: r.total_sales for r in store.read("sales_forecast_data").collect()}
+    assert any(v != v for v in months.values())
+    rows = store.read(forecasting.RESULTS_TABLE).collect()
+    assert len(rows) == 6
+    assert all(math.isfinite(v) for r in rows for v in (r.forecast_value, r.standard_error, r.lower_bound, r.upper_bound))
+    assert max(r.forecast_value for r in rows) > 0
+
+
+def test_failed_steps_are_tried_again_alone(spark, tmp_path):
+    """Every step fails once after its work is done; the tables end up as after a clean run."""
+    def fail_first(step, attempt):
+        if attempt == 1:
+            raise RuntimeError("made-up failure for the test")
+
+    (clean_store, clean), (store, retried) = _small_refresh(spark, tmp_path / "a", "one"), _small_refresh(spark, tmp_path / "b", "one", before_finish=fail_first)
+    assert {n: rows for n, (_, rows) in clean.items()} == {n: rows for n, (_, rows) in retried.items()}
+    assert {a for a, _ in clean.values()} == {1} and {a for a, _ in retried.values()} == {2}
+    for name in [reports.FACT_TABLE, "monthly_sales", forecasting.RESULTS_TABLE]:
+        tables = [sorted(map(repr, s.read(name).drop("loaded_at").collect())) for s in (clean_store, store)]
+        assert tables[0] == tables[1]
+    counts = [s.read("ingest_reject_counts").count() for s in (clean_store, store)]
+    assert counts[0] == counts[1]
+    _, again = _small_refresh(spark, tmp_path / "b", "one")
+    assert again == retried
+    _, later = _small_refresh(spark, tmp_path / "b", "two")
+    assert later["fact"] == (1, retried["fact"][1] + 3)
+
+
+def test_what_depends_on_a_failed_step_waits(spark, tmp_path):
+    def fail_input(step, attempt):
+        if step == "sales_forecast_data" and attempt <= 2:
             raise RuntimeError("made-up failure for the test")
-        return "done"
 
-    assert refresh.run_with_retry(flaky) == "done" and len(calls) == 2
-    with pytest.raises(RuntimeError):
-        refresh.run_with_retry(lambda: (_ for _ in ()).throw(RuntimeError("always")))
+    with pytest.raises(steps.StepFailure, match="sales_forecast_data, sales_forecast_model, sales_forecast_results"):
+        _small_refresh(spark, tmp_path, "one", before_finish=fail_input)
+    record = steps.RunRecord(TableStore(spark, str(tmp_path)), "one")
+    assert record.attempts("sales_forecast_model") == 0 and record.finished("high_value_orders")
+    _, got = _small_refresh(spark, tmp_path, "one", before_finish=fail_input)
+    assert got["monthly_forecast_input"][0] == 3 and got["forecast_results"] == (1, 6) and got["fact"][0] == 1
 
 
 def test_stored_model_forecasts_the_same(spark):
