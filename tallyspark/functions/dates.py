@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from tallyspark.functions.staging import stage
 from tallyspark.functions.text import py_strip
 
+#: The layouts in the order in which they are tried.
+LAYOUTS = ("M-D-YYYY", "D-M-YYYY", "YYYY-M-D", "M/D/YYYY", "D/M/YYYY", "YYYY/M/D", "M-D-YY", "D-M-YY")
+
 # Year last with four digits, year first with four digits, or (with dashes only) year last with two.
 _SHAPE = r"^(?:[0-9]{1,2}([-/])[0-9]{1,2}\1[0-9]{4}|[0-9]{4}([-/])[0-9]{1,2}\2[0-9]{1,2}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{2})\z"
 

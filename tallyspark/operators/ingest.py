@@ -123,12 +123,17 @@ def normalize_dates(lines: DataFrame) -> DataFrame:
 def fact_rows(classified: DataFrame, *keep: str) -> DataFrame:
     """Typed fact rows of the loaded lines, plus any ``keep`` columns."""
     loaded = with_order_dates(classified.filter(F.col("status") == LOADED))
+    return typed_rows(loaded.withColumnsRenamed({"order_date": "Order_Date", "ship_date": "Ship_Date"}), *keep)
+
+
+def typed_rows(loaded: DataFrame, *keep: str) -> DataFrame:
+    """Typed fact rows of loaded lines whose ``Order_Date`` and ``Ship_Date`` are known, plus any ``keep`` columns."""
     return loaded.select(
         *keep,
         field(0).alias("Row_ID"),
         field(1).alias("Order_ID"),
-        F.col("order_date").alias("Order_Date"),
-        F.col("ship_date").alias("Ship_Date"),
+        "Order_Date",
+        "Ship_Date",
         F.col("sales").alias("Sales"),
         F.col("quantity").alias("Quantity"),
         F.col("profit").alias("Profit"),

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import facts, ingest, profiles
+from tallyspark.operators import facts, ingest, layouts, profiles, upkeep
 from tallyspark.plans.reports import FACT_TABLE, load_facts
 from tallyspark.schemas import EXPORT_LINES, FACT_COLUMNS, FACT_TABLE as FACT_TABLE_SCHEMA
 from tallyspark.sources.exports import read_export_files
@@ -18,6 +18,10 @@ QUARANTINE_TABLE = "export_quarantine"
 REJECT_COUNTS_TABLE = "ingest_reject_counts"
 #: Rows of the last file ingest, with the file and line they came from.
 LANDED_ROWS_TABLE = "landed_rows"
+#: Parsed lines of the last ingest by file layouts, with every reading of their dates, and its rows.
+LAYOUT_READINGS_TABLE, LAYOUT_ROWS_TABLE = "layout_readings", "layout_rows"
+#: Period totals that merges keep up to date, and the rows that the last such merge took away and added.
+TOTALS_TABLE, CHANGES_TABLE = "period_totals", "merge_changes"
 #: The rows that the last upsert merged.
 UPSERT_TABLE = "upsert_rows"
 
@@ -143,6 +147,24 @@ def ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def ingest_with_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append ``data_dir``'s export lines to the fact table, with one date layout per file.
+
+    Returns the loaded rows with their file, line and its layout. The lines are parsed
+    once, into a table that the layouts are then chosen from. :func:`ingest_export_lines`
+    reads every date by itself instead.
+    """
+    store, run_time = TableStore(spark), datetime.now()
+    classified, observation = _classify_and_count(load_export_lines(spark, data_dir))
+    loaded = classified.filter(F.col("status") == ingest.LOADED)
+    parsed = layouts.with_readings(loaded).select("file_name", "line_no", "landed_at", "fields", "sales", "quantity", "profit", "order_dates", "ship_dates")
+    dated = layouts.with_file_dates(store.replace(LAYOUT_READINGS_TABLE, parsed))
+    rows = store.replace(LAYOUT_ROWS_TABLE, ingest.typed_rows(dated, "file_name", "line_no", "date_layout"))
+    store.append(FACT_TABLE, rows.withColumn("loaded_at", F.lit(run_time)), FACT_TABLE_SCHEMA)
+    _record_rejects(store, observation, run_time)
+    return rows
+
+
 def upsert_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge ``data_dir``'s export rows into its fact rows by ``Row_ID`` and
     write the result as the warehouse fact table.
@@ -162,3 +184,34 @@ def upsert_into(store: TableStore, fact: DataFrame, lines: DataFrame) -> DataFra
     )
     winners = store.replace(UPSERT_TABLE, facts.latest_incoming(incoming))
     return store.replace(FACT_TABLE, facts.merge_rows(fact, winners))
+
+
+def merge_with_summaries(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Merge export ``lines`` into the stored fact table and correct the summaries by the changed rows.
+
+    The merge puts the rows it takes away and those it adds into a table of changes.
+    Only these are read to bring the period totals up to date, from which
+    ``monthly_sales`` and ``yearly_sales`` follow. Returns the rows of both.
+    """
+    before = store.read(FACT_TABLE, FACT_TABLE_SCHEMA)
+    upsert_into(store, before, lines)
+    winners = store.read(UPSERT_TABLE)
+    removed = before.join(winners.select("Row_ID"), "Row_ID", "left_semi").select(*FACT_COLUMNS, F.lit(-1).alias("sign"))
+    changes = store.replace(CHANGES_TABLE, removed.unionByName(winners.select(*FACT_COLUMNS, F.lit(1).alias("sign"))))
+
+    totals = upkeep.merged_totals(store.read(TOTALS_TABLE).drop("n_removed", "n_added"), upkeep.period_totals(changes, F.col("sign")))
+    totals = store.replace(TOTALS_TABLE, totals)
+    monthly, yearly = upkeep.summary(totals, "year", "month"), upkeep.summary(totals, "year")
+    store.replace("monthly_sales", monthly.drop("n_removed", "n_added"))
+    store.replace("yearly_sales", yearly.drop("n_removed", "n_added"))
+    yearly = yearly.withColumn("month", F.lit(None).cast("long"))
+    both = monthly.withColumn("grain", F.lit("month")).unionByName(yearly.withColumn("grain", F.lit("year")))
+    return both.select("grain", *monthly.columns)
+
+
+def summaries_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize ``data_dir``'s facts, then merge its exports and correct the summaries by the changed rows."""
+    store = TableStore(spark)
+    fact = store.replace(FACT_TABLE, load_facts(spark, data_dir))
+    store.replace(TOTALS_TABLE, upkeep.period_totals(fact))
+    return merge_with_summaries(store, load_export_lines(spark, data_dir))
