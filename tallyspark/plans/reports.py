@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import facts, summaries
+from tallyspark.operators import clustering, facts, sketches, summaries
 from tallyspark.schemas import FACT_COLUMNS
 from tallyspark.schemas import FACT_TABLE as FACT_TABLE_SCHEMA
 from tallyspark.sources.tables import TableStore, read_source
@@ -178,6 +178,36 @@ def partitioned_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace(PARTITIONED_FACT_TABLE, clustered, partition_by="Order_Date")
 
 
+CLUSTERED_FACT_TABLE = "sales_data_clustered"
+
+
+def clustered_copy(spark: SparkSession, data_dir: str, n_files: int = 64) -> DataFrame:
+    """Copy the fact rows into ``n_files`` files that can be skipped by day and by order.
+
+    Returns one row per file with its rows and its smallest and largest day and order.
+    Writing again replaces the earlier copy.
+    """
+    store = TableStore(spark)
+    numbers = iter(range(2))
+    dealt = lambda df: store.replace(f"{CLUSTERED_FACT_TABLE}_pass_{next(numbers)}", df)
+    placed = clustering.with_file(load_facts(spark, data_dir), "Order_Date", "Order_ID", n_files, dealt)
+    copy = store.replace(CLUSTERED_FACT_TABLE, placed.repartition(n_files, "file_no").sortWithinPartitions("file_no", "Order_Date", "Order_ID"), partition_by="file_no")
+    day, order = F.col("Order_Date"), F.col("Order_ID")
+    return copy.groupBy("file_no").agg(
+        F.count("*").alias("n_rows"), F.min(day).alias("min_order_date"), F.max(day).alias("max_order_date"),
+        F.min(order).alias("min_order_id"), F.max(order).alias("max_order_id"),
+    )
+
+
+DAY_TABLE = "sales_days"
+
+
+def rolling_30_day_kpis(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Store one summary row per order day and answer the window before each day from them."""
+    stored = _replace(spark, DAY_TABLE, sketches.day_summaries(load_facts(spark, data_dir)))
+    return sketches.rolling_figures(stored, days).select("day", "n_rows", "total_sales", "n_orders_approx", "p50_sales", "p90_sales")
+
+
 DEFAULT_RANGE = (date(2017, 11, 1), date(2017, 11, 30))
 
 
