@@ -10,11 +10,12 @@ per length and so doesn't grow with the corpus.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,13 @@ from pyspark.sql.window import Window
 
 from tallyspark.llm import vocabulary
 from tallyspark.llm.batches import slices
+from tallyspark.llm.encoding import encoder
 from tallyspark.llm.storage import partitions, stored
 
+#: The fast tokenizer fails on about a million white-space characters in a row, so texts with this many go another way.
+BLANKS = 100_000
+_BLANKS = re.compile(rf"\s{{{BLANKS}}}")
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> tiktoken.Encoding:
@@ -48,21 +54,28 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int, key: str = "doc_id", tex
 
     quarter = max(1, capacity // 4)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _tokenizer(tokenizer)
         for batch in batches:
-            keys = iter(batch["key"])
-            for some in slices(batch["text"]):
-                rows = []
+            row = 0
+            for some in slices(batch["text"].to_pylist()):
+                pieces = []
                 for own in some:
-                    ids = np.append(known.encode_to_numpy(own, allowed_special="all"), end).astype("<u4")
-                    name = next(keys)
+                    if len(own) > BLANKS and _BLANKS.search(own):
+                        ids = np.frombuffer(encoder(tokenizer).encode([own])[0], "<u4")
+                    else:
+                        ids = known.encode_to_numpy(own, allowed_special="all")
+                    ids = np.append(ids, end).astype("<u4")
                     edges = sorted({*range(0, len(ids), capacity), len(ids) // quarter * quarter, len(ids)})
-                    rows += [(name, a, b - a, ids[a:b].tobytes(), len(ids)) for a, b in zip(edges, edges[1:])]
-                yield pd.DataFrame(rows, columns=schema.names).astype({"key": batch["key"].dtype})
+                    pieces += [(row, a, b - a, ids[a:b].tobytes(), len(ids)) for a, b in zip(edges, edges[1:])]
+                    row += 1
+                rows, *made = zip(*pieces)
+                # Keys stay in Arrow: by way of pandas, whole numbers beside nulls would become floats.
+                made = [pa.array(column, kind) for column, kind in zip(made, (pa.int64(), pa.int64(), pa.binary(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(rows)), *made], schema.names)
 
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType)]).add("start", "long").add("length", "long").add("ids", "binary").add("doc_tokens", "long")
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(run, schema).withColumnRenamed("key", key)
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, schema).withColumnRenamed("key", key)
 
 
 def _fill(counts: dict[int, int], room: int) -> dict[int, int]:

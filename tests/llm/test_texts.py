@@ -3,6 +3,7 @@
 import os
 import re
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -153,6 +154,28 @@ def test_packed_sequences_are_full_and_whole(docs, odd_docs, capacity):
     assert packing.pack(docs.limit(0), queries.tokenizer(), capacity).count() == 0
 
 
+def test_packed_ids_are_those_of_the_library(spark, docs, odd_docs):
+    """Also for texts with very many blanks, and for null, repeated and very large ids."""
+    known, capacity = Tokenizer.from_file(queries.tokenizer()), 2048
+    extra = [(2**60 + 1, "a" + " " * 2_000_000 + "b"), (None, "\n" * 1_200_000), (2**60 + 1, "other text"), (None, None)]
+    table = docs.select("doc_id", "text").union(odd_docs.select("doc_id", "text")).union(spark.createDataFrame(extra, "doc_id long, text string"))
+    want = Counter()
+    for doc_id, text in table.collect():
+        ids = [*known.encode(text or "", add_special_tokens=False).ids, 1]
+        want[(doc_id, len(ids), crc32(np.array(ids[:capacity], "<u4").tobytes()) if len(ids) <= capacity // 4 else None)] += 1
+    got = Counter()
+    pieces = packing.pack(table, queries.tokenizer(), capacity).collect()
+    for r in pieces:
+        if r.start == 0:
+            got[(r.doc_id, r.doc_tokens, r.ids_crc32 if r.length == r.doc_tokens <= capacity // 4 else None)] += 1
+    assert got == want
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    for r in pieces:
+        if r.doc_id in texts and r.doc_id > 10 and r.doc_tokens > capacity // 4:
+            ids = [*known.encode(texts[r.doc_id], add_special_tokens=False).ids, 1]
+            assert r.ids_crc32 == crc32(np.array(ids[r.start : r.start + r.length], "<u4").tobytes())
+
+
 def test_plan_fills_sequences():
     counts = {7: 3, 5: 10, 3: 10, 1: 4}
     plan = packing.plan(counts, 10)
