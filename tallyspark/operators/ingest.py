@@ -50,33 +50,32 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     them for the lines that need them.
     """
     df = stage(spread(lines), fields=split_fields(F.col("line")))
-    df = stage(
-        df,
-        _first=py_strip(F.coalesce(field(0), F.lit(""))),
-        _sales_text=amounts.clean_amount_text(field(17)),
-        _quantity_text=amounts.clean_amount_text(field(18)),
-        _profit_text=amounts.clean_amount_text(field(20)),
-    )
-    df = stage(
-        df,
-        _sales=amounts.amount_from_clean(F.col("_sales_text")),
-        _quantity=amounts.amount_from_clean(F.col("_quantity_text")),
-        _profit=amounts.amount_from_clean(F.col("_profit_text")),
-    )
-    quantity = amounts.quantity_from_value(F.col("_quantity"))
-    amounts_ok = F.col("_sales").isNotNull() & quantity.isNotNull() & F.col("_profit").isNotNull()
+    df = with_amounts(stage(df, _first=py_strip(F.coalesce(field(0), F.lit("")))))
     empty = strip_line_end(F.coalesce(F.col("line"), F.lit(""))) == ""
     status = (
         F.when((F.col("line_no") == 1) | empty, SKIPPED)
         .when(F.size("fields") < N_FIELDS, SHORT_ROW)
         .when(F.lower(F.col("_first")).isin(*HEADER_IDS), HEADER_OR_BLANK_ID)
-        .when(~amounts_ok, BAD_NUMBER)
+        .when(~F.col("amounts_ok"), BAD_NUMBER)
         .otherwise(LOADED)
     )
     return df.select(
         *lines.columns,
         "fields",
         status.alias("status"),
+        "amounts_ok", "sales", "quantity", "profit",
+    )
+
+
+def with_amounts(df: DataFrame) -> DataFrame:
+    """Read ``sales``, ``quantity`` and ``profit`` from ``fields``; all are null unless all can be read (``amounts_ok``)."""
+    places = {"_sales": 17, "_quantity": 18, "_profit": 20}
+    read = stage(df, **{f"{name}_text": amounts.clean_amount_text(field(i)) for name, i in places.items()})
+    read = stage(read, **{name: amounts.amount_from_clean(F.col(f"{name}_text")) for name in places})
+    quantity = amounts.quantity_from_value(F.col("_quantity"))
+    amounts_ok = F.col("_sales").isNotNull() & quantity.isNotNull() & F.col("_profit").isNotNull()
+    return read.select(
+        *df.columns,
         amounts_ok.alias("amounts_ok"),
         F.when(amounts_ok, F.col("_sales")).alias("sales"),
         F.when(amounts_ok, quantity).alias("quantity"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import forecast, series, summaries
+from tallyspark.operators import breaks, forecast, reconcile, series, summaries
 from tallyspark.plans.reports import load_facts
 from tallyspark.schemas import MONTHLY_SERIES
 from tallyspark.sources.tables import TableStore, read_source
@@ -70,6 +70,25 @@ def forecast_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def finite_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regularised series, without reported totals of ``nan`` or infinity."""
+    reported = load_series(spark, data_dir)
+    return series.fill_series_gaps(reported.withColumn("total_sales", _finite(F.col("total_sales"))))
+
+
+def series_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of steady level and trend of every store series."""
+    return breaks.trend_breaks(finite_series(spark, data_dir))
+
+
+def forecast_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every current store and the company so that the stores add up to the total, and store the rows."""
+    store = TableStore(spark)
+    histories = store.replace("reconciled_histories", reconcile.histories(finite_series(spark, data_dir)))
+    base = store.replace("reconciled_base_forecasts", reconcile.base_forecasts(histories))
+    return store.replace("reconciled_forecasts", reconcile.reconciled(base))
+
+
 FILLED_SERIES_TABLE = "series_filled"
 SEASONAL_TABLE = "series_seasonal_profile"
 BACKTEST_MODEL_TABLE = "series_backtest_models"

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import facts, ingest, layouts, profiles, upkeep
+from tallyspark.operators import customers, facts, ingest, layouts, profiles, repair, upkeep
 from tallyspark.plans.reports import FACT_TABLE, load_facts
 from tallyspark.schemas import EXPORT_LINES, FACT_COLUMNS, FACT_TABLE as FACT_TABLE_SCHEMA
 from tallyspark.sources.exports import read_export_files
@@ -20,6 +20,8 @@ REJECT_COUNTS_TABLE = "ingest_reject_counts"
 LANDED_ROWS_TABLE = "landed_rows"
 #: Parsed lines of the last ingest by file layouts, with every reading of their dates, and its rows.
 LAYOUT_READINGS_TABLE, LAYOUT_ROWS_TABLE = "layout_readings", "layout_rows"
+#: Every export line with its status, and the rejected ones with their repairs, of the last repair run.
+CLASSIFIED_TABLE, REPAIR_TABLE = "classified_lines", "line_repairs"
 #: Period totals that merges keep up to date, and the rows that the last such merge took away and added.
 TOTALS_TABLE, CHANGES_TABLE = "period_totals", "merge_changes"
 #: The rows that the last upsert merged.
@@ -77,6 +79,32 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore(spark).replace(QUARANTINE_TABLE, bad)
 
 
+def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the rejected lines that can be repaired; all others stay in the quarantine table.
+
+    Returns one row per rejected line. ``data_dir``'s export lines are parsed once, into
+    a table that the known values and the rejected lines are then read from.
+    """
+    store, run_time = TableStore(spark), datetime.now()
+    classified = store.replace(CLASSIFIED_TABLE, ingest.classify_lines(load_export_lines(spark, data_dir)))
+    rejected = classified.filter(F.col("status").isin(*ingest.REJECT_REASONS)).withColumnRenamed("status", "reject_reason")
+    rejected = rejected.select("file_name", "line_no", "line", "reject_reason", "landed_at")
+    judged = store.replace(REPAIR_TABLE, repair.with_repairs(rejected, repair.repaired_lines(classified)))
+    store.replace(QUARANTINE_TABLE, judged.filter("not is_repaired").select(rejected.columns))
+    store.append(FACT_TABLE, judged.filter("is_repaired").withColumn("loaded_at", F.lit(run_time)), FACT_TABLE_SCHEMA)
+    return judged.select("file_name", "line_no", "reject_reason", "is_repaired", *FACT_COLUMNS)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_retention(load_export_lines(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
+    """Product pairs of at least ``min_orders`` orders. The orders' products are stored once, as they are read often."""
+    baskets = TableStore(spark).replace("order_products", customers.order_products(load_export_lines(spark, data_dir)))
+    return customers.products_bought_together(baskets, min_orders)
+
+
 def _classify_and_count(lines: DataFrame) -> tuple[DataFrame, Observation]:
     """Classified lines, and their rejects by reason, counted while the lines are written."""
     observation = Observation("ingest_rejects")
