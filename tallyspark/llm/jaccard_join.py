@@ -197,18 +197,21 @@ def _apart(crowd: DataFrame, groups: DataFrame, classes: DataFrame, percent: int
     compared in blocks of BLOCK, so no task holds more of them than two blocks.
     """
     placed = crowd.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    placed = stored(placed.join(classes.select("set_id", "n_shingles", "sketches"), "set_id"))
-    # All sets with a signature have a sketch for the band of the largest.
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"), F.max(F.col("sketches")[0][0]).alias("top"))
-    mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.max("top").alias("top"), F.count("*").alias("groups"))
-    placed = placed.join(mixed.where("groups > 1").drop("groups"), "band").withColumn("sketch", F.filter("sketches", lambda s: s[0] == F.col("top"))[0])
-    placed = stored(placed.select("band", "n", "set_id", "component", F.col("component") != F.col("largest"), "n_shingles", "sketch").toDF("band", "n", "a", "in_a", "other", "n_a", "of_a"))
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+    placed = placed.join(mixed.where("groups > 1").drop("groups"), "band").withColumn("other", F.col("component") != F.col("largest"))
+    placed = stored(placed.select("band", "n", F.col("set_id").alias("a"), F.col("component").alias("in_a"), "other"))
 
     few = placed.where("n <= 32")
-    others = few.where("other").select("band", *[F.col(f"{c}a").alias(f"{c}b") for c in ("", "in_", "n_", "of_")])
-    few = few.join(others, "band").where((F.col("in_a") != F.col("in_b")) & (_differing(F.col("of_a"), F.col("of_b")) <= _allowed(percent))).select("a", "b")
+    others = few.where("other").select("band", F.col("a").alias("b"), F.col("in_a").alias("in_b"))
+    few = few.join(others, "band").where("in_a <> in_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    few = _close(few, classes, percent)
 
-    many = placed.where("n > 32").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    many = placed.where("n > 32").join(classes.select(F.col("set_id").alias("a"), F.col("n_shingles").alias("n_a"), "sketches"), "a")
+    # All sets with a signature have a sketch for the band of the largest.
+    tops = many.groupBy("band").agg(F.max(F.col("sketches")[0][0]).alias("top"))
+    many = many.join(tops, "band").withColumn("of_a", F.filter("sketches", lambda s: s[0] == F.col("top"))[0]).drop("sketches", "top")
+    many = stored(many.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")))
     own, each = F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     sides = many.withColumn("i", own).withColumn("j", each), many.where("other").withColumn("j", own).withColumn("i", each)
     names = [["band", "i", "j", x, f"in_{x}", f"n_{x}", f"of_{x}"] for x in "ab"]
