@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.storage import in_slots, slots_of, stored
+from tallyspark.llm.storage import in_slots, safe_names, slots_of, stored
 
 #: Characters in a prefix hash.
 PREFIX = 64
@@ -56,11 +56,13 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", h
     normalised text. That hash is null for texts that needed no full hash, unless
     ``hash_all`` asks for it. If rows repeat both key and text, one of them is kept.
     """
+    docs, name = docs.select(F.col(key).alias("own_key"), F.col(text).alias("own_text")), key
+    key, text = "own_key", "own_text"
     hashed, alone = _divide(docs, text)
     copies = _rank(hashed.select(key, "_hash"), key).withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int"))))
     kept = (F.col("_row") == 1) & F.col("_key").eqNullSafe(F.col("keep_id"))
     whole = F.sha2(normalised(text), 256) if hash_all else F.lit(None).cast("string")
-    return copies.select(F.col("_key").alias(key), "keep_id", "group_size", kept.alias("kept"), F.col("_hash").alias("text_sha256")).union(
+    return copies.select(F.col("_key").alias(name), "keep_id", "group_size", kept.alias("kept"), F.col("_hash").alias("text_sha256")).union(
         alone.select(key, F.col(key).alias("keep_id"), F.lit(1).cast("long"), F.lit(True), whole)
     )
 
@@ -71,10 +73,13 @@ def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Only rows that may have a copy are shuffled. If rows repeat both key and
     text, any one of them stays.
     """
+    columns = docs.columns
+    docs, names = safe_names(docs)
+    key, text = names[key], names[text]
     hashed, alone = _divide(docs, text)
     chosen = stored(_rank(hashed.select(key, "_hash"), key).where(F.col("_key").eqNullSafe(F.col("keep_id"))))
     chosen = chosen.select(F.col("_hash").alias("_of"), "_key", "_rows")
     same = (F.col("_hash") == F.col("_of")) & F.col(key).eqNullSafe(F.col("_key"))
     once = hashed.join(chosen.where("_rows = 1"), same, "left_semi")
     again = hashed.join(chosen.where("_rows > 1"), same, "left_semi").dropDuplicates(["_hash"])
-    return once.union(again).drop("_hash").union(alone)
+    return once.union(again).drop("_hash").union(alone).toDF(*columns)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import components
-from tallyspark.llm.storage import in_slots, slots_of, stored
+from tallyspark.llm.storage import in_slots, safe_names, slots_of, stored
 
 #: Registers, and rows per band. At a similarity of 0.8, 64 bands of 8 rows miss 1 pair in 100,000.
 REGISTERS = 512
@@ -256,9 +256,12 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     Rows go by key and text, so others that share the key, or have none either, stay.
     """
+    columns = docs.columns
+    docs, names = safe_names(docs)
+    key, text = names[key], names[text]
     gone = _grouped(docs, key, text, width, percent).where(~F.col("kept"))
     gone = stored(gone.select(F.col("key").alias("_gone"), F.col("text_hash").alias("_gone_text")))
     slots, own = slots_of(gone, "_gone", "_gone_text"), (F.col(key), text_hash(text))
     same = own[0].eqNullSafe(F.col("_gone")) & (own[1] == F.col("_gone_text"))
     rest = in_slots(docs, slots, *own).join(gone, same, "left_anti")
-    return in_slots(docs, slots, *own, how="left_anti").union(rest)
+    return in_slots(docs, slots, *own, how="left_anti").union(rest).toDF(*columns)

@@ -15,7 +15,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.storage import in_slots, slots_of, stored
+from tallyspark.llm.storage import in_slots, safe_names, slots_of, stored
 
 SPANS = "array<struct<start: int, rule: int, end: int>>"
 
@@ -90,6 +90,9 @@ def find_secrets(docs: DataFrame, ledger: DataFrame | None = None, text: str = "
     (its number) and ``end`` in characters, end exclusive; texts without secrets
     have an empty array. All rows and other columns stay.
     """
+    columns = [c for c in docs.columns if c != "secret_spans"]
+    docs, names = safe_names(docs.select(columns))
+    text = names[text]
     known = scan_blobs(docs, ledger, text, rules)
     if ledger is not None:
         known = known.unionByName(ledger.where(F.col("rules") == version(rules)).select(known.columns))
@@ -98,8 +101,8 @@ def find_secrets(docs: DataFrame, ledger: DataFrame | None = None, text: str = "
     slots = slots_of(hits, "_blob")
     clean = in_slots(docs, slots, blob, how="left_anti").withColumn("secret_spans", F.array().cast(SPANS))
     # Few rows reach this join, as most texts hold no secret.
-    joined = in_slots(docs, slots, blob).drop("secret_spans").join(hits, blob == F.col("_blob"), "left").drop("_blob")
-    return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(SPANS))).unionByName(clean)
+    joined = in_slots(docs, slots, blob).join(hits, blob == F.col("_blob"), "left").drop("_blob")
+    return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(SPANS))).unionByName(clean).toDF(*columns, "secret_spans")
 
 
 def describe(spans: Column, rules: tuple[Rule, ...] = RULES) -> Column:

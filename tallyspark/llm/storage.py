@@ -25,6 +25,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def safe_names(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The frame with columns own_0, own_1, ... and each column's new name.
+
+    Whatever the columns were called, they can't clash with those that a step adds.
+    """
+    names = {c: f"own_{i}" for i, c in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
 def partitions(spark: SparkSession) -> int:
     """Shuffle partitions of the session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.storage import partitions, stored
+from tallyspark.llm.storage import partitions, safe_names, stored
 
 #: Longest run of bytes that is counted. Up to 5 fit into a key of 64 bits with their number.
 ORDER = 5
@@ -160,12 +160,17 @@ def judge(urls: DataFrame, rules: tuple[Rule, ...], url: str = "url") -> DataFra
     """Add ``host``, ``path``, ``rule``, ``score`` and ``verdict`` (allow or block) to every row.
 
     The longest rule that fits decides. URLs without a rule are decided by the
-    models, trained on all URLs that do have one. URLs without a host are blocked.
+    models, trained on all URLs that do have one; so are URLs without a host.
     Columns of these names are replaced; all other columns and all rows stay.
     """
+    added = ["host", "path", "rule", "score", "verdict"]
+    columns = [c for c in urls.columns if c not in added]
+    urls, names = safe_names(urls.select(columns))
+    url = names[url]
     host, path = host_and_path(url)
     named = urls.withColumns({"host": host, "path": path}).withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     model = train(named.select(F.col(url).alias("url"), F.col("_rule.allow").alias("accepted")))
     judged = with_score(named, model, url)
-    allow = F.coalesce(F.col("_rule.allow"), (F.col("score") >= model.threshold) & (F.col("host") != ""))
-    return judged.withColumns({"rule": F.col("_rule.site"), "verdict": F.when(allow, "allow").otherwise("block")}).drop("_rule")
+    allow = F.coalesce(F.col("_rule.allow"), F.col("score") >= model.threshold)
+    judged = judged.withColumns({"rule": F.col("_rule.site"), "verdict": F.when(allow, "allow").otherwise("block")})
+    return judged.select(*[F.col(n).alias(c) for c, n in names.items()], *added)

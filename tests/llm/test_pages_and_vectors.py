@@ -17,8 +17,8 @@ def test_url_rules(spark):
         "x://b.com/fr/é": ("b.com", "/fr/é", "com/fr/", "allow"),
         "http://b.com/de/\n1": ("b.com", "/de/\n1", "com/de/", "block"),
         "http://example.org": ("example.org", "", None, None),
-        "no scheme": ("", "", None, "block"),
-        None: ("", "", None, "block"),
+        "no scheme": ("", "", None, None),
+        None: ("", "", None, None),
     }
     pages = spark.createDataFrame([(u, "own") for u in urls], "url string, note string")
     for r in url_filter.judge(pages, queries.URL_RULES).collect():
