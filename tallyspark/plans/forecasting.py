@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import breaks, forecast, reconcile, series, summaries
+from tallyspark.operators import breaks, calibration, forecast, reconcile, series, summaries
 from tallyspark.plans.reports import load_facts
 from tallyspark.schemas import MONTHLY_SERIES
 from tallyspark.sources.tables import TableStore, read_source
@@ -89,6 +89,18 @@ def forecast_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace("reconciled_forecasts", reconcile.reconciled(base))
 
 
+def forecast_calibrated_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every store with intervals sized by past errors; store those made from all months.
+
+    Rows with ``is_test`` forecast the last six months from the earlier ones, which shows how often the intervals hold.
+    """
+    store = TableStore(spark)
+    made = store.replace("calibration_errors", calibration.calibrated_forecasts(finite_series(spark, data_dir)))
+    both = calibration.with_bounds(made)
+    store.replace("calibrated_forecasts", both.filter("not is_test").drop("is_test", "actual"))
+    return both
+
+
 FILLED_SERIES_TABLE = "series_filled"
 SEASONAL_TABLE = "series_seasonal_profile"
 BACKTEST_MODEL_TABLE = "series_backtest_models"

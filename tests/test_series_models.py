@@ -5,9 +5,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallyspark.operators import breaks
+from tallyspark.operators import breaks, calibration
 from tallyspark.plans import forecasting
+from tests.conftest import DATA_ROOT
 
 
 def test_cuts_equal_search_over_all(spark):
@@ -54,3 +56,20 @@ def test_stores_add_up_to_the_total(spark, request, dataset):
         assert sum(Decimal(str(v)) for v in own["forecast_value"]) == Decimal(str(total["forecast_value"]))
         gap, weights = total["base_forecast"] - own["base_forecast"].sum(), (step["standard_error"] ** 2).sum()
         assert np.allclose(own["forecast_value"], own["base_forecast"] + gap * own["standard_error"] ** 2 / weights, atol=0.0051)
+
+
+def test_intervals_hold_the_wanted_share(spark):
+    """On the largest test folder's stores; and held-out months influence nothing."""
+    folder = f"{DATA_ROOT}/sf0.1"
+    got = forecasting.forecast_calibrated_intervals(spark, folder).toPandas()
+    assert len(got) == 12 * got["series_id"].nunique() and got["series_id"].nunique() >= 400
+    assert np.isfinite(got[["forecast_value", "lower_bound", "upper_bound"]]).all(axis=None)
+    tests = got[got["is_test"]]
+    assert 0.75 <= ((tests["lower_bound"] <= tests["actual"]) & (tests["actual"] <= tests["upper_bound"])).mean() <= 0.85
+    assert got[~got["is_test"]]["actual"].isna().all()
+
+    filled = forecasting.finite_series(spark, f"{DATA_ROOT}/sf0.001")
+    ends = filled.groupBy("series_id").agg(F.add_months(F.max("month"), -6).alias("end"))
+    changed = filled.join(ends, "series_id").withColumn("total_sales", F.when(F.col("month") > F.col("end"), 1e6).otherwise(F.col("total_sales"))).select(filled.columns)
+    one, other = (calibration.with_bounds(calibration.calibrated_forecasts(f)).filter("is_test").drop("actual").orderBy("series_id", "step").collect() for f in (filled, changed))
+    assert one == other and one
