@@ -7,13 +7,20 @@ segment decides how many there are.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.forecast import by_series
 from tallyspark.operators.series import seasonal_indices
 
+# Ships this module's code with each task, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Months in a segment, at least.
 MIN_SEGMENT = 12
 #: Mean squared residuals below this are rounding noise.
@@ -71,4 +78,4 @@ def trend_breaks(filled: DataFrame, min_months: int = 24) -> DataFrame:
             before = slope, start, first
         return pd.DataFrame(rows, columns=["series_id", "segment", "first_month", "last_month", "slope", "jump"])
 
-    return adjusted.groupBy("series_id").applyInPandas(cut, SCHEMA)
+    return by_series(adjusted).groupBy("series_id").applyInPandas(cut, SCHEMA)

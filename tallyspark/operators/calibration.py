@@ -8,11 +8,19 @@ months, whether or not errors follow a normal distribution.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.forecast import by_series
+
+# Ships this module's code with each task, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Months that the first of the earlier forecasts may use.
 FIRST_ORIGIN = 13
 
@@ -68,7 +76,7 @@ def calibrated_forecasts(filled: DataFrame, horizon: int = 6, min_months: int =
                     rows.append((own["series_id"][0], is_test, h + 1, month, x[len(known) + h] if is_test else None, values[h], scale, past))
         return pd.DataFrame(rows, columns=["series_id", "is_test", "step", "month", "actual", "forecast_value", "scale", "errors"])
 
-    return filled.groupBy("series_id").applyInPandas(run, schema)
+    return by_series(filled).groupBy("series_id").applyInPandas(run, schema)
 
 
 def with_bounds(forecasts: DataFrame, level: float = 0.8) -> DataFrame:
