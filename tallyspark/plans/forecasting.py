@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import breaks, calibration, forecast, reconcile, series, summaries
+from tallyspark.operators import breaks, calibration, forecast, reconcile, series, state_space, summaries
 from tallyspark.plans.reports import load_facts
 from tallyspark.schemas import MONTHLY_SERIES
 from tallyspark.sources.tables import TableStore, read_source
@@ -101,6 +101,15 @@ def forecast_calibrated_intervals(spark: SparkSession, data_dir: str) -> DataFra
     return both
 
 
+def forecast_with_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every store from its reported months alone; missing months aren't filled in.
+
+    The model rows are stored first, and the forecasts are made from them.
+    """
+    reported = load_series(spark, data_dir).withColumn("total_sales", _finite(F.col("total_sales")))
+    return state_space.forecast_reported(TableStore(spark).replace("reported_month_models", state_space.fit_reported(reported)))
+
+
 FILLED_SERIES_TABLE = "series_filled"
 SEASONAL_TABLE = "series_seasonal_profile"
 BACKTEST_MODEL_TABLE = "series_backtest_models"
