@@ -7,6 +7,9 @@
 3. Ordered rules match the sequence of identifiers. A match uses its sentences up,
    so that rules for longer licences come before those whose sentences they share.
 
+A licence text with a clause added or missing isn't that licence. It is reported as
+``LicenseRef-modified-...``, so that somebody looks at it.
+
 Everything is a column expression: no shuffle, and each text is read once.
 """
 
@@ -28,6 +31,16 @@ NAMES = {
     "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "EPL 2.0"],
     "CC0-1.0": ["CC0 1.0", "CC0", "Creative Commons Zero"],
     "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License", "zlib/libpng License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    "BSD-4-Clause": ["BSD 4-Clause License"],
+    "JSON": ["JSON License"],
+    # Exceptions change a licence, so each of these counts as one of its own.
+    "GPL-2.0-only WITH Classpath-exception-2.0": [],
+    "GPL-2.0-or-later WITH Classpath-exception-2.0": [],
+    "GPL-2.0-only WITH Linux-syscall-note": [],
+    "GPL-3.0-or-later WITH GCC-exception-3.1": [],
+    "Apache-2.0 WITH LLVM-exception": [],
 }
 #: The GNU licences: short name, full name and versions.
 GNU = [("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3")), ("AGPL", "Affero General", ("3",))]
@@ -40,35 +53,60 @@ CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 SENTENCES = {
     "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions',
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
+    "json-use": "The Software shall be used for Good, not Evil",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License',
     "mozilla-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    "zlib-origin": "The origin of this software must not be misrepresented",
+    "zlib-notice": "This notice may not be removed or altered from any source distribution",
+    "boost-grant": 'Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following',
+    "boost-notice": "The copyright notices in the Software and this entire statement, including the above license grant, this restriction and the following disclaimer, must be included in all copies of the Software, in whole or in part, and all derivative works of the Software, unless such copies or derivative works are solely in the form of machine-executable object code generated by a source language processor",
+    "title-Apache-2.0": "Apache License Version 2.0, January 2004",
+    "title-GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "title-LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "title-GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "title-LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "title-AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
     "reserved": "All rights reserved",
 }
 #: Licence -> sequence of identifiers that shows it, in the order in which rules are tried.
 RULES = [
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    ("JSON", ("mit-grant", "mit-notice", "json-use")),
     ("MIT", ("mit-grant", "mit-notice")),
-    ("MIT", ("mit-grant",)),
-    ("MIT", ("mit-notice",)),
     ("ISC", ("isc-grant",)),
+    ("Zlib", ("zlib-grant", "zlib-origin", "zlib-notice")),
+    ("BSL-1.0", ("boost-grant", "boost-notice")),
     ("Apache-2.0", ("apache-header",)),
+    ("Apache-2.0", ("title-Apache-2.0",)),
     ("MPL-2.0", ("mozilla-header",)),
     ("Unlicense", ("unlicense",)),
 ]
+#: Sentences that open a written-out licence -> its name if the rest isn't as it should be.
+OPENINGS = {"bsd-grant": "BSD", "mit-grant": "MIT", "mit-notice": "MIT", "zlib-grant": "Zlib", "boost-grant": "BSL-1.0"}
+#: Name of a licence text with an added or missing clause: this and the plain licence's name.
+MODIFIED = "LicenseRef-modified-"
 #: Given only where no rule matches: with a licence, the words just accompany the copyright notice.
 RESERVED = "all-rights-reserved"
 #: Identifier of sentences that mention a licence but aren't known.
 UNKNOWN = "unknown"
+#: Identifiers of other sentences that say what must or may not be done, and of the disclaimer that ends a licence's conditions.
+CONDITION, AS_IS = "condition", "as-is"
 
 #: Opening of a statement after its subject, in normalised words; replaced by "under".
 STATEMENT = "(?:dual )?(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?"
+TAG = "spdx license identifier "
+#: Words between two licences of one statement; "or later" belongs to a name.
+BETWEEN = " (?:or|and)(?: the)? (?!later|at your option any)"
 #: The holder in the third clause of BSD licences. Any other name may take its place.
 HOLDER = "neither the name of the copyright holder nor the names of its contributors"
 
@@ -97,11 +135,13 @@ def _plain(sentence: str) -> str:
 def knowledge() -> tuple[dict[str, str], list[tuple[str, tuple[str, ...]]]]:
     """Normalised sentence -> identifier, and the ordered rules."""
     known = {_plain(sentence): name for name, sentence in SENTENCES.items()}
-    rules = list(RULES)
+    rules = []
+    for licence, way in RULES:
+        rules += [(MODIFIED + licence, (*way, CONDITION, AS_IS)), (licence, way)]
+    rules += [(MODIFIED + licence, (opening,)) for opening, licence in OPENINGS.items()]
     for licence, names in _names().items():
         says = f"says-{licence}"
-        known |= {f"under {_plain(name)}": says for name in names}
-        known[_plain(f"SPDX-License-Identifier: {licence}")] = says
+        known |= {f"under {_plain(name)}": says for name in [*names, licence]}
         rules.append((licence, (says,)))
     for short, full, versions in GNU:
         for v in versions:
@@ -109,6 +149,9 @@ def knowledge() -> tuple[dict[str, str], list[tuple[str, tuple[str, ...]]]]:
             either = f"{header}, either version {v} of the License, or (at your option) any later version"
             says = f"says-{short}-{v if '.' in v else v + '.0'}-or-later"
             known |= {_plain(f"This {what} is free software: {either}"): says for what in ("program", "library", "file")}
+            # The whole text ends with this header as an example, which grants nothing.
+            title = f"title-{short}-{v if '.' in v else v + '.0'}"
+            rules[:0] = [(title.removeprefix("title-") + "-only", way) for way in ((title, says), (title,))]
     return known, rules
 
 
@@ -124,12 +167,17 @@ def _pattern(known: dict[str, str]) -> str:
     holder = f"neither the names? of (?:{word}+{gap}){{1,30}}?nor the names of (?:its|their) contributors"
     whole = [s for s in known if not s.startswith("under ")]
     stated = [s.removeprefix("under ") for s in known if s.startswith("under ")]
-    sentences = "|".join([*(s.replace(HOLDER, holder) for s in whole), f"{subject}{STATEMENT}(?:{'|'.join(stated)})(?: license)?"])
+    name = f"(?:{'|'.join(stated)})(?: license)?"
+    sentences = "|".join([*(s.replace(HOLDER, holder) for s in whole), f"(?:{TAG}|{subject}{STATEMENT})(?:either (?:of )?(?:the )?)?{name}(?:{BETWEEN}{name}){{0,4}}(?: at your option)?"])
     sentences = re.sub("license(?!d)", "licen[sc]e", sentences).replace("licensed", "licen[sc]ed").replace(" ", gap)
     marks = r"[^\p{L}\p{N}\n.!?;:]*+"
     end = rf"(?={marks}(?:[\n!?;:]|\.(?!\p{{N}})|\z))"
     mention = f"(?:{word}{inner}){{0,12}}?licen[sc](?:e|ed|es|ing)(?:{inner}{word}){{0,30}}"
-    return rf"(?:\A|[\n.!?;:]){marks}((?:{sentences}){end}|{mention}(?![\p{{L}}\p{{N}}]))"
+    # Clauses of a licence may run over lines.
+    disclaimer = f"(?:the|this) software is provided{gap}(?:{word}{gap}){{0,20}}?as is".replace(" ", gap)
+    within = r"[^\p{L}\p{N}.!?;:]{1,200}+"
+    duty = f"(?:{word}{within}){{0,8}}?(?:software|redistributions?|copies){within}(?:{word}{within}){{0,12}}?(?:shall|must|may{within}not)(?:{within}{word}){{0,30}}"
+    return rf"(?:\A|[\n.!?;:]){marks}((?:{sentences})\+?{end}|{mention}(?![\p{{L}}\p{{N}}])|{disclaimer}|{duty}(?![\p{{L}}\p{{N}}]))"
 
 
 def sentence_ids(text: Column) -> Column:
@@ -138,13 +186,18 @@ def sentence_ids(text: Column) -> Column:
     ids = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
 
     def identify(sentence: Column) -> Column:
-        plain = F.regexp_replace(F.trim(F.regexp_replace(sentence, "[^a-z0-9]+", " ")), "licence", "license")
+        later = F.regexp_replace(sentence, r"(?<=\d)\+", " or later ")
+        plain = F.regexp_replace(F.trim(F.regexp_replace(later, "[^a-z0-9]+", " ")), "licence", "license")
         plain = F.regexp_replace(plain, "^neither the names? of .*nor the names of (?:its|their) contributors", HOLDER)
-        stated = F.regexp_replace(plain, f"^(?:(?:.* )?(?:is|are) )?{STATEMENT}", "under ")
-        found = F.coalesce(*[F.try_element_at(ids, s) for s in (plain, stated, F.regexp_replace(stated, " license$", ""))])
-        return F.coalesce(found, F.lit(UNKNOWN))
-
-    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(_pattern(known)), F.lit(1)), identify)
+        stated = F.regexp_replace(plain, f"^(?:{TAG}|(?:(?:.* )?(?:is|are) )?{STATEMENT})(?:either (?:of )?(?:the )?)?", "under ")
+        stated = F.regexp_replace(stated, " at your option$", "")
+        one = lambda name: F.coalesce(F.try_element_at(ids, name), F.try_element_at(ids, F.regexp_replace(name, " license$", "")))
+        several = F.transform(F.split(F.regexp_replace(stated, "^under ", ""), BETWEEN), lambda name: one(F.concat(F.lit("under "), name)))
+        other = F.when(plain.rlike("^th(?:e|is) software is provided .*as is$"), AS_IS).when(plain.rlike("licen[sc]"), UNKNOWN).otherwise(CONDITION)
+        whole = F.try_element_at(ids, plain)
+        return F.when(whole.isNotNull(), F.array(whole)).when(stated.startswith("under ") & ~F.exists(several, F.isnull), several).otherwise(F.array(other))
+
+    return F.flatten(F.transform(F.regexp_extract_all(F.lower(text), F.lit(_pattern(known)), F.lit(1)), identify))
 
 
 def matched(ids: Column) -> Column:

@@ -19,7 +19,47 @@ GPL = """# This program is free software: you can redistribute it and/or modify
 # the Free Software Foundation, either version 3 of the License, or
 # (at your option) any later version.
 """
+ADVERTISING = """ * 3. All advertising materials mentioning features or use of this software
+ *    must display the following acknowledgement:
+ *    This product includes software developed by Nobody.
+"""
+DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.
+IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM ARISING FROM THE SOFTWARE.
+"""
+GRANT, NOTICE = licenses.SENTENCES["mit-grant"] + ":\n\n", licenses.SENTENCES["mit-notice"] + ".\n\n"
+ADDED = "The Software must not be sold on Sundays.\n\n"
+ZLIB = """Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not
+   claim that you wrote the original software.
+2. Altered source versions must be plainly marked as such, and must not be
+   misrepresented as being the original software.
+3. This notice may not be removed or altered from any source distribution.
+"""
 CASES = [
+    (BSD + ADVERTISING + NAMES, ["BSD-4-Clause"]),
+    (BSD + NAMES + "This software is provided by Nobody ``as is'' and any warranties are disclaimed.", ["BSD-3-Clause"]),
+    (BSD.replace("2. Redistributions in binary form must", "2. Redistributions on paper must"), ["LicenseRef-modified-BSD"]),
+    (GRANT + NOTICE + DISCLAIMER, ["MIT"]),
+    (GRANT + NOTICE + DISCLAIMER + "The software must be started first.\nIt is provided as is.", ["MIT"]),
+    (GRANT + NOTICE + "The Software shall be used for Good, not Evil.\n\n" + DISCLAIMER, ["JSON"]),
+    (GRANT + NOTICE + ADDED + DISCLAIMER, ["LicenseRef-modified-MIT"]),
+    (GRANT + ADDED + NOTICE + DISCLAIMER, ["LicenseRef-modified-MIT"]),
+    (GRANT + DISCLAIMER, ["LicenseRef-modified-MIT"]),
+    (ZLIB, ["Zlib"]),
+    (licenses.SENTENCES["boost-grant"] + ":\n\n" + licenses.SENTENCES["boost-notice"] + ".\n" + DISCLAIMER, ["BSL-1.0"]),
+    ("// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file)", ["BSL-1.0"]),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007", ["GPL-3.0-only"]),
+    ("                                 Apache License\n                           Version 2.0, January 2004\n", ["Apache-2.0"]),
+    ("# SPDX-License-Identifier: MIT OR Apache-2.0\n", ["Apache-2.0", "MIT"]),
+    ("# SPDX-License-Identifier: (MIT AND BSD-3-Clause)\n", ["BSD-3-Clause", "MIT"]),
+    ("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */", ["GPL-2.0-only WITH Linux-syscall-note"]),
+    ("/* SPDX-License-Identifier: GPL-2.0-only WITH Nobody-exception */", []),
+    ("# SPDX-License-Identifier: GPL-2.0+\n", ["GPL-2.0-or-later"]),
+    ("# SPDX-License-Identifier: GPL-2.0-or-later OR MIT\n", ["GPL-2.0-or-later", "MIT"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
     ("Words without an end\nReleased under the MIT License. More.", ["MIT"]),
     ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
     ("Licensed under the Apache License, Version 2.0.1.", []),
@@ -54,7 +94,7 @@ def test_licenses(spark):
     rows = [(i, text, "clash") for i, (text, _) in enumerate(CASES)]
     got = licenses.with_licenses(spark.createDataFrame(rows, "id int, text string, licenses string"))
     assert got.columns == ["id", "text", "licenses", "license_sentences"]
-    assert {r.id: r.licenses for r in got.collect()} == {i: want for i, (_, want) in enumerate(CASES)}
+    assert {r.id: sorted(r.licenses) for r in got.collect()} == {i: want for i, (_, want) in enumerate(CASES)}
 
 
 def test_sentences_in_order(spark):
