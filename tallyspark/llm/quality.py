@@ -128,15 +128,16 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """Fit the classifier on at most ``sample`` labelled texts, picked by a hash of their key.
 
     ``label`` is 1 for good texts and 0 for bad ones; rows without a label or
-    a key don't take part. One text in six is set aside to set the temperature.
+    a key don't take part. Of several texts with one key, the first in order counts. One text in six is set aside to set the temperature.
     Without both good and bad texts there is nothing to tell apart, and every text
     scores 1, so that none is rejected.
     """
     chosen = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
     chosen = chosen.dropDuplicates(["key"]).orderBy(F.xxhash64("key"), "key").limit(sample)
-    texts = stored(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
+    texts = stored(texts.groupBy("key", "label").agg(F.min("text").alias("text")))
     vectors = _word_vectors(texts)
-    rows = _with_pooled(texts, vectors).select("key", "label", "pooled").toPandas().sort_values("key")  # at most `sample` rows, but for repeated keys
+    rows = _with_pooled(texts, vectors).select("key", "label", "pooled").toPandas().sort_values("key")  # at most `sample` rows
     if rows["label"].nunique() < 2:
         nothing = (np.zeros((SIZE + 2, 1)), np.zeros(1), np.zeros(1), np.full(1, 50.0))
         return Classifier(vectors, np.zeros(SIZE + 2), np.ones(SIZE + 2), nothing)

@@ -3,7 +3,8 @@
 Each text is addressed by its SHA-256, so equal versions are one blob. The ledger
 has a row for each blob and rule version scanned so far, with the spans found.
 A run scans only the pairs the ledger lacks, then joins all findings back to the
-documents. Everything is built from DataFrame functions.
+documents. Everything is built from DataFrame functions. :func:`find_new_secrets`
+keeps the ledger as a stored table; :func:`find_secrets` leaves that to the caller.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.storage import in_slots, safe_names, slots_of, stored
+from tallyspark.sources.tables import TableStore
 
+#: Table of the warehouse in which the ledger is kept.
+LEDGER = "secret_scan_ledger"
 SPANS = "array<struct<start: int, rule: int, end: int>>"
 
 
@@ -77,7 +81,10 @@ def scan_blobs(docs: DataFrame, ledger: DataFrame | None = None, text: str = "te
     """
     own = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("blob", F.sha2("text", 256))
     if ledger is not None:
-        own = own.join(ledger.where(F.col("rules") == version(rules)).select("blob"), "blob", "left_anti")
+        # Hashes alone are compared with the ledger, so texts that it has aren't moved.
+        done = ledger.where(F.col("rules") == version(rules)).select("blob")
+        missing = stored(own.select("blob").distinct().join(done, "blob", "left_anti"))
+        own = in_slots(own, slots_of(missing, "blob"), "blob").join(missing, "blob", "left_semi")
     fresh = own.dropDuplicates(["blob"])
     found = reduce(F.concat, [_matches(F.col("text"), number, rule) for number, rule in enumerate(rules)])
     return stored(fresh.select("blob", F.lit(version(rules)).alias("rules"), F.array_sort(found).alias("spans")))
@@ -90,14 +97,31 @@ def find_secrets(docs: DataFrame, ledger: DataFrame | None = None, text: str = "
     (its number) and ``end`` in characters, end exclusive; texts without secrets
     have an empty array. All rows and other columns stay.
     """
+    known = scan_blobs(docs, ledger, text, rules)
+    return with_findings(docs, known if ledger is None else known.unionByName(ledger.select(known.columns)), text, rules)
+
+
+def find_new_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, name: str = LEDGER) -> DataFrame:
+    """:func:`find_secrets` with the warehouse table ``name`` as its ledger.
+
+    Blobs that an earlier run scanned by the same rules aren't scanned again. New
+    findings are appended before they are used. Should a run fail and be repeated, or
+    two run at once, a blob may be listed twice, which changes no result.
+    """
+    store = TableStore(docs.sparkSession)
+    fresh = scan_blobs(docs, store.read(name) if store.exists(name) else None, text, rules)
+    if not store.exists(name) or not fresh.isEmpty():
+        store.append(name, fresh)
+    return with_findings(docs, store.read(name), text, rules)
+
+
+def with_findings(docs: DataFrame, ledger: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Add the column ``secret_spans`` from a ledger that has every blob of ``docs``."""
     columns = [c for c in docs.columns if c != "secret_spans"]
     docs, names = safe_names(docs.select(columns))
-    text = names[text]
-    known = scan_blobs(docs, ledger, text, rules)
-    if ledger is not None:
-        known = known.unionByName(ledger.where(F.col("rules") == version(rules)).select(known.columns))
-    hits = known.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("secret_spans"))
-    blob = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
+    blob = F.sha2(F.coalesce(F.col(names[text]), F.lit("")), 256)
+    found = ledger.where((F.col("rules") == version(rules)) & (F.size("spans") > 0)).dropDuplicates(["blob"])
+    hits = found.select(F.col("blob").alias("_blob"), F.col("spans").alias("secret_spans"))
     slots = slots_of(hits, "_blob")
     clean = in_slots(docs, slots, blob, how="left_anti").withColumn("secret_spans", F.array().cast(SPANS))
     # Few rows reach this join, as most texts hold no secret.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyspark.llm import encoding, exact_dedup, near_dedup, packing, quality, queries, secrets, token_counts
+from tallyspark.sources.tables import TableStore
 
 SCHEMA = "doc_id long, text string, component string"  # `component` clashes with a name used inside
 # Made-up texts: null, empty, blank, repeated rows, odd white space, special tokens and a very long word.
@@ -210,6 +211,21 @@ def test_secrets_and_ledger(spark, docs):
     assert {r.masked for r in got if r.doc_id == -5} == {"[secret]"}
 
 
+def test_second_run_scans_only_what_is_new(spark):
+    # Made-up credentials.
+    rows = [(1, "password=hunter22"), (2, "nothing"), (3, None), (4, "password=hunter22"), (None, "token: abcdefgh")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    ledger = TableStore(spark)
+    sizes = []
+    for docs, rules in ((table.limit(0), secrets.RULES), (table.where("doc_id < 3"), secrets.RULES), (table, secrets.RULES), (table, secrets.RULES), (table, secrets.RULES[:2])):
+        got = secrets.find_new_secrets(docs, rules=rules, name="ledger_of_test").collect()
+        assert len(got) == docs.count() and all([tuple(s) for s in r.secret_spans] == python_spans(r.text) for r in got)
+        sizes.append(ledger.read("ledger_of_test").count())
+    assert sizes == [0, 2, 4, 4, 8]
+    ledger.append("ledger_of_test", ledger.read("ledger_of_test"))  # as after a repeated run
+    assert secrets.find_new_secrets(table, name="ledger_of_test").count() == 5
+
+
 def test_quality_without_both_kinds_of_labels(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, quality int")
@@ -219,6 +235,15 @@ def test_quality_without_both_kinds_of_labels(spark):
         assert quality.with_quality(docs.limit(0), model).count() == 0
 
 
+def test_quality_takes_one_text_per_key(spark, docs):
+    """A labelled key with very many rows counts once."""
+    labels = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/labels.parquet")
+    some = docs.select("doc_id", "text")
+    again = some.join(labels, "doc_id").select("doc_id", "text").limit(1).crossJoin(spark.range(3000).select()).union(some)
+    one, other = (quality.with_quality(some, quality.fit(d, labels)).orderBy("doc_id").toPandas()["score"] for d in (some, again))
+    assert np.allclose(one, other, atol=0.02)
+
+
 def test_quality_on_held_out_labels(spark, docs):
     labels = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/labels.parquet")
     model = quality.fit(docs, labels.where(~queries.held_out()))
