@@ -36,8 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets by a mark. No document is dropped."""
-    found = secrets.find_secrets(docs)
+    """Replace secrets by a mark. No document is dropped, and texts scanned by an earlier run aren't scanned again."""
+    found = secrets.find_new_secrets(docs)
     masked = found.withColumn("text", secrets.redacted(F.col("text"), F.col("secret_spans")))
     size = F.when(F.size("secret_spans") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", size.cast("long")).select(docs.columns)
