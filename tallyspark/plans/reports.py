@@ -228,27 +228,25 @@ DEFAULT_CUTOFF = datetime(2019, 7, 1)
 
 def incremental_monthly_refresh(spark: SparkSession, data_dir: str,
                                 cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Bring the stored monthly summary up to date by rewriting only touched months.
+    """Bring the stored monthly summary up to date by recomputing only touched months.
 
-    The summary table is partitioned by year and month.  It is first built
-    from the rows loaded before ``cutoff``; then the months that rows loaded
-    at or after ``cutoff`` touch are recomputed from all their rows and
-    written with dynamic partition overwrite, which replaces exactly those
-    partitions and leaves every other month's files untouched.
+    The summary is first built from the rows loaded before ``cutoff``. The months
+    that later rows touch are then recomputed from all their rows, and the other
+    months' rows are taken over as they are. The small summary table gets a new
+    version each time, so frames that still read an earlier one keep working.
     """
-    store = TableStore(spark)
+    store, name = TableStore(spark), "monthly_sales_incremental"
     fact = load_facts(spark, data_dir)
-    loaded = F.col("loaded_at")
-    name = "monthly_sales_incremental"
-    old = summaries.monthly_sales(fact.filter(loaded < F.lit(cutoff)))
-    old.write.mode("overwrite").partitionBy("year", "month").parquet(store.path(name))
-    refreshed = refresh_months(fact, fact.filter(loaded >= F.lit(cutoff)))
-    (refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(store.path(name)))
-    table = spark.read.parquet(store.path(name))
-    # Partition columns come back with guessed types.
-    period = [F.col(c).cast("long").alias(c) for c in ("year", "month")]
-    return table.select(*period, "total_sales", "total_profit", "total_quantity", "avg_profit_margin")
+    before = store.replace(name, summaries.monthly_sales(fact.filter(F.col("loaded_at") < F.lit(cutoff))))
+    refreshed = refresh_months(fact, fact.filter(F.col("loaded_at") >= F.lit(cutoff)))
+    return store.replace(name, with_refreshed(before, refreshed))
+
+
+def with_refreshed(summary: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """A monthly summary with some months' rows replaced; the others stay exactly as they are."""
+    new = refreshed.select(F.col("year").alias("_year"), F.col("month").alias("_month"))
+    same = F.col("year").eqNullSafe(F.col("_year")) & F.col("month").eqNullSafe(F.col("_month"))
+    return summary.join(new, same, "left_anti").unionByName(refreshed)
 
 
 def refresh_months(fact: DataFrame, new_rows: DataFrame) -> DataFrame:

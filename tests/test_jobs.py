@@ -1,7 +1,6 @@
 """Jobs that write tables: the daily refresh, the stored model, incremental months."""
 
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,36 +93,22 @@ def test_stored_model_forecasts_the_same(spark):
     assert all(b >= a for a, b in zip(se, se[1:]))
 
 
-def _partition_files(root):
-    out = {}
-    for folder, _, files in os.walk(root):
-        for f in files:
-            if f.endswith(".parquet"):
-                out[os.path.join(folder, f)] = os.path.getmtime(os.path.join(folder, f))
-    return out
-
-
 def test_incremental_refresh_touches_only_new_months(spark):
     fact = spark.read.parquet(f"{SMALL}/fact_lines.parquet")
-    store = TableStore(spark)
-    path = store.path("monthly_sales_incremental")
-    cutoff = reports.DEFAULT_CUTOFF
-    old = reports.summaries.monthly_sales(fact.filter(F.col("loaded_at") < F.lit(cutoff)))
-    old.write.mode("overwrite").partitionBy("year", "month").parquet(path)
-    before = _partition_files(path)
-    new_rows = fact.filter(F.col("loaded_at") >= F.lit(cutoff))
-    refreshed = reports.refresh_months(fact, new_rows)
-    (refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(path))
-    after = _partition_files(path)
-    touched = {(r.year, r.month) for r in refreshed.select("year", "month").collect()}
-
-    def conv(value):
-        return None if value == "__HIVE_DEFAULT_PARTITION__" else int(value)
-
-    def period(p):
-        parts = dict(seg.split("=", 1) for seg in p.split(os.sep) if "=" in seg)
-        return conv(parts["year"]), conv(parts["month"])
-
-    unchanged = {p: t for p, t in before.items() if period(p) not in touched}
-    assert unchanged and all(after.get(p) == t for p, t in unchanged.items())
+    late = F.col("loaded_at") >= F.lit(reports.DEFAULT_CUTOFF)
+    # Marks the stored rows, so that one that was computed again would show.
+    old = reports.summaries.monthly_sales(fact.filter(~late)).withColumn("total_sales", F.lit(-1.0))
+    refreshed = reports.refresh_months(fact, fact.filter(late))
+    touched = {(r.year, r.month) for r in refreshed.collect()}
+    assert touched == {tuple(r) for r in fact.filter(late).select(F.year("Order_Date"), F.month("Order_Date")).distinct().collect()}
+    rows = reports.with_refreshed(old, refreshed).collect()
+    periods = [(r.year, r.month) for r in rows]
+    assert len(set(periods)) == len(periods) and {(r.year, r.month) for r in old.collect()} | touched == set(periods)
+    assert {(r.year, r.month) for r in rows if r.total_sales == -1} == set(periods) - touched != set()
+
+
+def test_earlier_refresh_result_stays_readable(spark):
+    first = reports.incremental_monthly_refresh(spark, SMALL)
+    rows = first.count()
+    reports.incremental_monthly_refresh(spark, SMALL)
+    assert first.count() == rows and len(first.collect()) == rows
