@@ -85,7 +85,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Find the secrets in every document; texts that an earlier run scanned aren't scanned again."""
     found = secrets.find_new_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
     spans = F.col("secret_spans")
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["rule"] == k)).cast("long").alias(f"n_{r.kind}") for k, r in enumerate(secrets.RULES)]
+    counts = [secrets.count_of(spans, number).alias(f"n_{rule.kind}") for number, rule in enumerate(secrets.RULES)]
     return found.select("doc_id", *counts, F.sha2(secrets.describe(spans), 256).alias("base_sha256"), secrets.describe(spans).alias("spans"))
 
 

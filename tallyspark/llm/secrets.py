@@ -129,6 +129,11 @@ def with_findings(docs: DataFrame, ledger: DataFrame, text: str = "text", rules:
     return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(SPANS))).unionByName(clean).toDF(*columns, "secret_spans")
 
 
+def count_of(spans: Column, number: int) -> Column:
+    """How many spans the rule ``number`` found."""
+    return F.size(F.filter(spans, lambda s: s["rule"] == number)).cast("long")
+
+
 def describe(spans: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     kinds = F.array(*[F.lit(r.kind) for r in rules])

@@ -3,6 +3,7 @@
 import os
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
@@ -226,6 +227,17 @@ def test_second_run_scans_only_what_is_new(spark):
     assert secrets.find_new_secrets(table, name="ledger_of_test").count() == 5
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    # Made-up credentials: several of one kind, and kinds in another order than that of the rules.
+    made = ["token=abcdef password=hunter22", "0f" * 12 + " secret: abcdefgh AKIA" + "A1" * 8, "AKIA" + "B2" * 8, "token='" + "0f" * 12 + "'", "token=short", None]
+    spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in queries.document_secrets(spark, str(tmp_path)).collect()}
+    assert [(got[i].n_assign, got[i].n_access, got[i].n_hex) for i in range(len(made))] == [(2, 0, 0), (1, 1, 1), (0, 1, 0), (1, 0, 1), (0, 0, 0), (0, 0, 0)]
+    for i, text in enumerate(made):
+        spans = ",".join(f"{secrets.RULES[rule].kind}:{start}:{end}" for start, rule, end in python_spans(text))
+        assert got[i].spans == spans and got[i].base_sha256 == sha256(spans.encode()).hexdigest()
+
+
 def test_quality_without_both_kinds_of_labels(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, quality int")
