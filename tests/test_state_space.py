@@ -40,6 +40,26 @@ def test_likelihood_and_forecasts_equal_the_normal_distribution(seed):
     assert np.allclose(np.square(errors), np.diag(whole[np.ix_(later, later)] - weights @ whole[np.ix_(seen, later)]), rtol=1e-5)
 
 
+def test_many_series_are_fitted_together_as_if_alone():
+    """Made-up series of several lengths, with and without missing months; two have no model."""
+    rng = np.random.default_rng(3)
+    months = [np.arange(30), np.sort(rng.choice(60, 40, replace=False)), np.arange(11), np.r_[0:9, 40:52], np.arange(7, 67), np.r_[0, 2:20]]
+    many = [(t, 500 + rng.normal(0, 20, len(t)).cumsum()) for t in months] + [(np.arange(20), np.full(20, 5.0))]
+    ordered = sorted(many, key=lambda one: one[0][0] - one[0][-1])
+    own = np.arange(len(many)).repeat(20)
+    c = state_space.coefficients(rng.normal(size=(len(own), 4)))
+    with np.errstate(all="ignore"):
+        got = state_space.Histories(ordered).fits(c, own)
+        for i, (t, y) in enumerate(ordered):
+            if np.ptp(y):
+                assert np.allclose(got[own == i], state_space.kalman(c[own == i], t, y)["fit"], atol=1e-6)
+    together = state_space.fit_many(many)
+    assert [model is None for model in together] == [False, False, True, False, False, False, True]
+    for (t, y), model in zip(many, together):
+        alone = state_space.fit(t, y)
+        assert (alone is None and model is None) or abs(alone["aicc"] - model["aicc"]) < 1e-3
+
+
 def test_known_coefficients_are_recovered_across_gaps():
     """A long made-up series with a fifth of its months missing."""
     rng = np.random.default_rng(5)
