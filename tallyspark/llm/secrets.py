@@ -16,7 +16,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.storage import in_slots, safe_names, slots_of, stored
+from tallyspark.llm.storage import SLOTS, in_slots, safe_names, slots_of, stored
 from tallyspark.sources.tables import TableStore
 
 #: Table of the warehouse in which the ledger is kept.
@@ -81,13 +81,24 @@ def scan_blobs(docs: DataFrame, ledger: DataFrame | None = None, text: str = "te
     """
     own = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("blob", F.sha2("text", 256))
     if ledger is not None:
-        # Hashes alone are compared with the ledger, so texts that it has aren't moved.
-        done = ledger.where(F.col("rules") == version(rules)).select("blob")
-        missing = stored(own.select("blob").distinct().join(done, "blob", "left_anti"))
-        own = in_slots(own, slots_of(missing, "blob"), "blob").join(missing, "blob", "left_semi")
-    fresh = own.dropDuplicates(["blob"])
+        own = _not_in(own, ledger.where(F.col("rules") == version(rules)).select("blob").distinct())
     found = reduce(F.concat, [_matches(F.col("text"), number, rule) for number, rule in enumerate(rules)])
-    return stored(fresh.select("blob", F.lit(version(rules)).alias("rules"), F.array_sort(found).alias("spans")))
+    # Texts are scanned where they lie, and copies are dropped by their findings: moving whole texts costs more than scanning a copy.
+    return stored(own.select("blob", F.lit(version(rules)).alias("rules"), F.array_sort(found).alias("spans")).dropDuplicates(["blob"]))
+
+
+def _not_in(own: DataFrame, done: DataFrame) -> DataFrame:
+    """Texts whose blob isn't in ``done``.
+
+    Hashes alone are compared with the ledger. The texts then need only the new or the
+    known hashes, whichever are fewer, and stay where they are unless both are many.
+    """
+    here = stored(own.select("blob").distinct().join(done.withColumn("known", F.lit(True)), "blob", "left"))
+    new, known = here.where("known is null").select("blob"), here.where("known").select("blob")
+    n_new, n_known = new.count(), known.count()
+    if min(n_new, n_known) > SLOTS:
+        return in_slots(own, slots_of(new, "blob"), "blob").join(new, "blob", "left_semi")
+    return own.join(F.broadcast(new), "blob", "left_semi") if n_new < n_known else own.join(F.broadcast(known), "blob", "left_anti")
 
 
 def find_secrets(docs: DataFrame, ledger: DataFrame | None = None, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -227,6 +227,15 @@ def test_second_run_scans_only_what_is_new(spark):
     assert secrets.find_new_secrets(table, name="ledger_of_test").count() == 5
 
 
+def test_known_texts_are_left_out_however_many(spark, monkeypatch):
+    texts = spark.range(10).selectExpr("cast(id % 5 as string) blob", "id text")
+    for most in (secrets.SLOTS, 0):
+        monkeypatch.setattr(secrets, "SLOTS", most)
+        for known in (1, 4):
+            left = secrets._not_in(texts, spark.range(known).selectExpr("cast(id as string) blob"))
+            assert sorted(r.text for r in left.collect()) == [i for i in range(10) if i % 5 >= known]
+
+
 def test_secrets_are_counted_by_kind(spark, tmp_path):
     # Made-up credentials: several of one kind, and kinds in another order than that of the rules.
     made = ["token=abcdef password=hunter22", "0f" * 12 + " secret: abcdefgh AKIA" + "A1" * 8, "AKIA" + "B2" * 8, "token='" + "0f" * 12 + "'", "token=short", None]
